@@ -1,9 +1,12 @@
 """Ready-to-run jobs: each takes a SparkSession and the folder holding the tables.
 
-These wire the operators to the stored tables with their usual parameters,
-for scheduling and for command-line use (``python -m reelhouse JOB DIR``).
-Parameters a job needs from the data, such as a seed title, are read from
-the tables themselves.
+Every job reads the stored tables (``<name>.parquet`` in ``tables_dir``) and
+runs one operator over the whole of them with its usual parameters.  Jobs
+that need a seed from the data, such as a title to recommend from, read it
+from the tables.  Jobs that write tables or checkpoint state do so under the
+session's shared folder (``spark.checkpoint.dir``).
+
+Run one from the command line with ``python -m reelhouse JOB TABLES_DIR``.
 """
 
 from __future__ import annotations
@@ -11,44 +14,419 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.operators import browse, catalog, recommend, similarity, textmodel
+from reelhouse.operators import (
+    assets,
+    audit,
+    browse,
+    catalog,
+    enrich,
+    merge,
+    similarity,
+    textmodel,
+)
+from reelhouse.operators import recommend as recs
+from reelhouse.sources import provider, storage
 from reelhouse.sources.tables import read_table
 
+# Parameters of the browse jobs.
+DEFAULT_GENRE = "Drama"
+DEFAULT_QUERY = "the"
+PROBE_PATTERNS = ("lantern", "^the ", "bridge.*river", "[0-9]$", "no such title at all")
+BATCH_SEEDS = 20
+DETAIL_IDS = 5
+
+
+def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return read_table(spark, tables_dir, name)
+
 
 def _prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog.prepare_catalog(read_table(spark, tables_dir, "movies"), read_table(spark, tables_dir, "credits"))
+    return catalog.prepare_catalog(_t(spark, tables_dir, "movies"), _t(spark, tables_dir, "credits"))
 
 
-def _first_title(prepared: DataFrame) -> str | None:
+def _first_title(prepared: DataFrame) -> str:
     row = prepared.where(F.col("title").isNotNull()).orderBy(*browse.ITEM_ORDER).select("title").limit(1).collect()
-    return row[0]["title"] if row else None
+    return row[0]["title"] if row else ""
+
+
+def _first_id(prepared: DataFrame) -> int:
+    row = prepared.orderBy(*browse.ITEM_ORDER).select("id").limit(1).collect()
+    return row[0]["id"] if row else -1
+
+
+def _model(spark: SparkSession, tables_dir: str):
+    prepared = _prepared(spark, tables_dir).persist()
+    counts, vocab, weights, n_items = textmodel.fit(prepared)
+    return prepared, counts, vocab, weights
+
+
+# --- catalog features -------------------------------------------------------------------
 
 
-def _model(prepared: DataFrame):
-    prepared = prepared.persist()
-    _, vocab, weights, _ = textmodel.fit(prepared)
-    return prepared, vocab, weights
+def extract_genre_names(spark, tables_dir):
+    return catalog.genre_names(_t(spark, tables_dir, "movies"))
 
 
-# --- prepared catalog and its features -------------------------------------------------
+def extract_keyword_names(spark, tables_dir):
+    return catalog.keyword_names(_t(spark, tables_dir, "movies"))
 
 
-def prepare_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_cast(spark, tables_dir):
+    return catalog.top_cast(_t(spark, tables_dir, "credits"))
+
+
+def first_director(spark, tables_dir):
+    return catalog.first_director(_t(spark, tables_dir, "credits"))
+
+
+def fill_text_defaults(spark, tables_dir):
+    return catalog.fill_text_defaults(_t(spark, tables_dir, "movies"))
+
+
+def join_credits(spark, tables_dir):
+    return catalog.join_credits(_t(spark, tables_dir, "movies"), _t(spark, tables_dir, "credits"))
+
+
+def prepare_catalog(spark, tables_dir):
     return _prepared(spark, tables_dir)
 
 
-def recommend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Five recommendations for the first catalog title."""
-    prepared, _, weights = _model(_prepared(spark, tables_dir))
-    title = _first_title(prepared)
-    return recommend.recommend(prepared, weights, title if title is not None else "", k=5)
+def weighted_tags(spark, tables_dir):
+    return catalog.weighted_tags(_prepared(spark, tables_dir))
+
 
+def search_corpus(spark, tables_dir):
+    return catalog.search_corpus(_prepared(spark, tables_dir))
 
-def trending_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def decode_nested(spark, tables_dir):
+    from reelhouse.functions import nested
+
+    credits = _t(spark, tables_dir, "credits")
+    cast = nested.decode_list(F.col("cast"), "cast")
+    crew = nested.decode_list(F.col("crew"), "crew")
+    return credits.select(
+        "row_ord", "movie_id", cast.alias("cast"), crew.alias("crew"),
+        cast.isNotNull().alias("cast_ok"), crew.isNotNull().alias("crew_ok"),
+    )
+
+
+def encode_nested(spark, tables_dir):
+    from reelhouse.functions import nested
+
+    credits = _t(spark, tables_dir, "credits")
+    return credits.select(
+        "row_ord",
+        nested.encode_list(nested.decode_list(F.col("cast"), "cast")).alias("cast_json"),
+        nested.encode_list(nested.decode_list(F.col("crew"), "crew")).alias("crew_json"),
+    )
+
+
+# --- browse -------------------------------------------------------------------------------
+
+
+def trending(spark, tables_dir):
     return browse.trending(_prepared(spark, tables_dir), k=5)
 
 
-def neighbors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepared, _, weights = _model(_prepared(spark, tables_dir))
-    vectors = similarity.item_vectors(prepared, weights)
-    return recommend.neighbors(prepared, vectors, k=5)
+def search_titles(spark, tables_dir):
+    return browse.search_titles(_prepared(spark, tables_dir), DEFAULT_QUERY, k=20)
+
+
+def top_in_genre(spark, tables_dir):
+    return browse.top_in_genre(_prepared(spark, tables_dir), DEFAULT_GENRE, k=20)
+
+
+def top_rated(spark, tables_dir):
+    return browse.top_rated(_prepared(spark, tables_dir), min_popularity=20, k=20)
+
+
+def distinct_genres(spark, tables_dir):
+    return browse.distinct_genres(_prepared(spark, tables_dir))
+
+
+def genre_summary(spark, tables_dir):
+    return browse.genre_summary(_prepared(spark, tables_dir))
+
+
+def genre_top_lists(spark, tables_dir):
+    return browse.genre_top_lists(_prepared(spark, tables_dir), k=20)
+
+
+def genre_popularity_quantiles(spark, tables_dir):
+    return browse.genre_popularity_quantiles(_prepared(spark, tables_dir))
+
+
+def filter_by_genre(spark, tables_dir):
+    return browse.filter_by_genre(_prepared(spark, tables_dir), DEFAULT_GENRE)
+
+
+def resolve_title(spark, tables_dir):
+    prepared = _prepared(spark, tables_dir)
+    return browse.resolve_title(prepared, _first_title(prepared))
+
+
+def list_titles(spark, tables_dir):
+    return browse.list_titles(_prepared(spark, tables_dir))
+
+
+def item_details(spark, tables_dir):
+    """Detail cards for the ids of the first few catalog items."""
+    prepared = _prepared(spark, tables_dir)
+    ids = prepared.orderBy(*browse.ITEM_ORDER).select("id").limit(DETAIL_IDS)
+    return browse.item_details(prepared, ids)
+
+
+# --- text model and recommendations -----------------------------------------------------
+
+
+def term_counts(spark, tables_dir):
+    return textmodel.term_counts(_prepared(spark, tables_dir))
+
+
+def vocabulary(spark, tables_dir):
+    _, _, vocab, _ = _model(spark, tables_dir)
+    return vocab
+
+
+def tfidf_weights(spark, tables_dir):
+    _, _, _, weights = _model(spark, tables_dir)
+    return weights
+
+
+def cosine_pairs(spark, tables_dir):
+    prepared, _, _, weights = _model(spark, tables_dir)
+    return recs.cosine_pairs(similarity.item_vectors(prepared, weights))
+
+
+def neighbors(spark, tables_dir):
+    prepared, _, _, weights = _model(spark, tables_dir)
+    return recs.neighbors(prepared, similarity.item_vectors(prepared, weights), k=5)
+
+
+def recommend(spark, tables_dir):
+    """Five recommendations for the first catalog title."""
+    prepared, _, _, weights = _model(spark, tables_dir)
+    return recs.recommend(prepared, weights, _first_title(prepared), k=5)
+
+
+def recommend_batch(spark, tables_dir):
+    """Recommendations for the first distinct titles of the catalog, in one pass."""
+    prepared, _, _, weights = _model(spark, tables_dir)
+    seeds = (
+        prepared.where(F.col("title").isNotNull())
+        .groupBy("title").agg(F.min("row_ord").alias("_first"))
+        .orderBy("_first").limit(BATCH_SEEDS).select("title")
+    )
+    return recs.recommend_batch(prepared, similarity.item_vectors(prepared, weights), seeds, k=5)
+
+
+def item_page(spark, tables_dir):
+    prepared, _, _, weights = _model(spark, tables_dir)
+    posters = assets.resolve_assets(
+        _t(spark, tables_dir, "movies"), _t(spark, tables_dir, "detail_responses"), _t(spark, tables_dir, "search_responses")
+    )
+    return recs.item_page(prepared, weights, _first_id(prepared), posters, k=5)
+
+
+# --- provider snapshots -------------------------------------------------------------------
+
+
+def search_hits(spark, tables_dir):
+    return provider.search_hits(_t(spark, tables_dir, "search_responses"))
+
+
+def listing_entries(spark, tables_dir):
+    return provider.listing_entries(_t(spark, tables_dir, "listing_responses"))
+
+
+def latest_details(spark, tables_dir):
+    return provider.latest_details(_t(spark, tables_dir, "detail_responses"))
+
+
+def latest_provider_credits(spark, tables_dir):
+    return provider.latest_provider_credits(_t(spark, tables_dir, "credit_responses"))
+
+
+# --- merge ----------------------------------------------------------------------------------
+
+
+def title_keys(spark, tables_dir):
+    return merge.title_keys(_t(spark, tables_dir, "movies"), _t(spark, tables_dir, "feed"))
+
+
+def year_keys(spark, tables_dir):
+    return merge.year_keys(_t(spark, tables_dir, "movies"), _t(spark, tables_dir, "feed"))
+
+
+def split_genres(spark, tables_dir):
+    return merge.split_genres(_t(spark, tables_dir, "feed"), _t(spark, tables_dir, "genre_aliases"))
+
+
+def split_cast(spark, tables_dir):
+    return merge.split_cast(_t(spark, tables_dir, "feed"))
+
+
+def director_to_crew(spark, tables_dir):
+    return merge.director_to_crew(_t(spark, tables_dir, "feed"))
+
+
+def placeholder_dates(spark, tables_dir):
+    return merge.placeholder_dates(_t(spark, tables_dir, "feed"))
+
+
+def new_feed_rows(spark, tables_dir):
+    rows = merge.new_feed_rows(_t(spark, tables_dir, "feed"), _t(spark, tables_dir, "movies"))
+    return rows.select("row_ord", "movie_name", "title_key", F.col("year_key").alias("year"))
+
+
+def _new_rows_with_ids(spark, tables_dir):
+    movies = _t(spark, tables_dir, "movies")
+    rows = merge.new_feed_rows(_t(spark, tables_dir, "feed"), movies)
+    return merge.assign_ids(rows, merge.max_id(movies))
+
+
+def assign_ids(spark, tables_dir):
+    return _new_rows_with_ids(spark, tables_dir).select("row_ord", "id")
+
+
+def conform_feed_movies(spark, tables_dir):
+    return merge.conform_feed_movies(_new_rows_with_ids(spark, tables_dir), _t(spark, tables_dir, "genre_aliases"))
+
+
+def conform_feed_credits(spark, tables_dir):
+    return merge.conform_feed_credits(_new_rows_with_ids(spark, tables_dir))
+
+
+def merge_report(spark, tables_dir):
+    movies, feed = _t(spark, tables_dir, "movies"), _t(spark, tables_dir, "feed")
+    return merge.merge_report(feed, movies, _t(spark, tables_dir, "credits"), merge.new_feed_rows(feed, movies))
+
+
+# --- enrichment -----------------------------------------------------------------------------
+
+
+def filter_unrated(spark, tables_dir):
+    return enrich.filter_unrated(_t(spark, tables_dir, "movies"))
+
+
+def match_provider(spark, tables_dir):
+    return enrich.match_provider(_t(spark, tables_dir, "movies"), _t(spark, tables_dir, "search_responses"))
+
+
+def backfill_ratings(spark, tables_dir):
+    return enrich.backfill_ratings(_t(spark, tables_dir, "movies"), _t(spark, tables_dir, "search_responses"))
+
+
+def repair_release_dates(spark, tables_dir):
+    return enrich.repair_release_dates(_t(spark, tables_dir, "movies"), _t(spark, tables_dir, "search_responses"))
+
+
+def enrichment_report(spark, tables_dir):
+    return enrich.enrichment_report(_t(spark, tables_dir, "movies"), _t(spark, tables_dir, "search_responses"))
+
+
+def rating_coverage(spark, tables_dir):
+    return enrich.rating_coverage(_t(spark, tables_dir, "movies"), _t(spark, tables_dir, "credits"))
+
+
+def discover_candidates(spark, tables_dir):
+    return enrich.discover_candidates(_t(spark, tables_dir, "listing_responses"))
+
+
+def unseen_candidates(spark, tables_dir):
+    return enrich.unseen_candidates(
+        enrich.discover_candidates(_t(spark, tables_dir, "listing_responses")), _t(spark, tables_dir, "movies")
+    )
+
+
+def attach_provider_records(spark, tables_dir):
+    unseen = unseen_candidates(spark, tables_dir)
+    return enrich.attach_provider_records(
+        unseen, _t(spark, tables_dir, "detail_responses"), _t(spark, tables_dir, "credit_responses")
+    )
+
+
+def dedupe_candidates(spark, tables_dir):
+    storage.shared_dir(spark)
+    return enrich.dedupe_candidates(attach_provider_records(spark, tables_dir))
+
+
+def conform_provider_movies(spark, tables_dir):
+    accepted = dedupe_candidates(spark, tables_dir)
+    return enrich.conform_provider_movies(accepted, _t(spark, tables_dir, "detail_responses"))
+
+
+def conform_provider_credits(spark, tables_dir):
+    accepted = dedupe_candidates(spark, tables_dir)
+    return enrich.conform_provider_credits(
+        accepted, _t(spark, tables_dir, "detail_responses"), _t(spark, tables_dir, "credit_responses")
+    )
+
+
+def discovery_report(spark, tables_dir):
+    return enrich.discovery_report(dedupe_candidates(spark, tables_dir))
+
+
+def probe_titles(spark, tables_dir):
+    from reelhouse.operators import probes
+
+    return probes.probe_titles(_t(spark, tables_dir, "movies"), PROBE_PATTERNS)
+
+
+# --- assets -----------------------------------------------------------------------------------
+
+
+def asset_urls(spark, tables_dir):
+    return assets.asset_urls(provider.latest_details(_t(spark, tables_dir, "detail_responses")))
+
+
+def resolve_assets(spark, tables_dir):
+    return assets.resolve_assets(
+        _t(spark, tables_dir, "movies"), _t(spark, tables_dir, "detail_responses"), _t(spark, tables_dir, "search_responses")
+    )
+
+
+def featured(spark, tables_dir):
+    return assets.featured(
+        _prepared(spark, tables_dir), _t(spark, tables_dir, "movies"),
+        _t(spark, tables_dir, "detail_responses"), _t(spark, tables_dir, "search_responses"),
+    )
+
+
+# --- audits -----------------------------------------------------------------------------------
+
+
+def validate_nested(spark, tables_dir):
+    return audit.validate_nested(_t(spark, tables_dir, "movies"), _t(spark, tables_dir, "credits"))
+
+
+def catalog_quality_report(spark, tables_dir):
+    return audit.catalog_quality_report(_t(spark, tables_dir, "movies"), _t(spark, tables_dir, "credits"))
+
+
+def duplicate_catalog_ids(spark, tables_dir):
+    return audit.duplicate_catalog_ids(_t(spark, tables_dir, "movies"))
+
+
+def catalog_duplicate_groups(spark, tables_dir):
+    storage.shared_dir(spark)
+    return audit.catalog_duplicate_groups(_t(spark, tables_dir, "movies"))
+
+
+def provider_fetch_health(spark, tables_dir):
+    logs = {
+        "search": _t(spark, tables_dir, "search_responses"),
+        "listing": _t(spark, tables_dir, "listing_responses"),
+        "details": _t(spark, tables_dir, "detail_responses"),
+        "credits": _t(spark, tables_dir, "credit_responses"),
+    }
+    return audit.provider_fetch_health(logs)
+
+
+def most_requested_titles(spark, tables_dir):
+    return audit.most_requested_titles(_t(spark, tables_dir, "detail_responses"), k=20)
+
+
+def detail_value_drift(spark, tables_dir):
+    return audit.detail_value_drift(_t(spark, tables_dir, "detail_responses"))
