@@ -25,8 +25,11 @@ from reelhouse.operators import (
     textmodel,
 )
 from reelhouse.operators import recommend as recs
+from reelhouse.plans import ingest as ingest_plans
+from reelhouse.plans import refresh as refresh_plans
 from reelhouse.sources import provider, storage
-from reelhouse.sources.tables import read_table
+from reelhouse.sources.tables import read_table, table_path
+from reelhouse.streaming import logs as streams
 
 # Parameters of the browse jobs.
 DEFAULT_GENRE = "Drama"
@@ -45,12 +48,12 @@ def _prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _first_title(prepared: DataFrame) -> str:
-    row = prepared.where(F.col("title").isNotNull()).orderBy(*browse.ITEM_ORDER).select("title").limit(1).collect()
+    row = prepared.where(F.col("title").isNotNull()).orderBy(*browse.item_order()).select("title").limit(1).collect()
     return row[0]["title"] if row else ""
 
 
 def _first_id(prepared: DataFrame) -> int:
-    row = prepared.orderBy(*browse.ITEM_ORDER).select("id").limit(1).collect()
+    row = prepared.orderBy(*browse.item_order()).select("id").limit(1).collect()
     return row[0]["id"] if row else -1
 
 
@@ -173,7 +176,7 @@ def list_titles(spark, tables_dir):
 def item_details(spark, tables_dir):
     """Detail cards for the ids of the first few catalog items."""
     prepared = _prepared(spark, tables_dir)
-    ids = prepared.orderBy(*browse.ITEM_ORDER).select("id").limit(DETAIL_IDS)
+    ids = prepared.orderBy(*browse.item_order()).select("id").limit(DETAIL_IDS)
     return browse.item_details(prepared, ids)
 
 
@@ -430,3 +433,137 @@ def most_requested_titles(spark, tables_dir):
 
 def detail_value_drift(spark, tables_dir):
     return audit.detail_value_drift(_t(spark, tables_dir, "detail_responses"))
+
+
+# --- jobs that write tables ---------------------------------------------------------------------
+
+CATALOG_TABLES = ("movies", "credits")
+LOG_TABLES = ("search_responses", "listing_responses", "detail_responses", "credit_responses")
+
+
+def _inputs(tables_dir, names):
+    return [table_path(tables_dir, n) for n in names]
+
+
+def _catalog(spark, tables_dir):
+    return refresh_plans.Catalog(_t(spark, tables_dir, "movies"), _t(spark, tables_dir, "credits"))
+
+
+def _logs(spark, tables_dir):
+    return refresh_plans.ProviderLogs(
+        _t(spark, tables_dir, "search_responses"), _t(spark, tables_dir, "listing_responses"),
+        _t(spark, tables_dir, "detail_responses"), _t(spark, tables_dir, "credit_responses"),
+    )
+
+
+def ingest_catalog(spark, tables_dir):
+    """Typed movies (with bad cell counts) of a fresh ingest version."""
+    out = storage.job_dir(spark, "ingest_catalog")
+    ingest_plans.ingest_catalog(
+        spark, _t(spark, tables_dir, "movies"), _t(spark, tables_dir, "credits"), out,
+        _inputs(tables_dir, CATALOG_TABLES),
+    )
+    return storage.read_version(spark, out, "movies")
+
+
+def ingest_provider_snapshots(spark, tables_dir):
+    out = storage.job_dir(spark, "ingest_provider_snapshots")
+    logs = {
+        "search": _t(spark, tables_dir, "search_responses"),
+        "listing": _t(spark, tables_dir, "listing_responses"),
+        "details": _t(spark, tables_dir, "detail_responses"),
+        "credits": _t(spark, tables_dir, "credit_responses"),
+    }
+    return ingest_plans.ingest_provider_snapshots(spark, logs, out, _inputs(tables_dir, LOG_TABLES))
+
+
+def export_catalog_csv(spark, tables_dir):
+    """The exported movies CSV read back: row_ord, id, title, overview and genres as JSON text."""
+    out = storage.job_dir(spark, "export_catalog_csv")
+    ingest_plans.export_catalog_csv(
+        spark, _t(spark, tables_dir, "movies"), _t(spark, tables_dir, "credits"), out,
+        _inputs(tables_dir, CATALOG_TABLES),
+    )
+    back = ingest_plans.read_csv_back(spark, f"{out}/movies", ingest_plans.exported_movies_schema())
+    return back.select("row_ord", "id", "title", "overview", F.col("genres").alias("genres_json"))
+
+
+def merge_feed(spark, tables_dir):
+    out = storage.job_dir(spark, "merge_feed")
+    return refresh_plans.merge_feed(
+        spark, _catalog(spark, tables_dir), _t(spark, tables_dir, "feed"), _t(spark, tables_dir, "genre_aliases"),
+        out, _inputs(tables_dir, (*CATALOG_TABLES, "feed")),
+    )
+
+
+def enrich_catalog(spark, tables_dir):
+    out = storage.job_dir(spark, "enrich_catalog")
+    return refresh_plans.enrich_catalog(
+        spark, _catalog(spark, tables_dir), _logs(spark, tables_dir), out,
+        _inputs(tables_dir, (*CATALOG_TABLES, *LOG_TABLES)),
+    )
+
+
+def build_recommender_index(spark, tables_dir):
+    out = storage.job_dir(spark, "build_recommender_index")
+    return refresh_plans.build_recommender_index(
+        spark, _catalog(spark, tables_dir), out, _inputs(tables_dir, CATALOG_TABLES)
+    )
+
+
+def refresh_catalog(spark, tables_dir):
+    out = storage.job_dir(spark, "refresh_catalog")
+    return refresh_plans.refresh_catalog(
+        spark, _catalog(spark, tables_dir), _t(spark, tables_dir, "feed"), _t(spark, tables_dir, "genre_aliases"),
+        _logs(spark, tables_dir), out, _inputs(tables_dir, (*CATALOG_TABLES, "feed", *LOG_TABLES)),
+    )
+
+
+def refresh_index_after_merge(spark, tables_dir):
+    out = storage.job_dir(spark, "refresh_index_after_merge")
+    return refresh_plans.refresh_index_after_merge(
+        spark, _catalog(spark, tables_dir), _t(spark, tables_dir, "feed"), _t(spark, tables_dir, "genre_aliases"),
+        out, _inputs(tables_dir, (*CATALOG_TABLES, "feed")),
+    )
+
+
+def top_rated_after_enrichment(spark, tables_dir):
+    out = storage.job_dir(spark, "top_rated_after_enrichment")
+    return refresh_plans.top_rated_after_enrichment(
+        spark, _catalog(spark, tables_dir), _logs(spark, tables_dir), out,
+        _inputs(tables_dir, (*CATALOG_TABLES, *LOG_TABLES)),
+    )
+
+
+# --- streaming jobs -------------------------------------------------------------------------------
+
+
+def _log_glob(tables_dir, name):
+    # A glob naming exactly the stored file: file streams watch a folder or a pattern.
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def stream_provider_responses(spark, tables_dir):
+    out = storage.job_dir(spark, "stream_provider_responses")
+    return streams.stream_provider_responses(spark, _log_glob(tables_dir, "detail_responses"), out)
+
+
+def stream_ratings_backfill(spark, tables_dir):
+    out = storage.job_dir(spark, "stream_ratings_backfill")
+    return streams.stream_ratings_backfill(
+        spark, _t(spark, tables_dir, "movies"), _log_glob(tables_dir, "search_responses"), out
+    )
+
+
+def stream_feed_merge(spark, tables_dir):
+    out = storage.job_dir(spark, "stream_feed_merge")
+    return streams.stream_feed_merge(spark, _t(spark, tables_dir, "movies"), _log_glob(tables_dir, "feed"), out)
+
+
+def stream_discovery(spark, tables_dir):
+    out = storage.job_dir(spark, "stream_discovery")
+    storage.shared_dir(spark)
+    return streams.stream_discovery(
+        spark, _t(spark, tables_dir, "movies"), _log_glob(tables_dir, "listing_responses"),
+        _log_glob(tables_dir, "detail_responses"), _log_glob(tables_dir, "credit_responses"), out,
+    )

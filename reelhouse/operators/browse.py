@@ -15,7 +15,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ITEM_ORDER = [F.col("row_ord").asc(), F.col("credits_row_ord").asc()]
+
+def item_order():
+    """Catalog order of prepared items: row_ord, then credits_row_ord."""
+    return [F.col("row_ord").asc(), F.col("credits_row_ord").asc()]
 
 
 def _nan_null(name: str):
@@ -23,7 +26,7 @@ def _nan_null(name: str):
 
 
 def by_popularity():
-    return [_nan_null("popularity").desc_nulls_last(), *ITEM_ORDER]
+    return [_nan_null("popularity").desc_nulls_last(), *item_order()]
 
 
 def _ranked(df: DataFrame, order, k: int, columns: list) -> DataFrame:
@@ -71,7 +74,7 @@ def top_in_genre(prepared: DataFrame, genre: str, k: int = 20) -> DataFrame:
 def top_rated(prepared: DataFrame, min_popularity: float = 20.0, k: int = 20) -> DataFrame:
     """Highest vote_average among items with popularity strictly above ``min_popularity``."""
     popular = prepared.where(_nan_null("popularity") > F.lit(float(min_popularity)))
-    order = [_nan_null("vote_average").desc_nulls_last(), *ITEM_ORDER]
+    order = [_nan_null("vote_average").desc_nulls_last(), *item_order()]
     return _ranked(
         popular, order, k, ["row_ord", "credits_row_ord", "id", "title", "popularity", "vote_average"]
     )
@@ -150,7 +153,7 @@ def resolve_title(prepared: DataFrame, title: str) -> DataFrame:
     """The first item, in catalog order, whose title equals ``title`` exactly."""
     return (
         prepared.where(F.col("title") == F.lit(title))
-        .orderBy(*ITEM_ORDER)
+        .orderBy(*item_order())
         .limit(1)
         .select("row_ord", "credits_row_ord", "id", "title")
     )
