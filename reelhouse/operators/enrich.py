@@ -114,10 +114,13 @@ def enrichment_report(movies: DataFrame, search_responses: DataFrame) -> DataFra
 
 
 def rating_coverage(movies: DataFrame, credits: DataFrame) -> DataFrame:
-    """Catalog sizes and rated (> 0) versus unrated (= 0) movies."""
+    """Catalog sizes and rated (> 0) versus unrated (= 0) movies; NaN and null count in neither.
+
+    Spark orders NaN above every number, so ``NaN > 0`` holds and is excluded explicitly.
+    """
     m = movies.agg(
         F.count(F.lit(1)).alias("movies_rows"),
-        F.count_if(F.col("vote_average") > 0).alias("rated"),
+        F.count_if((F.col("vote_average") > 0) & ~F.isnan("vote_average")).alias("rated"),
         F.count_if(is_unrated()).alias("unrated"),
     )
     c = credits.agg(F.count(F.lit(1)).alias("credits_rows"))
