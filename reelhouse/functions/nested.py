@@ -11,6 +11,7 @@ text or a truncated cell gives null instead of a partial value.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelhouse.schemas import LIST_CELL_TYPES
 
@@ -33,17 +34,36 @@ JSON_OPTIONS = {
 
 
 def as_json_text(cell: Column) -> Column:
-    """Rewrite a list cell written as a Python literal into JSON text."""
+    """Rewrite a list cell written as a Python literal into JSON text.
+
+    Python literals always quote keys with ``'``; cells without one are JSON
+    already and skip the rewrites, as do cells without a ``\\x`` escape.
+    """
     out = cell
     for first, rest, json_word in _PY_KEYWORDS:
         out = F.regexp_replace(out, _KEYWORD_REWRITE.format(first=first, rest=rest), "$1" + json_word)
-    return F.regexp_replace(out, _HEX_ESCAPE, "$1\\\\u00$2")
+    out = F.when(cell.contains("'"), out).otherwise(cell)
+    return F.when(out.contains("\\x"), F.regexp_replace(out, _HEX_ESCAPE, "$1\\\\u00$2")).otherwise(out)
 
 
-def decode_list(cell: Column, column_name: str) -> Column:
-    """Typed array of records for a list cell; null when the cell does not decode."""
+def element_type(column_name: str, fields: tuple[str, ...] | None = None) -> T.ArrayType:
+    """Array type of a list column, optionally keeping only some record fields."""
     array_type = LIST_CELL_TYPES[column_name]
-    parsed = F.from_json(as_json_text(cell), array_type, JSON_OPTIONS)
+    if fields is None:
+        return array_type
+    kept = [f for f in array_type.elementType.fields if f.name in fields]
+    return T.ArrayType(T.StructType(kept))
+
+
+def decode_list(cell: Column, column_name: str, fields: tuple[str, ...] | None = None) -> Column:
+    """Typed array of records for a list cell; null when the cell does not decode.
+
+    ``fields`` limits the decoded records to the fields a caller needs, which
+    saves building the rest; which cells decode does not change.  Callers that
+    use the result more than once should first project it into a column, so
+    the decoding runs once per cell.
+    """
+    parsed = F.from_json(as_json_text(cell), element_type(column_name, fields), JSON_OPTIONS)
     return F.when(cell.rlike(_WHOLE_LIST), parsed)
 
 

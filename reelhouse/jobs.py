@@ -106,11 +106,14 @@ def decode_nested(spark, tables_dir):
     from reelhouse.functions import nested
 
     credits = _t(spark, tables_dir, "credits")
-    cast = nested.decode_list(F.col("cast"), "cast")
-    crew = nested.decode_list(F.col("crew"), "crew")
-    return credits.select(
-        "row_ord", "movie_id", cast.alias("cast"), crew.alias("crew"),
-        cast.isNotNull().alias("cast_ok"), crew.isNotNull().alias("crew_ok"),
+    decoded = credits.select(
+        "row_ord", "movie_id",
+        nested.decode_list(F.col("cast"), "cast").alias("cast"),
+        nested.decode_list(F.col("crew"), "crew").alias("crew"),
+    )
+    return decoded.select(
+        "row_ord", "movie_id", "cast", "crew",
+        F.col("cast").isNotNull().alias("cast_ok"), F.col("crew").isNotNull().alias("crew_ok"),
     )
 
 

@@ -15,9 +15,11 @@ from reelhouse.sources import provider
 
 
 def _cell_audit(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
+    # Decode each cell once (names only), then derive every flag from the decoded column.
+    df = df.select(*columns, *[nested.decode_list(F.col(c), c, ("name",)).alias(f"_d_{c}") for c in columns])
     aggs = [F.count(F.lit(1)).alias("cells")]
     for c in columns:
-        decoded = nested.decode_list(F.col(c), c)
+        decoded = F.col(f"_d_{c}")
         aggs += [
             F.count_if(F.col(c).isNull()).alias(f"{c}__null"),
             F.count_if(decoded.isNotNull()).alias(f"{c}__decoded"),

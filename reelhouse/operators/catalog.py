@@ -24,33 +24,35 @@ def nan_to_null(c):
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
+NAME_FIELDS = ("name",)
+CREW_FIELDS = ("job", "name")
+
+
 def genre_names(movies: DataFrame) -> DataFrame:
     """row_ord, id and the genre names of each movies row, in stored order."""
-    return movies.select(
-        "row_ord", "id", nested.record_names(nested.decode_list(F.col("genres"), "genres")).alias("genre_names")
-    )
+    decoded = movies.select("row_ord", "id", nested.decode_list(F.col("genres"), "genres", NAME_FIELDS).alias("_g"))
+    return decoded.select("row_ord", "id", nested.record_names(F.col("_g")).alias("genre_names"))
 
 
 def keyword_names(movies: DataFrame) -> DataFrame:
     """row_ord, id and the keyword names of each movies row, in stored order."""
-    return movies.select(
-        "row_ord",
-        "id",
-        nested.record_names(nested.decode_list(F.col("keywords"), "keywords")).alias("keyword_names"),
-    )
+    decoded = movies.select("row_ord", "id", nested.decode_list(F.col("keywords"), "keywords", NAME_FIELDS).alias("_k"))
+    return decoded.select("row_ord", "id", nested.record_names(F.col("_k")).alias("keyword_names"))
 
 
 def top_cast(credits: DataFrame, n: int = 5) -> DataFrame:
     """row_ord, movie_id and the first ``n`` billed cast names of each credits row."""
-    return credits.select(
-        "row_ord", "movie_id", nested.first_names(nested.decode_list(F.col("cast"), "cast"), n).alias("cast_names")
+    decoded = credits.select(
+        "row_ord", "movie_id", F.slice(nested.decode_list(F.col("cast"), "cast", NAME_FIELDS), 1, n).alias("_c")
     )
+    return decoded.select("row_ord", "movie_id", nested.record_names(F.col("_c")).alias("cast_names"))
 
 
 def first_director(credits: DataFrame) -> DataFrame:
     """row_ord, movie_id and the director of each credits row (``Unknown`` if none)."""
     return credits.select(
-        "row_ord", "movie_id", nested.first_director(nested.decode_list(F.col("crew"), "crew")).alias("director")
+        "row_ord", "movie_id",
+        nested.first_director(nested.decode_list(F.col("crew"), "crew", CREW_FIELDS)).alias("director"),
     )
 
 
@@ -76,7 +78,12 @@ def join_credits(movies: DataFrame, credits: DataFrame) -> DataFrame:
 
 
 def _movie_features(movies: DataFrame) -> DataFrame:
-    return movies.select(
+    decoded = movies.select(
+        "row_ord", "id", "title", "overview", "release_date", "popularity", "vote_average", "vote_count",
+        nested.decode_list(F.col("genres"), "genres", NAME_FIELDS).alias("_g"),
+        nested.decode_list(F.col("keywords"), "keywords", NAME_FIELDS).alias("_k"),
+    )
+    return decoded.select(
         "row_ord",
         "id",
         "title",
@@ -85,17 +92,23 @@ def _movie_features(movies: DataFrame) -> DataFrame:
         nan_to_null(F.col("popularity")).alias("popularity"),
         "vote_average",
         "vote_count",
-        nested.record_names(nested.decode_list(F.col("genres"), "genres")).alias("genres_list"),
-        nested.record_names(nested.decode_list(F.col("keywords"), "keywords")).alias("keywords_list"),
+        nested.record_names(F.col("_g")).alias("genres_list"),
+        nested.record_names(F.col("_k")).alias("keywords_list"),
     )
 
 
 def _credit_features(credits: DataFrame) -> DataFrame:
-    return credits.select(
+    decoded = credits.select(
         F.col("row_ord").alias("credits_row_ord"),
         "movie_id",
-        nested.first_names(nested.decode_list(F.col("cast"), "cast"), 5).alias("cast_list"),
-        nested.first_director(nested.decode_list(F.col("crew"), "crew")).alias("director"),
+        F.slice(nested.decode_list(F.col("cast"), "cast", NAME_FIELDS), 1, 5).alias("_c"),
+        nested.decode_list(F.col("crew"), "crew", CREW_FIELDS).alias("_w"),
+    )
+    return decoded.select(
+        "credits_row_ord",
+        "movie_id",
+        nested.record_names(F.col("_c")).alias("cast_list"),
+        nested.first_director(F.col("_w")).alias("director"),
     )
 
 

@@ -23,10 +23,16 @@ MOVIE_SCALARS = [
 ]
 
 
+def _decoded(df: DataFrame, keep: list[str], columns: list[str]) -> DataFrame:
+    """``keep`` columns, the raw list cells, and each cell decoded once as ``_d_<column>``."""
+    return df.select(
+        *keep, *[F.col(c).alias(f"_raw_{c}") for c in columns],
+        *[nested.decode_list(F.col(c), c).alias(f"_d_{c}") for c in columns],
+    )
+
+
 def _bad_count(columns: list[str]):
-    flags = [
-        F.when(F.col(c).isNotNull() & nested.decode_list(F.col(c), c).isNull(), 1).otherwise(0) for c in columns
-    ]
+    flags = [F.when(F.col(f"_raw_{c}").isNotNull() & F.col(f"_d_{c}").isNull(), 1).otherwise(0) for c in columns]
     total = flags[0]
     for f in flags[1:]:
         total = total + f
@@ -35,19 +41,21 @@ def _bad_count(columns: list[str]):
 
 def typed_movies(movies: DataFrame) -> DataFrame:
     """Movies with list cells decoded, NaN popularity as null and a per-row bad cell count."""
+    decoded = _decoded(movies, MOVIE_SCALARS, MOVIE_LIST_COLUMNS)
     scalars = [
         F.nanvl("popularity", F.lit(None).cast("double")).alias("popularity") if c == "popularity" else F.col(c)
         for c in MOVIE_SCALARS
     ]
-    lists = [nested.decode_list(F.col(c), c).alias(c) for c in MOVIE_LIST_COLUMNS]
-    return movies.select(*scalars, *lists, _bad_count(MOVIE_LIST_COLUMNS).alias("bad_cells"))
+    lists = [F.col(f"_d_{c}").alias(c) for c in MOVIE_LIST_COLUMNS]
+    return decoded.select(*scalars, *lists, _bad_count(MOVIE_LIST_COLUMNS).alias("bad_cells"))
 
 
 def typed_credits(credits: DataFrame) -> DataFrame:
     """Credits with cast and crew decoded and a per-row bad cell count."""
-    return credits.select(
+    decoded = _decoded(credits, ["row_ord", "movie_id", "title"], CREDIT_LIST_COLUMNS)
+    return decoded.select(
         "row_ord", "movie_id", "title",
-        *[nested.decode_list(F.col(c), c).alias(c) for c in CREDIT_LIST_COLUMNS],
+        *[F.col(f"_d_{c}").alias(c) for c in CREDIT_LIST_COLUMNS],
         _bad_count(CREDIT_LIST_COLUMNS).alias("bad_cells"),
     )
 
@@ -56,12 +64,13 @@ def quarantine(movies: DataFrame, credits: DataFrame) -> DataFrame:
     """Every raw row with a non-null list cell that does not decode, with its raw cells."""
 
     def bad_rows(df: DataFrame, table: str, key: str, columns: list[str]) -> DataFrame:
+        decoded = _decoded(df, ["row_ord", key], columns)
         bad = F.filter(
-            F.array(*[F.when(F.col(c).isNotNull() & nested.decode_list(F.col(c), c).isNull(), F.lit(c)) for c in columns]),
+            F.array(*[F.when(F.col(f"_raw_{c}").isNotNull() & F.col(f"_d_{c}").isNull(), F.lit(c)) for c in columns]),
             lambda x: x.isNotNull(),
         )
-        raw = F.create_map(*[v for c in columns for v in (F.lit(c), F.col(c))])
-        return df.select(
+        raw = F.create_map(*[v for c in columns for v in (F.lit(c), F.col(f"_raw_{c}"))])
+        return decoded.select(
             F.lit(table).alias("table_name"), "row_ord", F.col(key).alias("key"),
             bad.alias("bad_columns"), raw.alias("raw_cells"),
         ).where(F.size("bad_columns") > 0)
