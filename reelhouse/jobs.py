@@ -11,6 +11,7 @@ Run one from the command line with ``python -m reelhouse JOB TABLES_DIR``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,9 +59,10 @@ def _first_id(prepared: DataFrame) -> int:
 
 
 def _model(spark: SparkSession, tables_dir: str):
-    prepared = _prepared(spark, tables_dir).persist()
+    """Prepared items and the fitted model, kept for the several passes a query makes over them."""
+    prepared = _prepared(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     counts, vocab, weights, n_items = textmodel.fit(prepared)
-    return prepared, counts, vocab, weights
+    return prepared, counts, vocab, weights.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 # --- catalog features -------------------------------------------------------------------
