@@ -15,7 +15,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.functions.stopwords import ENGLISH_STOP_WORDS
 from reelhouse.operators import (
+    approx,
     assets,
     audit,
     browse,
@@ -218,6 +220,23 @@ def recommend(spark, tables_dir):
     return recs.recommend(prepared, weights, _first_title(prepared), k=5)
 
 
+def reference_parity_recommend(spark, tables_dir):
+    """Recommendations as the original single-machine app computes them.
+
+    Its model drops the English stop words of its vectorizer, and its list
+    skips the first-ranked item rather than the seed (ranks 2 to 6).
+    """
+    prepared = _prepared(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    _, _, weights, _ = textmodel.fit(prepared, stop_words=ENGLISH_STOP_WORDS)
+    weights = weights.persist(StorageLevel.MEMORY_AND_DISK)
+    return recs.recommend(prepared, weights, _first_title(prepared), k=5, exclude_self=False)
+
+
+def approx_neighbors(spark, tables_dir):
+    prepared, _, _, weights = _model(spark, tables_dir)
+    return approx.approx_neighbors(similarity.item_vectors(prepared, weights), weights, k=5)
+
+
 def recommend_batch(spark, tables_dir):
     """Recommendations for the first distinct titles of the catalog, in one pass."""
     prepared, _, _, weights = _model(spark, tables_dir)

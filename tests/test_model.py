@@ -107,3 +107,25 @@ def test_stop_words_and_vocabulary_cut(spark):
     assert sorted(r["term"] for r in counts.collect()) == ["bird", "cat", "cat", "dog"]
     vocab = textmodel.vocabulary(counts, 2, max_features=2).collect()
     assert sorted(r["term"] for r in vocab) == ["bird", "cat"]
+
+
+def test_approx_neighbors_recall_and_exact_scores(spark, data_dir):
+    from reelhouse import jobs
+    from reelhouse.operators import approx
+
+    prepared, _, _, weights = jobs._model(spark, f"{data_dir}/sf0.01")
+    vectors = similarity.item_vectors(prepared, weights)
+    exact = recommend.neighbors(prepared, vectors, k=5).where("score > 0").collect()
+    got = approx.approx_neighbors(vectors, weights, k=5).collect()
+    key = lambda r: (r["src_row_ord"], r["src_credits_row_ord"], r["dst_row_ord"], r["dst_credits_row_ord"])
+    truth = {key(r) for r in exact}
+    pairs = [key(r) for r in got]
+    assert len(pairs) == len(set(pairs))
+    assert all(r["score"] > 0 for r in got)
+    assert len(truth & set(pairs)) >= 0.9 * len(truth)
+    w = {}
+    for r in weights.collect():
+        w.setdefault((r["row_ord"], r["credits_row_ord"]), {})[r["term"]] = r["weight"]
+    for r in got[:200]:
+        a, b = w[key(r)[:2]], w[key(r)[2:]]
+        assert r["score"] == pytest.approx(sum(v * b.get(t, 0.0) for t, v in a.items()), abs=1e-6)
