@@ -1,8 +1,8 @@
-"""English stop words removed by the original single-machine recommender.
+"""Common English stop words, for TF-IDF models that leave them out.
 
 This is the English stop list of scikit-learn's text vectorizers (318 words,
-from the Glasgow Information Retrieval Group list), which the original app
-passed to its TF-IDF model.  It is data, kept in its usual alphabetical order.
+from the Glasgow Information Retrieval Group list), used by the compatibility
+recommendations.  It is data, kept in its usual alphabetical order.
 """
 
 ENGLISH_STOP_WORDS = frozenset(

@@ -221,10 +221,10 @@ def recommend(spark, tables_dir):
 
 
 def reference_parity_recommend(spark, tables_dir):
-    """Recommendations as the original single-machine app computes them.
+    """Recommendations in the compatibility mode of earlier single-machine scores.
 
-    Its model drops the English stop words of its vectorizer, and its list
-    skips the first-ranked item rather than the seed (ranks 2 to 6).
+    The model drops the common English stop words, and the list skips the
+    first-ranked item rather than the seed (ranks 2 to 6), as those scores did.
     """
     prepared = _prepared(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     _, _, weights, _ = textmodel.fit(prepared, stop_words=ENGLISH_STOP_WORDS)
