@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import nested, text
+from reelhouse.operators.rows import side_by_side
 from reelhouse.schemas import CREDIT_LIST_COLUMNS, MOVIE_LIST_COLUMNS
 from reelhouse.sources import provider
 
@@ -75,11 +76,7 @@ def catalog_quality_report(movies: DataFrame, credits: DataFrame) -> DataFrame:
     without = movies.join(credit_ids, "id", "left_anti").agg(F.count(F.lit(1)).alias("without_credits"))
     movie_ids = movies.select(F.col("id").alias("movie_id")).distinct()
     orphans = credits.join(movie_ids, "movie_id", "left_anti").agg(F.count(F.lit(1)).alias("credits_orphans"))
-    one = F.lit(1)
-    out = rows.withColumn("_k", one)
-    for part in (ids, without, orphans):
-        out = out.join(part.withColumn("_k", one), "_k")
-    return out.select(
+    return side_by_side(rows, ids, without, orphans).select(
         "rows", "distinct_ids", "repeated_id_rows", "null_titles", "unrated", "null_ratings",
         "missing_popularity", "missing_dates", "placeholder_dates", "without_credits", "credits_orphans",
     )

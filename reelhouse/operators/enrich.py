@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.text import title_key
 from reelhouse.operators.numbering import consecutive_numbers
+from reelhouse.operators.rows import side_by_side
 from reelhouse.sources import provider
 
 YEARS = (2024, 2025)
@@ -124,10 +125,7 @@ def rating_coverage(movies: DataFrame, credits: DataFrame) -> DataFrame:
         F.count_if(is_unrated()).alias("unrated"),
     )
     c = credits.agg(F.count(F.lit(1)).alias("credits_rows"))
-    # Two one-row aggregates, paired on a constant key.
-    return m.withColumn("_k", F.lit(1)).join(c.withColumn("_k", F.lit(1)), "_k").select(
-        "movies_rows", "credits_rows", "rated", "unrated"
-    )
+    return side_by_side(m, c).select("movies_rows", "credits_rows", "rated", "unrated")
 
 
 def discover_candidates(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.functions import nested
+from reelhouse.operators.rows import side_by_side
 from reelhouse.schemas import CREDIT_LIST_COLUMNS, MOVIE_LIST_COLUMNS, TABLE_SCHEMAS
 from reelhouse.sources import provider, storage
 
@@ -124,7 +125,7 @@ def ingest_provider_snapshots(
         )
         written = storage.read_version(spark, version_dir, name).agg(F.count(F.lit(1)).alias("rows_written"))
         parts.append(
-            counts.withColumn("_k", F.lit(1)).join(written.withColumn("_k", F.lit(1)), "_k").select(
+            side_by_side(counts, written).select(
                 F.lit(kind).alias("kind"), "responses", "ok", "requests", "kept", "rows_written"
             )
         )

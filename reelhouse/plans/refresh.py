@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators import catalog, enrich, merge, similarity, textmodel
 from reelhouse.operators import recommend as recs
+from reelhouse.operators.rows import side_by_side
 from reelhouse.schemas import CREDIT_COLUMNS, MOVIE_COLUMNS
 from reelhouse.sources import storage
 
@@ -219,9 +220,7 @@ def refresh_catalog(
     enrich_rep = storage.read_version(spark, enriched_dir, "enrichment_report").select("attempted", "enriched")
     discovered = storage.read_version(spark, enriched_dir, "accepted").agg(F.count(one).alias("discovered"))
     indexed = storage.read_version(spark, f"{index_dir}/prepared", "table").agg(F.count(one).alias("items_indexed"))
-    out = merge_rep.withColumn("_k", one)
-    for part in (enrich_rep, discovered, indexed):
-        out = out.join(part.withColumn("_k", one), "_k")
+    out = side_by_side(merge_rep, enrich_rep, discovered, indexed)
     return out.select(
         "movies_before", "merged", "attempted", "enriched", "discovered",
         (F.col("movies_before") + F.col("merged") + F.col("discovered")).alias("movies_after"),
