@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions import nested, text
+from reelhouse.operators.skew import HOT_ROWS, salted_join
 
 PREPARED_COLUMNS = [
     "row_ord", "credits_row_ord", "id", "title", "overview", "release_date", "popularity",
@@ -66,15 +67,14 @@ def fill_text_defaults(movies: DataFrame) -> DataFrame:
     )
 
 
-def join_credits(movies: DataFrame, credits: DataFrame) -> DataFrame:
+def join_credits(movies: DataFrame, credits: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Inner equi-join of movies and credits on id; repeated ids on either side fan out."""
     m = movies.select("row_ord", "id", "title")
     c = credits.select(
         F.col("row_ord").alias("credits_row_ord"), F.col("movie_id"), F.col("title").alias("credits_title")
     )
-    return m.join(c, m["id"] == c["movie_id"], "inner").select(
-        "row_ord", "credits_row_ord", "id", "title", "credits_title"
-    )
+    joined = salted_join(m, c, ["id"], ["movie_id"], "inner", hot_rows, left_spread=F.col("row_ord"))
+    return joined.select("row_ord", "credits_row_ord", "id", "title", "credits_title")
 
 
 def _movie_features(movies: DataFrame) -> DataFrame:
@@ -112,11 +112,15 @@ def _credit_features(credits: DataFrame) -> DataFrame:
     )
 
 
-def prepare_catalog(movies: DataFrame, credits: DataFrame) -> DataFrame:
-    """The prepared catalog: one row per (movies row, credits row) pair with the same id."""
+def prepare_catalog(movies: DataFrame, credits: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """The prepared catalog: one row per (movies row, credits row) pair with the same id.
+
+    An id repeated more than ``hot_rows`` times is split over several tasks
+    (see :func:`reelhouse.operators.skew.salted_join`).
+    """
     m = _movie_features(movies)
     c = _credit_features(credits)
-    joined = m.join(c, m["id"] == c["movie_id"], "inner")
+    joined = salted_join(m, c, ["id"], ["movie_id"], "inner", hot_rows, left_spread=F.col("row_ord"))
     return joined.select(
         "row_ord",
         "credits_row_ord",

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.text import title_key
 from reelhouse.operators.numbering import consecutive_numbers
 from reelhouse.operators.rows import side_by_side
+from reelhouse.operators.skew import HOT_ROWS, salted_join
 from reelhouse.sources import provider
 
 YEARS = (2024, 2025)
@@ -49,15 +50,16 @@ def _hits_by_title(first_hits: DataFrame) -> DataFrame:
     )
 
 
-def with_hits(movies: DataFrame, search_responses: DataFrame) -> DataFrame:
+def with_hits(movies: DataFrame, search_responses: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Movies rows with the pos-0 hit of the latest successful search for their exact title.
 
     The hit table has one row per query, so the join never fans out; a title
-    shared by a third of the catalog only makes one key hot on the probe side,
-    which adaptive execution splits.
+    shared by a large share of the catalog is split over salts, its one hit
+    row copied to each.
     """
     hits = _hits_by_title(provider.first_hits(search_responses))
-    joined = movies.join(hits, movies["title"] == hits["_query"], "left").drop("_query")
+    spread = F.col("row_ord") if "row_ord" in movies.columns else None
+    joined = salted_join(movies, hits, ["title"], ["_query"], "left", hot_rows, left_spread=spread).drop("_query")
     return joined.withColumn("matched", F.coalesce("matched", F.lit(False)))
 
 

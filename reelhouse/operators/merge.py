@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions import text
 from reelhouse.functions.nested import encode_list
 from reelhouse.operators.numbering import consecutive_numbers
+from reelhouse.operators.skew import HOT_ROWS, salted_join
 from reelhouse.schemas import MOVIE_COLUMNS, MOVIE_LIST_COLUMNS
 
 UNKNOWN_GENRE_ID = 99999
@@ -53,13 +54,18 @@ def keyed_feed(feed: DataFrame) -> DataFrame:
     )
 
 
-def new_feed_rows(feed: DataFrame, movies: DataFrame) -> DataFrame:
+def new_feed_rows(feed: DataFrame, movies: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Feed rows whose (title key, year) is not in the catalog; null keys never match.
 
-    Returns every feed column plus ``title_key`` and ``year_key``.
+    Returns every feed column plus ``title_key`` and ``year_key``.  The catalog
+    side is distinct keys; a key repeated across many feed rows is split over
+    salts.
     """
-    keys = catalog_keys(movies).withColumnRenamed("year", "year_key")
-    return keyed_feed(feed).join(keys, ["title_key", "year_key"], "left_anti")
+    keys = catalog_keys(movies).select(F.col("title_key").alias("_tk"), F.col("year").alias("_yk"))
+    return salted_join(
+        keyed_feed(feed), keys, ["title_key", "year_key"], ["_tk", "_yk"], "left_anti", hot_rows,
+        left_spread=F.col("row_ord"),
+    )
 
 
 def max_id(movies: DataFrame) -> int:

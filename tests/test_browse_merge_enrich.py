@@ -228,3 +228,31 @@ def test_probe_titles(spark):
     assert (out["zzz"]["found"], out["zzz"]["vote_average"]) == (False, None)
     with pytest.raises(Exception):
         probes.probe_titles(m, ["("]).collect()
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_equals_plain_join(spark, how):
+    from reelhouse.operators.skew import salted_join
+
+    left = spark.createDataFrame([(i, 7 if i % 3 else i % 5, f"l{i}") for i in range(60)] + [(99, None, "n")],
+                                 "row_ord long, k long, lv string")
+    right = spark.createDataFrame([(7, "a"), (7, "b"), (1, "c"), (None, "d"), (42, "e")], "rk long, rv string")
+    plain = left.join(right, left["k"] == right["rk"], how)
+    salted = salted_join(left, right, ["k"], ["rk"], how, hot_rows=5, left_spread=F.col("row_ord"))
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
+    assert salted.columns == plain.columns
+
+
+def test_pipelines_unchanged_when_repeated_keys_are_salted(spark, data_dir):
+    from reelhouse.sources.tables import read_table
+
+    d = f"{data_dir}/sf0.01"
+    m, c, f = read_table(spark, d, "movies"), read_table(spark, d, "credits"), read_table(spark, d, "feed")
+    log = read_table(spark, d, "search_responses")
+    pairs = [
+        (catalog.prepare_catalog(m, c), catalog.prepare_catalog(m, c, hot_rows=1)),
+        (merge.new_feed_rows(f, m), merge.new_feed_rows(f, m, hot_rows=1)),
+        (enrich.with_hits(m, log), enrich.with_hits(m, log, hot_rows=1)),
+    ]
+    for plain, salted in pairs:
+        assert sorted(map(repr, plain.collect())) == sorted(map(repr, salted.collect()))
