@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions import text
 from reelhouse.functions.nested import encode_list
 from reelhouse.operators.numbering import consecutive_numbers
+from reelhouse.operators.rows import side_by_side
 from reelhouse.operators.skew import HOT_ROWS, salted_join
 from reelhouse.schemas import MOVIE_COLUMNS, MOVIE_LIST_COLUMNS
 
@@ -183,6 +184,18 @@ def conform_feed_credits(new_rows: DataFrame) -> DataFrame:
     )
 
 
+def append_rows(base: DataFrame, new: DataFrame, order_col: str = "row_ord") -> DataFrame:
+    """``base`` followed by ``new`` (union by column name), new rows numbered after base.
+
+    ``new`` rows keep their relative order by ``order_col`` and get
+    consecutive ``row_ord`` values after the largest of ``base``; helper
+    columns that ``base`` lacks are dropped.
+    """
+    start = base.agg(F.max("row_ord")).collect()[0][0] or 0
+    numbered = consecutive_numbers(new.withColumnRenamed(order_col, "_src_ord"), ["_src_ord"], "row_ord", start=int(start))
+    return base.unionByName(numbered.select(*base.columns))
+
+
 def as_catalog_movies(conformed: DataFrame, row_ord_start: int) -> DataFrame:
     """Conformed movies as rows of the stored catalog: list cells as JSON text, new row_ord."""
     numbered = consecutive_numbers(
@@ -203,15 +216,17 @@ def as_catalog_credits(conformed: DataFrame, row_ord_start: int) -> DataFrame:
 
 
 def merge_report(feed: DataFrame, movies: DataFrame, credits: DataFrame, added: DataFrame) -> DataFrame:
-    """Input sizes, rows skipped as already present, rows added and sizes afterwards."""
-    spark = feed.sparkSession
-    feed_rows = feed.count()
-    movies_before = movies.count()
-    credits_before = credits.count()
-    n_added = added.count()
-    return spark.createDataFrame(
-        [(feed_rows, movies_before, credits_before, feed_rows - n_added, n_added,
-          movies_before + n_added, credits_before + n_added)],
-        "feed_rows long, movies_before long, credits_before long, skipped long, added long, "
-        "movies_after long, credits_after long",
+    """Input sizes, rows skipped as already present, rows added and sizes afterwards (one row)."""
+    one = F.count(F.lit(1))
+    counts = side_by_side(
+        feed.agg(one.alias("feed_rows")),
+        movies.agg(one.alias("movies_before")),
+        credits.agg(one.alias("credits_before")),
+        added.agg(one.alias("added")),
+    )
+    return counts.select(
+        "feed_rows", "movies_before", "credits_before",
+        (F.col("feed_rows") - F.col("added")).alias("skipped"), "added",
+        (F.col("movies_before") + F.col("added")).alias("movies_after"),
+        (F.col("credits_before") + F.col("added")).alias("credits_after"),
     )

@@ -58,18 +58,16 @@ def merge_feed(
     storage.refuse_overlap(version_dir, inputs)
     new_rows = merge.new_feed_rows(feed, cat.movies)
     with_ids = merge.assign_ids(new_rows, merge.max_id(cat.movies)).checkpoint(eager=True)
-    movies_new = merge.as_catalog_movies(
-        merge.conform_feed_movies(with_ids, genre_aliases), _max(cat.movies, "row_ord")
-    )
-    credits_new = merge.as_catalog_credits(merge.conform_feed_credits(with_ids), _max(cat.credits, "row_ord"))
+    movies_new = merge.as_catalog_movies(merge.conform_feed_movies(with_ids, genre_aliases), 0)
+    credits_new = merge.as_catalog_credits(merge.conform_feed_credits(with_ids), 0)
     added = with_ids.select("row_ord", "id", F.col("movie_name").alias("title"), F.col("year_key").alias("year"))
     report = merge.merge_report(feed, cat.movies, cat.credits, with_ids)
     storage.write_version(
         spark,
         version_dir,
         {
-            "movies": cat.movies.select(*MOVIE_COLUMNS).unionByName(movies_new),
-            "credits": cat.credits.select(*CREDIT_COLUMNS).unionByName(credits_new),
+            "movies": merge.append_rows(cat.movies.select(*MOVIE_COLUMNS), movies_new),
+            "credits": merge.append_rows(cat.credits.select(*CREDIT_COLUMNS), credits_new),
             "added": added,
             "report": report,
         },
@@ -109,18 +107,17 @@ def enrich_catalog(
     accepted = enrich.discovery(cat.movies, logs.listing, logs.details, logs.credits, years).checkpoint(eager=True)
     base_ord = _max(cat.movies, "row_ord")
     movies_new = merge.as_catalog_movies(
-        enrich.conform_provider_movies(accepted, logs.details).withColumnRenamed("seq", "row_ord"), base_ord
+        enrich.conform_provider_movies(accepted, logs.details).withColumnRenamed("seq", "row_ord"), 0
     )
     credits_new = merge.as_catalog_credits(
-        enrich.conform_provider_credits(accepted, logs.details, logs.credits).withColumnRenamed("seq", "row_ord"),
-        _max(cat.credits, "row_ord"),
+        enrich.conform_provider_credits(accepted, logs.details, logs.credits).withColumnRenamed("seq", "row_ord"), 0
     )
     storage.write_version(
         spark,
         version_dir,
         {
-            "movies": backfilled.unionByName(movies_new),
-            "credits": cat.credits.select(*CREDIT_COLUMNS).unionByName(credits_new),
+            "movies": merge.append_rows(backfilled, movies_new),
+            "credits": merge.append_rows(cat.credits.select(*CREDIT_COLUMNS), credits_new),
             "accepted": accepted,
             "enrichment_report": enrich.enrichment_report(cat.movies, logs.search),
             "rating_coverage": enrich.rating_coverage(backfilled, cat.credits),

@@ -132,3 +132,21 @@ def test_stream_backfill_equals_batch(spark, data_dir, scratch_dir):
     batch = enrich.backfilled(m, log).where(F.col("row_ord").isin([r["row_ord"] for r in enrich.filter_unrated(m).collect()]))
     want = batch.select("row_ord", "id", "vote_average", "vote_count", "popularity", "release_date")
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_read_catalog_csv_keeps_quoted_multiline_cells(spark, scratch_dir):
+    from reelhouse.schemas import FEED_RAW
+    from reelhouse.sources.tables import read_catalog_csv
+
+    path = f"{scratch_dir}/feed.csv"
+    with open(path, "w", encoding="utf-8") as out:
+        out.write('row_ord,movie_name,year,genre,overview,director,cast\n')
+        out.write('1," Tide, the ""Return""",2001,"Drama,,War","line one\nline two",NA,\n')
+        out.write('2,Plain,,,,,\n')
+    rows = read_catalog_csv(spark, path, FEED_RAW).orderBy("row_ord").collect()
+    assert rows[0]["movie_name"] == ' Tide, the "Return"'
+    assert rows[0]["overview"] == "line one\nline two"
+    assert rows[0]["director"] == "NA" and rows[0]["cast"] is None
+    assert rows[1]["year"] is None
+    with_na = read_catalog_csv(spark, path, FEED_RAW, na_values=("NA",)).orderBy("row_ord").collect()
+    assert with_na[0]["director"] is None
