@@ -97,11 +97,15 @@ def duplicate_catalog_ids(movies: DataFrame) -> DataFrame:
 def catalog_duplicate_groups(movies: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Rows linked transitively by a shared id or a shared (title key, year).
 
-    Connected components by label propagation: every row starts with its own
-    row_ord as label; each round, every id and every (title key, year) takes
-    the smallest label among its rows, and every row the smallest label among
-    its two keys.  Rounds stop when no label changes; each is checkpointed.
-    Labels end as the smallest row_ord of the component.
+    Connected components by min-label propagation with pointer jumping.  Every
+    row starts with its own row_ord as label.  Each round, every id and every
+    (title key, year) takes the smallest label among its rows, every row takes
+    the smallest label of its two keys, and then the label's own label (a row
+    whose label is row r adopts r's label), which doubles the reach of a round.
+    Rounds stop when no label changes; each round is checkpointed.  Labels end
+    as the smallest row_ord of the component.  The per-key minimums are
+    aggregates, combined map-side, so a key shared by a third of the catalog
+    stays cheap.
     """
     rows = movies.select(
         "row_ord",
@@ -115,12 +119,20 @@ def catalog_duplicate_groups(movies: DataFrame, max_rounds: int | None = None) -
         rows = rows.checkpoint(eager=True)
         by_id = rows.groupBy("id").agg(F.min("label").alias("id_label"))
         by_pair = rows.where(has_pair).groupBy("tk", "yr").agg(F.min("label").alias("pair_label"))
-        moved = (
+        stepped = (
             rows.join(by_id, "id", "left")
             .join(by_pair, ["tk", "yr"], "left")
             .select(
                 "row_ord", "id", "tk", "yr", "label",
-                F.least("label", "id_label", F.coalesce("pair_label", F.col("label"))).alias("new_label"),
+                F.least("label", "id_label", F.coalesce("pair_label", F.col("label"))).alias("step_label"),
+            )
+        )
+        jumps = stepped.select(F.col("row_ord").alias("step_label"), F.col("step_label").alias("jump_label"))
+        moved = (
+            stepped.join(jumps, "step_label", "left")
+            .select(
+                "row_ord", "id", "tk", "yr", "label",
+                F.least("step_label", F.coalesce("jump_label", F.col("step_label"))).alias("new_label"),
             )
         ).checkpoint(eager=True)
         changed = moved.where(F.col("new_label") < F.col("label")).limit(1).count()

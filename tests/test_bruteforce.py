@@ -212,3 +212,59 @@ def test_search_titles(spark, data_dir, prepared_py, tables):
     want = [(it["row_ord"], it["credits_row_ord"]) for it in sorted(hits, key=key)[:20]]
     got = [(r["row_ord"], r["credits_row_ord"]) for r in jobs.search_titles(spark, f"{data_dir}/{SCALE}").orderBy("rank").collect()]
     assert got == want
+
+
+def _title_key(t):
+    return t.strip(" \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0                　").lower() if t is not None else None
+
+
+def _year(d):
+    if d is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", d):
+        return None
+    try:
+        import datetime
+
+        return datetime.date.fromisoformat(d).year
+    except ValueError:
+        return None
+
+
+def test_duplicate_groups_match_union_find(spark, data_dir, tables):
+    parent = {m["row_ord"]: m["row_ord"] for m in tables["movies"]}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    first_by_key = {}
+    for m in tables["movies"]:
+        keys = [("id", m["id"])]
+        tk, yr = _title_key(m["title"]), _year(m["release_date"])
+        if tk is not None and yr is not None:
+            keys.append(("pair", tk, yr))
+        for k in keys:
+            if k in first_by_key:
+                a, b = find(first_by_key[k]), find(m["row_ord"])
+                parent[max(a, b)] = min(a, b)
+            else:
+                first_by_key[k] = m["row_ord"]
+    groups = defaultdict(list)
+    for r in parent:
+        groups[find(r)].append(r)
+    want = {r: (min(g), len(g)) for g in groups.values() if len(g) >= 2 for r in g}
+    got = {r["row_ord"]: (r["group_id"], r["group_size"]) for r in jobs.catalog_duplicate_groups(spark, f"{data_dir}/{SCALE}").collect()}
+    assert got == want
+
+
+def test_duplicate_groups_long_chain(spark):
+    from reelhouse.operators import audit
+    from helpers import movies
+
+    # A chain linked alternately by id and by (title, year): 40 rows, one component.
+    rows = []
+    for i in range(40):
+        rows.append({"row_ord": i + 1, "id": (i + 1) // 2, "title": f"t{i // 2}", "release_date": "2001-01-02"})
+    out = audit.catalog_duplicate_groups(movies(spark, rows), max_rounds=12).collect()
+    assert {(r["group_id"], r["group_size"]) for r in out} == {(1, 40)}
