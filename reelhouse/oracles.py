@@ -19,6 +19,16 @@ def statements() -> dict[str, str]:
     return {p.stem: p.read_text() for p in sorted(PACKAGE_DIR.rglob("*.sql"))}
 
 
+# Queries whose results hold records (structs); engines render those differently,
+# so they are compared only through :func:`normalize`.
+RECORD_VALUED = frozenset({"latest_details", "latest_provider_credits"})
+
+
+def plain_statements() -> dict[str, str]:
+    """The statements whose results hold only scalars and lists of scalars."""
+    return {name: sql for name, sql in statements().items() if name not in RECORD_VALUED}
+
+
 def normalize(value, places: int = 9):
     """A comparable form of a result value from Spark or DuckDB."""
     if hasattr(value, "asDict"):

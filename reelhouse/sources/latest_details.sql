@@ -3,7 +3,7 @@ WITH latest AS (
     SELECT * FROM detail_responses WHERE status = 200
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY fetched_at DESC, response_id DESC) = 1
 )
-SELECT request_id, response_id, fetched_at, body.id AS id, body.title AS title,
+SELECT request_id, response_id, timezone('UTC', fetched_at) AS fetched_at, body.id AS id, body.title AS title,
        body.original_title AS original_title, body.original_language AS original_language,
        body.overview AS overview, body.tagline AS tagline, body.homepage AS homepage, body.status AS status,
        body.release_date AS release_date, body.budget AS budget, body.revenue AS revenue, body.runtime AS runtime,
