@@ -268,3 +268,53 @@ def test_duplicate_groups_long_chain(spark):
         rows.append({"row_ord": i + 1, "id": (i + 1) // 2, "title": f"t{i // 2}", "release_date": "2001-01-02"})
     out = audit.catalog_duplicate_groups(movies(spark, rows), max_rounds=12).collect()
     assert {(r["group_id"], r["group_size"]) for r in out} == {(1, 40)}
+
+
+def _latest(rows, key):
+    best = {}
+    for r in rows:
+        if r["status"] != 200:
+            continue
+        k = tuple(r[c] for c in key)
+        if k not in best or (r["fetched_at"], r["response_id"]) > (best[k]["fetched_at"], best[k]["response_id"]):
+            best[k] = r
+    return best
+
+
+def test_conformed_discovered_films(spark, data_dir):
+    tables_dir = f"{data_dir}/{SCALE}"
+    accepted = {r["seq"]: r["id"] for r in jobs.dedupe_candidates(spark, tables_dir).collect()}
+    details = _latest(_rows(data_dir, "detail_responses"), ["request_id"])
+    credits = _latest(_rows(data_dir, "credit_responses"), ["request_id"])
+
+    def text(v):
+        return "" if v is None else v
+
+    def num(v):
+        return 0 if v is None else v
+
+    movies_out = {r["seq"]: r for r in jobs.conform_provider_movies(spark, tables_dir).collect()}
+    credits_out = {r["seq"]: r for r in jobs.conform_provider_credits(spark, tables_dir).collect()}
+    assert set(movies_out) == set(accepted) == set(credits_out)
+    for seq, film_id in accepted.items():
+        body = details[(film_id,)]["body"]
+        m = movies_out[seq]
+        assert m["id"] == film_id
+        assert (m["title"], m["overview"], m["homepage"], m["tagline"]) == tuple(
+            text(body[c]) for c in ("title", "overview", "homepage", "tagline"))
+        assert m["original_language"] == (body["original_language"] if body["original_language"] is not None else "en")
+        assert m["status"] == (body["status"] if body["status"] is not None else "Released")
+        assert (m["budget"], m["vote_count"]) == (num(body["budget"]), num(body["vote_count"]))
+        assert m["popularity"] == (0.0 if body["popularity"] is None else body["popularity"])
+        assert [(g["id"], g["name"]) for g in m["genres"]] == [
+            (num(g["id"]), text(g["name"])) for g in (body["genres"] or [])]
+        assert m["keywords"] == []
+        cbody = credits[(film_id,)]["body"]
+        c = credits_out[seq]
+        assert c["movie_id"] == film_id and c["title"] == text(body["title"])
+        cast = (cbody["cast"] or [])[:10]
+        assert [(x["cast_id"], x["order"], x["name"], x["gender"]) for x in c["cast"]] == [
+            (i if x["cast_id"] is None else x["cast_id"], i if x["order"] is None else x["order"],
+             text(x["name"]), num(x["gender"])) for i, x in enumerate(cast)]
+        assert [(x["job"], x["name"], x["id"]) for x in c["crew"]] == [
+            (text(x["job"]), text(x["name"]), num(x["id"])) for x in (cbody["crew"] or [])]
