@@ -508,7 +508,9 @@ def export_catalog_csv(spark, tables_dir):
         spark, _t(spark, tables_dir, "movies"), _t(spark, tables_dir, "credits"), out,
         _inputs(tables_dir, CATALOG_TABLES),
     )
-    back = ingest_plans.read_csv_back(spark, f"{out}/movies", ingest_plans.exported_movies_schema())
+    back = ingest_plans.read_csv_back(
+        spark, storage.table_location(spark, out, "movies"), ingest_plans.exported_movies_schema()
+    )
     return back.select("row_ord", "id", "title", "overview", F.col("genres").alias("genres_json"))
 
 
@@ -581,7 +583,10 @@ def stream_ratings_backfill(spark, tables_dir):
 
 def stream_feed_merge(spark, tables_dir):
     out = storage.job_dir(spark, "stream_feed_merge")
-    return streams.stream_feed_merge(spark, _t(spark, tables_dir, "movies"), _log_glob(tables_dir, "feed"), out)
+    return streams.stream_feed_merge(
+        spark, _t(spark, tables_dir, "movies"), _t(spark, tables_dir, "credits"), _t(spark, tables_dir, "genre_aliases"),
+        _log_glob(tables_dir, "feed"), out,
+    )
 
 
 def stream_discovery(spark, tables_dir):

@@ -69,9 +69,33 @@ def is_complete(spark: SparkSession, version_dir: str) -> bool:
     return path_exists(spark, f"{version_dir}/{COMPLETE_MARKER}")
 
 
+def _publish(spark: SparkSession, version_dir: str, attempt: str) -> None:
+    """Write the completion marker naming ``attempt``: a temporary file, then a rename."""
+    fs, marker = _fs(spark, f"{version_dir}/{COMPLETE_MARKER}")
+    _, tmp = _fs(spark, f"{version_dir}/_marker-{attempt}.tmp")
+    out = fs.create(tmp, False)
+    out.write(bytearray(attempt.encode("utf-8")))
+    out.close()
+    if not fs.rename(tmp, marker):
+        raise RuntimeError(f"version {version_dir} was completed by another writer")
+
+
+def _attempt(spark: SparkSession, version_dir: str) -> str:
+    fs, marker = _fs(spark, f"{version_dir}/{COMPLETE_MARKER}")
+    stream = fs.open(marker)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        return str(reader.readLine() or "")
+    finally:
+        stream.close()
+
+
 def mark_complete(spark: SparkSession, version_dir: str) -> None:
-    fs, jpath = _fs(spark, f"{version_dir}/{COMPLETE_MARKER}")
-    fs.create(jpath, True).close()
+    """Mark a version whose parts are complete sub-versions of their own (once)."""
+    if not is_complete(spark, version_dir):
+        _publish(spark, version_dir, "")
 
 
 def write_version(
@@ -82,22 +106,33 @@ def write_version(
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
 ) -> str:
-    """Write each table under ``version_dir/<name>`` and then mark the version complete."""
+    """Write each table under a fresh attempt folder of ``version_dir``, then publish it.
+
+    Nothing already on disk is overwritten or removed: an earlier attempt that
+    stopped half-way stays where it is, unreferenced, and readers only ever see
+    the attempt named by the completion marker.
+    """
     refuse_overlap(version_dir, inputs)
     if is_complete(spark, version_dir):
         raise ValueError(f"version {version_dir} is already complete; write a new one")
+    attempt = uuid.uuid4().hex
     for name, df in tables.items():
-        writer = df.write.mode("overwrite").format(fmt)
+        writer = df.write.mode("errorifexists").format(fmt)
         for key, value in (options or {}).items():
             writer = writer.option(key, value)
-        writer.save(f"{version_dir}/{name}")
-    mark_complete(spark, version_dir)
+        writer.save(f"{version_dir}/attempt-{attempt}/{name}")
+    _publish(spark, version_dir, attempt)
     return version_dir
 
 
+def table_location(spark: SparkSession, version_dir: str, name: str) -> str:
+    """Path of a table of a complete version."""
+    if not is_complete(spark, version_dir):
+        raise ValueError(f"version {version_dir} is not complete")
+    return f"{version_dir}/attempt-{_attempt(spark, version_dir)}/{name}"
+
+
 def read_version(
     spark: SparkSession, version_dir: str, name: str, fmt: str = "parquet"
 ) -> DataFrame:
-    if not is_complete(spark, version_dir):
-        raise ValueError(f"version {version_dir} is not complete")
-    return spark.read.format(fmt).load(f"{version_dir}/{name}")
+    return spark.read.format(fmt).load(table_location(spark, version_dir, name))

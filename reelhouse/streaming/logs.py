@@ -4,10 +4,11 @@ Response logs arrive as files.  Each stream keeps, per request key, the latest
 successful response in Spark's state store (a streaming ``max_by``
 aggregation in update mode), so arrival order and late rows do not matter:
 an older response that arrives late never replaces a newer one.  Every
-micro-batch writes the keys it changed under ``changes/batch_id=<n>``,
-replacing that folder if the batch is replayed, so a restart after a failure
-neither loses nor double-applies rows.  Readers reduce the change folders to
-the latest row per key (merge on read).
+micro-batch writes the keys it changed under ``changes/batch_id=<n>`` in a
+fresh attempt folder; a batch replayed after a failure writes the same rows
+again, and readers reduce the change folders to the latest row per key (merge
+on read), so a restart neither loses nor double-applies rows and nothing is
+ever overwritten.
 
 Stream positions and state live in each job's checkpoint folder; running a
 job again with the same folders resumes where it stopped.
@@ -15,6 +16,7 @@ job again with the same folders resumes where it stopped.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +37,15 @@ def _source(spark: SparkSession, path: str, schema: T.StructType, files_per_batc
     return reader.parquet(path)
 
 
+def _batch_path(out_dir: str, table: str, batch_id: int) -> str:
+    """A fresh folder for one attempt at one micro-batch.
+
+    A replayed batch writes a new attempt beside the old one instead of
+    replacing it; readers reduce per key (or per row), so the copies count once.
+    """
+    return f"{out_dir}/{table}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+
+
 def _run(query_builder, checkpoint: str, handle: Callable[[DataFrame, int], None], mode: str) -> None:
     query = (
         query_builder.writeStream.outputMode(mode)
@@ -70,7 +81,7 @@ def stream_latest_responses(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id}")
+        batch.write.mode("errorifexists").parquet(_batch_path(out_dir, "changes", batch_id))
         if on_batch is not None:
             on_batch(batch, batch_id)
 
@@ -82,7 +93,7 @@ def read_latest(spark: SparkSession, out_dir: str, key: list[str], schema: T.Str
     log_fields = [f for f in schema.fields if f.name != "status"]
     if not path_exists(spark, f"{out_dir}/changes"):
         return spark.createDataFrame([], T.StructType(log_fields)).withColumn("status", F.lit(OK))
-    changes = spark.read.parquet(f"{out_dir}/changes").drop("batch_id")
+    changes = spark.read.parquet(f"{out_dir}/changes").drop("batch_id", "attempt")
     payload = [c for c in changes.columns if c not in key]
     latest = changes.groupBy(*key).agg(F.max_by(F.struct(*payload), provider.recency()).alias("_l"))
     return latest.select(*key, *[F.col("_l")[c].alias(c) for c in payload]).withColumn("status", F.lit(OK))
@@ -109,7 +120,8 @@ def stream_ratings_backfill(
     Each batch recomputes the unrated movies whose title is among the queries
     the batch changed (from the static catalog and the query's latest
     response) and upserts them under ``updates/batch_id=<n>``; a movie keeps
-    the values of the last batch that touched it.
+    the values of the last batch that touched it (copies of a replayed batch
+    are identical).
     """
     from reelhouse.schemas import SEARCH_RESPONSES
 
@@ -121,9 +133,7 @@ def stream_ratings_backfill(
         rows = enrich.backfilled(touched, log).select(
             "row_ord", "id", "vote_average", "vote_count", "popularity", "release_date"
         )
-        rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{out_dir}/updates/batch_id={batch_id}"
-        )
+        rows.write.mode("errorifexists").parquet(_batch_path(out_dir, "updates", batch_id))
 
     stream_latest_responses(
         spark, log_path, SEARCH_RESPONSES, provider.SEARCH_KEY, ["results"], out_dir, files_per_batch, upsert
@@ -144,37 +154,75 @@ def stream_ratings_backfill(
 
 
 def stream_feed_merge(
-    spark: SparkSession, movies: DataFrame, feed_path: str, out_dir: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    movies: DataFrame,
+    credits: DataFrame,
+    genre_aliases: DataFrame,
+    feed_path: str,
+    out_dir: str,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Merge each arriving batch of feed rows into the catalog, with ids continuing across batches.
 
     New rows are matched only against the original catalog (feed rows never
     match one another).  A batch's ids start after the largest id written by
     earlier batches (or the catalog's largest id), so ids stay consecutive in
-    arrival order; a replayed batch rewrites its own folder with the same ids.
+    arrival order.  Each batch appends its conformed rows to the movies and
+    credits tables (``movies/`` and ``credits/`` under ``out_dir``, list cells
+    as JSON text); an appended row's row_ord follows from its id, so it too is
+    consecutive after the catalog's rows.  A replayed batch writes the same
+    rows again and readers keep one copy per row (:func:`read_streamed_catalog`).
+    Returns the added rows: feed row_ord, id, title and year.
     """
     from reelhouse.schemas import FEED_RAW
 
-    keys = merge.catalog_keys(movies).withColumnRenamed("year", "year_key")
+    keys = merge.catalog_keys(movies).select(F.col("title_key").alias("_tk"), F.col("year").alias("_yk"))
     catalog_max = merge.max_id(movies)
+    movies_max = movies.agg(F.max("row_ord")).collect()[0][0] or 0
+    credits_max = credits.agg(F.max("row_ord")).collect()[0][0] or 0
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         start = catalog_max
         if path_exists(spark, f"{out_dir}/added"):
             earlier = spark.read.parquet(f"{out_dir}/added").where(F.col("batch_id") < batch_id)
             start = max(start, merge.max_id(earlier))
-        new_rows = merge.keyed_feed(batch).join(keys, ["title_key", "year_key"], "left_anti")
-        with_ids = merge.assign_ids(new_rows, start)
+        new_rows = merge.keyed_feed(batch).join(
+            keys, (F.col("title_key") == F.col("_tk")) & (F.col("year_key") == F.col("_yk")), "left_anti"
+        )
+        with_ids = merge.assign_ids(new_rows, start).persist()
         with_ids.select(
-            "row_ord", "id", F.col("movie_name").alias("title"), F.col("year_key").alias("year"),
-            "genre", "overview", "director", "cast", "movie_name", "year_key",
-        ).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out_dir}/added/batch_id={batch_id}")
+            "row_ord", "id", F.col("movie_name").alias("title"), F.col("year_key").alias("year")
+        ).write.mode("errorifexists").parquet(_batch_path(out_dir, "added", batch_id))
+        offset = F.col("id") - F.lit(catalog_max)
+        conformed = merge.conform_feed_movies(with_ids, genre_aliases)
+        merge.as_catalog_movies(conformed, 0).withColumn("row_ord", F.lit(movies_max) + offset).write.mode(
+            "errorifexists"
+        ).parquet(_batch_path(out_dir, "movies", batch_id))
+        merge.as_catalog_credits(merge.conform_feed_credits(with_ids), 0).withColumn(
+            "row_ord", F.lit(credits_max) + F.col("movie_id") - F.lit(catalog_max)
+        ).write.mode("errorifexists").parquet(_batch_path(out_dir, "credits", batch_id))
+        with_ids.unpersist()
 
     stream = _source(spark, feed_path, FEED_RAW, files_per_batch)
     _run(stream, f"{out_dir}/_checkpoint", upsert, "append")
     if not path_exists(spark, f"{out_dir}/added"):
         return spark.createDataFrame([], "row_ord long, id long, title string, year int")
-    return spark.read.parquet(f"{out_dir}/added").select("row_ord", "id", "title", "year")
+    added = spark.read.parquet(f"{out_dir}/added").dropDuplicates(["row_ord"])
+    return added.select("row_ord", "id", "title", "year")
+
+
+def read_streamed_catalog(spark: SparkSession, movies: DataFrame, credits: DataFrame, out_dir: str):
+    """The catalog with every streamed batch appended: (movies, credits), one copy per row."""
+    from reelhouse.schemas import CREDIT_COLUMNS, MOVIE_COLUMNS
+
+    out = []
+    for base, name, columns in ((movies, "movies", MOVIE_COLUMNS), (credits, "credits", CREDIT_COLUMNS)):
+        table = base.select(*columns)
+        if path_exists(spark, f"{out_dir}/{name}"):
+            appended = spark.read.parquet(f"{out_dir}/{name}").dropDuplicates(["row_ord"]).select(*columns)
+            table = table.unionByName(appended)
+        out.append(table)
+    return tuple(out)
 
 
 def stream_discovery(

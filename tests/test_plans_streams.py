@@ -35,7 +35,8 @@ def test_csv_export_round_trip(spark, scratch_dir):
     c = credits(spark, [{"movie_id": 0, "cast": "[]", "crew": None}])
     out = f"{scratch_dir}/export"
     ingest.export_catalog_csv(spark, m, c, out)
-    back = ingest.read_csv_back(spark, f"{out}/movies", ingest.exported_movies_schema()).orderBy("row_ord").collect()
+    back = ingest.read_csv_back(spark, storage.table_location(spark, out, "movies"), ingest.exported_movies_schema())
+    back = back.orderBy("row_ord").collect()
     assert [r["title"] for r in back] == tricky
     assert [r["overview"] for r in back] == tricky
     assert back[0]["genres"] == '[{"id":1,"name":"O\'Neil"}]'
@@ -102,6 +103,7 @@ def test_stream_latest_details_survives_restart(spark, data_dir, scratch_dir):
 def test_stream_feed_merge_equals_batch(spark, data_dir, scratch_dir):
     d = f"{data_dir}/sf0.001"
     m, f = read_table(spark, d, "movies"), read_table(spark, d, "feed")
+    c, aliases = read_table(spark, d, "credits"), read_table(spark, d, "genre_aliases")
     staged = f"{scratch_dir}/staged"
     _split_into_files(spark, f.select(*[c.name for c in FEED_RAW.fields]), staged, 3, "row_ord")
     live = f"{scratch_dir}/live"
@@ -109,10 +111,15 @@ def test_stream_feed_merge_equals_batch(spark, data_dir, scratch_dir):
     out = f"{scratch_dir}/state"
     for i in range(3):
         os.rename(f"{staged}/part={i:03d}", f"{live}/part={i:03d}")
-        got = streams.stream_feed_merge(spark, m, f"{live}/*", out, files_per_batch=1)
+        got = streams.stream_feed_merge(spark, m, c, aliases, f"{live}/*", out, files_per_batch=1)
     rows = merge.assign_ids(merge.new_feed_rows(f, m), merge.max_id(m))
     want = rows.select("row_ord", "id", F.col("movie_name").alias("title"), F.col("year_key").alias("year"))
     assert sorted(got.collect()) == sorted(want.collect())
+    refresh.merge_feed(spark, refresh.Catalog(m, c), f, aliases, f"{scratch_dir}/batch")
+    batch = refresh.read_catalog(spark, f"{scratch_dir}/batch")
+    streamed_movies, streamed_credits = streams.read_streamed_catalog(spark, m, c, out)
+    assert sorted(map(repr, streamed_movies.collect())) == sorted(map(repr, batch.movies.collect()))
+    assert sorted(map(repr, streamed_credits.collect())) == sorted(map(repr, batch.credits.collect()))
 
 
 def test_stream_backfill_equals_batch(spark, data_dir, scratch_dir):
