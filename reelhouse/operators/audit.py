@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import nested, text
 from reelhouse.operators.rows import side_by_side
+from reelhouse.operators.skew import HOT_ROWS, salted_join
 from reelhouse.schemas import CREDIT_LIST_COLUMNS, MOVIE_LIST_COLUMNS
 from reelhouse.sources import provider
 
@@ -94,7 +95,9 @@ def duplicate_catalog_ids(movies: DataFrame) -> DataFrame:
     return per_id.join(versions, "id", "inner").select("id", "copies", "versions", "titles", "first_row_ord")
 
 
-def catalog_duplicate_groups(movies: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def catalog_duplicate_groups(
+    movies: DataFrame, max_rounds: int | None = None, hot_rows: int = HOT_ROWS
+) -> DataFrame:
     """Rows linked transitively by a shared id or a shared (title key, year).
 
     Connected components by min-label propagation with pointer jumping.  Every
@@ -104,8 +107,9 @@ def catalog_duplicate_groups(movies: DataFrame, max_rounds: int | None = None) -
     whose label is row r adopts r's label), which doubles the reach of a round.
     Rounds stop when no label changes; each round is checkpointed.  Labels end
     as the smallest row_ord of the component.  The per-key minimums are
-    aggregates, combined map-side, so a key shared by a third of the catalog
-    stays cheap.
+    aggregates, combined map-side, and the joins back to the rows split a key
+    or label shared by more than ``hot_rows`` rows over salts, so a key shared
+    by a third of the catalog stays cheap.
     """
     rows = movies.select(
         "row_ord",
@@ -117,19 +121,20 @@ def catalog_duplicate_groups(movies: DataFrame, max_rounds: int | None = None) -
     rounds = 0
     while True:
         rows = rows.checkpoint(eager=True)
-        by_id = rows.groupBy("id").agg(F.min("label").alias("id_label"))
-        by_pair = rows.where(has_pair).groupBy("tk", "yr").agg(F.min("label").alias("pair_label"))
-        stepped = (
-            rows.join(by_id, "id", "left")
-            .join(by_pair, ["tk", "yr"], "left")
-            .select(
-                "row_ord", "id", "tk", "yr", "label",
-                F.least("label", "id_label", F.coalesce("pair_label", F.col("label"))).alias("step_label"),
-            )
+        by_id = rows.groupBy(F.col("id").alias("_id")).agg(F.min("label").alias("id_label"))
+        by_pair = rows.where(has_pair).groupBy(F.col("tk").alias("_tk"), F.col("yr").alias("_yr")).agg(
+            F.min("label").alias("pair_label")
+        )
+        spread = F.col("row_ord")
+        with_id = salted_join(rows, by_id, ["id"], ["_id"], "left", hot_rows, spread).drop("_id")
+        with_keys = salted_join(with_id, by_pair, ["tk", "yr"], ["_tk", "_yr"], "left", hot_rows, spread)
+        stepped = with_keys.select(
+            "row_ord", "id", "tk", "yr", "label",
+            F.least("label", "id_label", F.coalesce("pair_label", F.col("label"))).alias("step_label"),
         )
-        jumps = stepped.select(F.col("row_ord").alias("step_label"), F.col("step_label").alias("jump_label"))
+        jumps = stepped.select(F.col("row_ord").alias("_target"), F.col("step_label").alias("jump_label"))
         moved = (
-            stepped.join(jumps, "step_label", "left")
+            salted_join(stepped, jumps, ["step_label"], ["_target"], "left", hot_rows, spread)
             .select(
                 "row_ord", "id", "tk", "yr", "label",
                 F.least("step_label", F.coalesce("jump_label", F.col("step_label"))).alias("new_label"),

@@ -256,3 +256,18 @@ def test_pipelines_unchanged_when_repeated_keys_are_salted(spark, data_dir):
     ]
     for plain, salted in pairs:
         assert sorted(map(repr, plain.collect())) == sorted(map(repr, salted.collect()))
+
+
+def test_groups_and_assets_unchanged_when_keys_are_salted(spark, data_dir):
+    from reelhouse.operators import audit
+    from reelhouse.sources.tables import read_table
+
+    d = f"{data_dir}/sf0.01"
+    m = read_table(spark, d, "movies")
+    details, search = read_table(spark, d, "detail_responses"), read_table(spark, d, "search_responses")
+    pairs = [
+        (audit.catalog_duplicate_groups(m), audit.catalog_duplicate_groups(m, hot_rows=1)),
+        (assets.resolve_assets(m, details, search), assets.resolve_assets(m, details, search, hot_rows=1)),
+    ]
+    for plain, salted in pairs:
+        assert sorted(map(repr, plain.collect())) == sorted(map(repr, salted.collect()))
