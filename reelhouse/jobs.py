@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.functions import nested
 from reelhouse.functions.stopwords import ENGLISH_STOP_WORDS
 from reelhouse.operators import (
     approx,
@@ -24,6 +25,7 @@ from reelhouse.operators import (
     catalog,
     enrich,
     merge,
+    probes,
     similarity,
     textmodel,
 )
@@ -107,8 +109,6 @@ def search_corpus(spark, tables_dir):
 
 
 def decode_nested(spark, tables_dir):
-    from reelhouse.functions import nested
-
     credits = _t(spark, tables_dir, "credits")
     decoded = credits.select(
         "row_ord", "movie_id",
@@ -122,8 +122,6 @@ def decode_nested(spark, tables_dir):
 
 
 def encode_nested(spark, tables_dir):
-    from reelhouse.functions import nested
-
     credits = _t(spark, tables_dir, "credits")
     return credits.select(
         "row_ord",
@@ -396,8 +394,6 @@ def discovery_report(spark, tables_dir):
 
 
 def probe_titles(spark, tables_dir):
-    from reelhouse.operators import probes
-
     return probes.probe_titles(_t(spark, tables_dir, "movies"), PROBE_PATTERNS)
 
 

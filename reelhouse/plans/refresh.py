@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.operators import catalog, enrich, merge, similarity, textmodel
+from reelhouse.operators import browse, catalog, enrich, merge, similarity, textmodel
 from reelhouse.operators import recommend as recs
 from reelhouse.operators.rows import side_by_side
 from reelhouse.schemas import CREDIT_COLUMNS, MOVIE_COLUMNS
@@ -273,8 +273,6 @@ def top_rated_after_enrichment(
     k: int = 20,
 ) -> DataFrame:
     """The top-rated leaderboard on the enriched catalog (backfill and discovery applied)."""
-    from reelhouse.operators import browse
-
     if not storage.is_complete(spark, version_dir):
         enrich_catalog(spark, cat, logs, version_dir, inputs)
     enriched = read_catalog(spark, version_dir)

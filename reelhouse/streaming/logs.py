@@ -24,6 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.operators import enrich, merge
+from reelhouse.schemas import (
+    CREDIT_COLUMNS,
+    CREDIT_RESPONSES,
+    DETAIL_RESPONSES,
+    FEED_RAW,
+    LISTING_RESPONSES,
+    MOVIE_COLUMNS,
+    SEARCH_RESPONSES,
+)
 from reelhouse.sources import provider
 from reelhouse.sources.storage import path_exists
 
@@ -103,8 +112,6 @@ def stream_provider_responses(
     spark: SparkSession, log_path: str, out_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Latest successful detail response per requested id, kept up to date from a stream."""
-    from reelhouse.schemas import DETAIL_RESPONSES
-
     stream_latest_responses(
         spark, log_path, DETAIL_RESPONSES, provider.REQUEST_KEY, ["body"], out_dir, files_per_batch
     )
@@ -123,8 +130,6 @@ def stream_ratings_backfill(
     the values of the last batch that touched it (copies of a replayed batch
     are identical).
     """
-    from reelhouse.schemas import SEARCH_RESPONSES
-
     unrated = movies.where(enrich.is_unrated()).select(*movies.columns)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
@@ -174,8 +179,6 @@ def stream_feed_merge(
     rows again and readers keep one copy per row (:func:`read_streamed_catalog`).
     Returns the added rows: feed row_ord, id, title and year.
     """
-    from reelhouse.schemas import FEED_RAW
-
     keys = merge.catalog_keys(movies).select(F.col("title_key").alias("_tk"), F.col("year").alias("_yk"))
     catalog_max = merge.max_id(movies)
     movies_max = movies.agg(F.max("row_ord")).collect()[0][0] or 0
@@ -213,8 +216,6 @@ def stream_feed_merge(
 
 def read_streamed_catalog(spark: SparkSession, movies: DataFrame, credits: DataFrame, out_dir: str):
     """The catalog with every streamed batch appended: (movies, credits), one copy per row."""
-    from reelhouse.schemas import CREDIT_COLUMNS, MOVIE_COLUMNS
-
     out = []
     for base, name, columns in ((movies, "movies", MOVIE_COLUMNS), (credits, "credits", CREDIT_COLUMNS)):
         table = base.select(*columns)
@@ -241,8 +242,6 @@ def stream_discovery(
     the batch discovery over those tables, so a film accepted early but later
     displaced by a newer listing or detail response drops out.
     """
-    from reelhouse.schemas import CREDIT_RESPONSES, DETAIL_RESPONSES, LISTING_RESPONSES
-
     parts = {
         "listing": (listing_path, LISTING_RESPONSES, provider.LISTING_KEY, ["results"]),
         "details": (details_path, DETAIL_RESPONSES, provider.REQUEST_KEY, ["body"]),
