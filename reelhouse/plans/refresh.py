@@ -183,6 +183,55 @@ def build_recommender_index(
     return neighbors
 
 
+def read_index(spark: SparkSession, version_dir: str) -> dict[str, DataFrame]:
+    """The tables of a complete recommender index: prepared, vocabulary, weights, neighbors."""
+    if not storage.is_complete(spark, version_dir):
+        raise ValueError(f"index {version_dir} is not complete")
+    return {
+        name: storage.read_version(spark, f"{version_dir}/{name}", "table")
+        for name in ("prepared", "vocabulary", "weights", "neighbors")
+    }
+
+
+def recommend_from_index(
+    spark: SparkSession, version_dir: str, title: str, k: int = 5, exclude_self: bool = True
+) -> DataFrame:
+    """The recommendation query answered from a stored index.
+
+    With ``exclude_self`` and ``k`` within the stored neighbour count, the
+    answer is a lookup of the seed's stored neighbours; otherwise the seed is
+    scored against the stored weights (one pass, no refit).  Scores of the
+    lookup carry the index's 6-place rounding.
+    """
+    index = read_index(spark, version_dir)
+    prepared, neighbors = index["prepared"], index["neighbors"]
+    stored_k = neighbors.agg(F.max("rank")).collect()[0][0] or 0
+    if not exclude_self or k > stored_k:
+        return recs.recommend(prepared, index["weights"], title, k, exclude_self)
+    seed = (
+        prepared.where(F.col("title") == F.lit(title))
+        .orderBy("row_ord", "credits_row_ord")
+        .select("row_ord", "credits_row_ord")
+        .limit(1)
+        .collect()
+    )
+    if not seed:
+        return spark.createDataFrame([], recs.RECOMMEND_SCHEMA)
+    src = seed[0]
+    return neighbors.where(
+        (F.col("src_row_ord") == F.lit(src["row_ord"]))
+        & (F.col("src_credits_row_ord") == F.lit(src["credits_row_ord"]))
+        & (F.col("rank") <= F.lit(k))
+    ).select(
+        "rank",
+        F.col("dst_row_ord").alias("row_ord"),
+        F.col("dst_credits_row_ord").alias("credits_row_ord"),
+        F.col("dst_id").alias("id"),
+        F.col("dst_title").alias("title"),
+        "score",
+    )
+
+
 # --- refresh ----------------------------------------------------------------------------------------
 
 

@@ -157,3 +157,21 @@ def test_read_catalog_csv_keeps_quoted_multiline_cells(spark, scratch_dir):
     assert rows[1]["year"] is None
     with_na = read_catalog_csv(spark, path, FEED_RAW, na_values=("NA",)).orderBy("row_ord").collect()
     assert with_na[0]["director"] is None
+
+
+def test_recommend_from_stored_index(spark, data_dir, scratch_dir):
+    from reelhouse.operators import catalog, recommend, textmodel
+
+    d = f"{data_dir}/sf0.001"
+    cat = refresh.Catalog(read_table(spark, d, "movies"), read_table(spark, d, "credits"))
+    refresh.build_recommender_index(spark, cat, f"{scratch_dir}/index")
+    prepared = catalog.prepare_catalog(cat.movies, cat.credits)
+    _, _, weights, _ = textmodel.fit(prepared)
+    titles = [r["title"] for r in prepared.select("title").distinct().limit(4).collect() if r["title"]]
+    for title in titles:
+        want = recommend.recommend(prepared, weights, title, k=5).orderBy("rank").collect()
+        got = refresh.recommend_from_index(spark, f"{scratch_dir}/index", title, k=5).orderBy("rank").collect()
+        assert [(r["rank"], r["id"]) for r in got] == [(r["rank"], r["id"]) for r in want]
+        assert all(abs(a["score"] - b["score"]) < 1e-6 for a, b in zip(got, want))
+        wide = refresh.recommend_from_index(spark, f"{scratch_dir}/index", title, k=7).collect()
+        assert len(wide) == min(7, prepared.count() - 1)
