@@ -318,3 +318,19 @@ def test_conformed_discovered_films(spark, data_dir):
              text(x["name"]), num(x["gender"])) for i, x in enumerate(cast)]
         assert [(x["job"], x["name"], x["id"]) for x in c["crew"]] == [
             (text(x["job"]), text(x["name"]), num(x["id"])) for x in (cbody["crew"] or [])]
+
+
+def test_neighbors_do_not_depend_on_block_size(spark, data_dir):
+    from reelhouse.operators import recommend, similarity
+
+    prepared, _, _, weights = jobs._model(spark, f"{data_dir}/{SCALE}")
+    vectors = similarity.item_vectors(prepared, weights)
+    one_block = recommend.neighbors(prepared, vectors, k=5, block_size=100_000).collect()
+    many_blocks = recommend.neighbors(prepared, vectors, k=5, block_size=37).collect()
+    key = lambda r: (r["src_row_ord"], r["src_credits_row_ord"], r["rank"])
+    assert sorted((key(r), r["dst_row_ord"], r["dst_credits_row_ord"]) for r in one_block) == sorted(
+        (key(r), r["dst_row_ord"], r["dst_credits_row_ord"]) for r in many_blocks
+    )
+    pairs_one = recommend.cosine_pairs(vectors, block_size=100_000).count()
+    pairs_many = recommend.cosine_pairs(vectors, block_size=37).count()
+    assert pairs_one == pairs_many
