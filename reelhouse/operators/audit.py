@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import nested, text
 from reelhouse.operators.rows import side_by_side
-from reelhouse.operators.skew import HOT_ROWS, salted_join
+from reelhouse.operators.skew import HOT_ROWS, hot_keys, salted_join
 from reelhouse.schemas import CREDIT_LIST_COLUMNS, MOVIE_LIST_COLUMNS
 from reelhouse.sources import provider
 
@@ -118,6 +118,9 @@ def catalog_duplicate_groups(
         text.year_of_date(F.col("release_date")).alias("yr"),
     ).withColumn("label", F.col("row_ord"))
     has_pair = F.col("tk").isNotNull() & F.col("yr").isNotNull()
+    # The id and (title key, year) of a row never change between rounds: find their hot keys once.
+    hot_ids = hot_keys(rows, ["id"], hot_rows).checkpoint(eager=True)
+    hot_pairs = hot_keys(rows, ["tk", "yr"], hot_rows).checkpoint(eager=True)
     rounds = 0
     while True:
         rows = rows.checkpoint(eager=True)
@@ -126,8 +129,8 @@ def catalog_duplicate_groups(
             F.min("label").alias("pair_label")
         )
         spread = F.col("row_ord")
-        with_id = salted_join(rows, by_id, ["id"], ["_id"], "left", hot_rows, spread).drop("_id")
-        with_keys = salted_join(with_id, by_pair, ["tk", "yr"], ["_tk", "_yr"], "left", hot_rows, spread)
+        with_id = salted_join(rows, by_id, ["id"], ["_id"], "left", hot_rows, spread, hot_ids).drop("_id")
+        with_keys = salted_join(with_id, by_pair, ["tk", "yr"], ["_tk", "_yr"], "left", hot_rows, spread, hot_pairs)
         stepped = with_keys.select(
             "row_ord", "id", "tk", "yr", "label",
             F.least("label", "id_label", F.coalesce("pair_label", F.col("label"))).alias("step_label"),

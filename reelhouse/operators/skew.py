@@ -18,6 +18,26 @@ from pyspark.sql import functions as F
 HOT_ROWS = 1_000_000
 
 
+def hot_keys(df: DataFrame, keys: list[str], hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Keys held by more than ``hot_rows`` rows, with the number of salts each needs.
+
+    Columns ``_hot0``, ``_hot1``, ... (the key values) and ``_salts``.  There
+    are at most ``rows / hot_rows`` such keys, which is what bounds their
+    broadcast.
+    """
+    names = [f"_hot{i}" for i in range(len(keys))]
+    known = F.lit(True)
+    for k in keys:
+        known = known & F.col(k).isNotNull()
+    return (
+        df.where(known)
+        .groupBy(*[F.col(k).alias(h) for k, h in zip(keys, names)])
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > F.lit(hot_rows))
+        .select(*names, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_salts"))
+    )
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -26,9 +46,13 @@ def salted_join(
     how: str = "inner",
     hot_rows: int = HOT_ROWS,
     left_spread: Column | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """``left`` joined to ``right`` on equal keys, with hot keys split over salts.
 
+    ``hot`` may pass in the result of :func:`hot_keys` for ``left`` when the
+    same keys are joined repeatedly (it is computed here otherwise).
+
     ``left_spread`` is a column that varies between the left rows of one key
     (a unique row id works best); its hash picks each row's salt, and any salt
     gives the same answer because every salt of a key sees all of the key's
@@ -38,16 +62,8 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError("salted_join supports inner, left, left_semi and left_anti joins")
     hot_names = [f"_hot{i}" for i in range(len(left_keys))]
-    known = F.lit(True)
-    for k in left_keys:
-        known = known & F.col(k).isNotNull()
-    hot = (
-        left.where(known)
-        .groupBy(*[F.col(k).alias(h) for k, h in zip(left_keys, hot_names)])
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > F.lit(hot_rows))
-        .select(*hot_names, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_salts"))
-    )
+    if hot is None:
+        hot = hot_keys(left, left_keys, hot_rows)
 
     def with_hot(df: DataFrame, keys: list[str]) -> DataFrame:
         cond = None
