@@ -40,8 +40,6 @@ from reelhouse.streaming import logs as streams
 DEFAULT_GENRE = "Drama"
 DEFAULT_QUERY = "the"
 PROBE_PATTERNS = ("lantern", "^the ", "bridge.*river", "[0-9]$", "no such title at all")
-BATCH_SEEDS = 20
-DETAIL_IDS = 5
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -179,10 +177,9 @@ def list_titles(spark, tables_dir):
 
 
 def item_details(spark, tables_dir):
-    """Detail cards for the ids of the first few catalog items."""
+    """Detail cards for every catalog id."""
     prepared = _prepared(spark, tables_dir)
-    ids = prepared.orderBy(*browse.item_order()).select("id").limit(DETAIL_IDS)
-    return browse.item_details(prepared, ids)
+    return browse.item_details(prepared, prepared.select("id"))
 
 
 # --- text model and recommendations -----------------------------------------------------
@@ -236,13 +233,9 @@ def approx_neighbors(spark, tables_dir):
 
 
 def recommend_batch(spark, tables_dir):
-    """Recommendations for the first distinct titles of the catalog, in one pass."""
+    """Recommendations for every distinct title of the catalog, in one pass over the model."""
     prepared, _, _, weights = _model(spark, tables_dir)
-    seeds = (
-        prepared.where(F.col("title").isNotNull())
-        .groupBy("title").agg(F.min("row_ord").alias("_first"))
-        .orderBy("_first").limit(BATCH_SEEDS).select("title")
-    )
+    seeds = prepared.where(F.col("title").isNotNull()).select("title").distinct()
     return recs.recommend_batch(prepared, similarity.item_vectors(prepared, weights), seeds, k=5)
 
 
