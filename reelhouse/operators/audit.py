@@ -13,7 +13,7 @@ from reelhouse.functions import nested, text
 from reelhouse.operators.rows import side_by_side
 from reelhouse.operators.skew import HOT_ROWS, hot_keys, salted_join
 from reelhouse.schemas import CREDIT_LIST_COLUMNS, MOVIE_LIST_COLUMNS
-from reelhouse.sources import provider
+from reelhouse.sources import provider, storage
 
 
 def _cell_audit(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
@@ -111,6 +111,7 @@ def catalog_duplicate_groups(
     or label shared by more than ``hot_rows`` rows over salts, so a key shared
     by a third of the catalog stays cheap.
     """
+    storage.shared_dir(movies.sparkSession)
     rows = movies.select(
         "row_ord",
         "id",

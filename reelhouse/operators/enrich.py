@@ -22,7 +22,7 @@ from reelhouse.functions.text import title_key
 from reelhouse.operators.numbering import consecutive_numbers
 from reelhouse.operators.rows import side_by_side
 from reelhouse.operators.skew import HOT_ROWS, salted_join
-from reelhouse.sources import provider
+from reelhouse.sources import provider, storage
 
 YEARS = (2024, 2025)
 MIN_VOTES = 20
@@ -210,6 +210,7 @@ def dedupe_candidates(attached: DataFrame, max_rounds: int | None = None) -> Dat
     and survives lost executors.  ``max_rounds`` only guards against runaway
     loops: exceeding it raises instead of returning a partial answer.
     """
+    storage.shared_dir(attached.sparkSession)
     arrival = [F.col("release_year").asc(), F.col("rank").asc()]
     pending = attached.select(
         "release_year", "rank", "id", "title", title_key(F.col("title")).alias("_key")

@@ -20,17 +20,19 @@ COMPLETE_MARKER = "_VERSION_COMPLETE"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises when the session has none."""
-    directory = spark.conf.get("spark.checkpoint.dir", None)
-    if not directory:
-        directory = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared folder for checkpoints and written tables.
+
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when the
+    session names one; otherwise a folder under the session's warehouse
+    directory, which a cluster also keeps on shared storage.  The context's
+    checkpoint folder is set to it when unset, so ``checkpoint()`` works.
+    """
+    directory = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not directory:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs need a shared folder for "
-            "checkpoints and written tables"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        directory = f"{warehouse.rstrip('/')}/_reelhouse"
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(directory)
+        spark.sparkContext.setCheckpointDir(f"{directory.rstrip('/')}/checkpoints")
     return directory.rstrip("/")
 
 
