@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,6 +59,7 @@ def tfidf_weights(counts: DataFrame, vocab: DataFrame) -> DataFrame:
 def fit(prepared: DataFrame, stop_words: Iterable[str] = (), max_features: int = MAX_FEATURES):
     """Counts, vocabulary and weights for a prepared catalog, plus the item count N."""
     n_items = prepared.count()
-    counts = term_counts(prepared, stop_words)
+    # Counts feed both the vocabulary and the weights: compute them once.
+    counts = term_counts(prepared, stop_words).persist(StorageLevel.MEMORY_AND_DISK)
     vocab = vocabulary(counts, n_items, max_features)
     return counts, vocab, tfidf_weights(counts, vocab), n_items
