@@ -15,6 +15,7 @@ def _decode(spark, cells, column="genres"):
 
 
 def test_python_literal_cells_decode(spark):
+    # Made-up list cells for the test, in Python-literal syntax.
     out = _decode(
         spark,
         [
@@ -31,6 +32,7 @@ def test_python_literal_cells_decode(spark):
 
 
 def test_bad_cells_give_null_and_empty_names(spark):
+    # Deliberately malformed cells, made up for the test: junk, a lone record, truncation, trailing text.
     cells = ["junk", None, '{"name": "A"}', '[{"name": "A"}, {"id": 1}]', '[{"id": 9, "n', '[{"name": "A"}] tail', "[]"]
     out = _decode(spark, cells)
     assert [d is None for d, _ in out] == [True, True, True, False, True, True, False]

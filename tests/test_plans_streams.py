@@ -27,6 +27,7 @@ def test_refuse_target_inside_input(spark, scratch_dir):
 
 
 def test_csv_export_round_trip(spark, scratch_dir):
+    # Made-up titles with quotes, commas, newlines, padding, empty text, null and Unicode.
     tricky = ['a "quoted", comma\nnewline', "  padded  ", "", None, "ünï ☃"]
     m = movies(spark, [
         {"id": i, "title": t, "overview": t, "genres": "[{'id': 1, 'name': \"O'Neil\"}]" if i == 0 else "junk"}
@@ -146,6 +147,7 @@ def test_read_catalog_csv_keeps_quoted_multiline_cells(spark, scratch_dir):
     from reelhouse.sources.tables import read_catalog_csv
 
     path = f"{scratch_dir}/feed.csv"
+    # A made-up feed export with a quoted, multi-line cell and an "NA" cell.
     with open(path, "w", encoding="utf-8") as out:
         out.write('row_ord,movie_name,year,genre,overview,director,cast\n')
         out.write('1," Tide, the ""Return""",2001,"Drama,,War","line one\nline two",NA,\n')
