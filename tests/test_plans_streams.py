@@ -177,3 +177,29 @@ def test_recommend_from_stored_index(spark, data_dir, scratch_dir):
         assert all(abs(a["score"] - b["score"]) < 1e-6 for a, b in zip(got, want))
         wide = refresh.recommend_from_index(spark, f"{scratch_dir}/index", title, k=7).collect()
         assert len(wide) == min(7, prepared.count() - 1)
+
+
+def test_stream_discovery_equals_batch(spark, data_dir, scratch_dir):
+    from reelhouse.operators import enrich
+    from reelhouse.schemas import CREDIT_RESPONSES, LISTING_RESPONSES
+
+    d = f"{data_dir}/sf0.01"
+    m = read_table(spark, d, "movies")
+    logs = {
+        "listing": spark.read.schema(LISTING_RESPONSES).parquet(f"{d}/listing_responses.parquet"),
+        "details": spark.read.schema(DETAIL_RESPONSES).parquet(f"{d}/detail_responses.parquet"),
+        "credits": spark.read.schema(CREDIT_RESPONSES).parquet(f"{d}/credit_responses.parquet"),
+    }
+    for name, log in logs.items():
+        _split_into_files(spark, log, f"{scratch_dir}/staged/{name}", 3, "response_id")
+        os.makedirs(f"{scratch_dir}/live/{name}")
+    out = f"{scratch_dir}/state"
+    for i in range(3):
+        for name in logs:
+            os.rename(f"{scratch_dir}/staged/{name}/part={i:03d}", f"{scratch_dir}/live/{name}/part={i:03d}")
+        got = streams.stream_discovery(
+            spark, m, f"{scratch_dir}/live/listing/*", f"{scratch_dir}/live/details/*",
+            f"{scratch_dir}/live/credits/*", out, files_per_batch=1,
+        )
+    want = enrich.discovery(m, logs["listing"], logs["details"], logs["credits"])
+    assert sorted(got.collect()) == sorted(want.collect())
