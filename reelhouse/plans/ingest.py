@@ -191,3 +191,24 @@ def exported_movies_schema() -> T.StructType:
     order = MOVIE_SCALARS + MOVIE_LIST_COLUMNS
     by_name = {f.name: f for f in typed.fields}
     return T.StructType([by_name[c] for c in order])
+
+
+def write_catalog(
+    spark: SparkSession,
+    movies: DataFrame,
+    credits: DataFrame,
+    version_dir: str,
+    fmt: str = "parquet",
+    inputs: Iterable[str] = (),
+) -> str:
+    """Write both catalog tables under one new version, as Parquet or as CSV with a header.
+
+    Nested columns are written as JSON text for CSV; a target that is or
+    contains an input is refused before anything is written.
+    """
+    if fmt == "csv":
+        return storage.write_version(
+            spark, version_dir, {"movies": encode_for_csv(movies), "credits": encode_for_csv(credits)},
+            inputs=inputs, fmt="csv", options=CSV_WRITE_OPTIONS,
+        )
+    return storage.write_version(spark, version_dir, {"movies": movies, "credits": credits}, inputs=inputs, fmt=fmt)

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse import schemas
+
 OK = 200
 SEARCH_KEY = ["query"]
 LISTING_KEY = ["release_year", "page"]
@@ -102,3 +104,22 @@ def request_key(kind: str) -> Column:
     if kind == "listing":
         return F.concat_ws("/", F.col("release_year").cast("string"), F.col("page").cast("string"))
     return F.col("request_id").cast("string")
+
+
+SNAPSHOTS = {
+    "search": (search_hits, schemas.SEARCH_RESPONSES),
+    "listing": (listing_entries, schemas.LISTING_RESPONSES),
+    "details": (latest_details, schemas.DETAIL_RESPONSES),
+    "credits": (latest_provider_credits, schemas.CREDIT_RESPONSES),
+}
+
+
+def read_provider_snapshot(spark, path: str, kind: str) -> DataFrame:
+    """Read a saved response log of one ``kind`` and return its clean snapshot table.
+
+    ``kind`` is 'search', 'listing', 'details' or 'credits'; the log is read with
+    its declared schema, only status-200 responses count, and each request keeps
+    its latest successful response (flattened, result order kept).
+    """
+    build, schema = SNAPSHOTS[kind]
+    return build(spark.read.schema(schema).parquet(path))

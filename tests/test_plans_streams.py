@@ -203,3 +203,22 @@ def test_stream_discovery_equals_batch(spark, data_dir, scratch_dir):
         )
     want = enrich.discovery(m, logs["listing"], logs["details"], logs["credits"])
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_snapshot_reader_and_catalog_writer(spark, data_dir, scratch_dir):
+    d = f"{data_dir}/sf0.001"
+    for kind, name in (("search", "search_responses"), ("details", "detail_responses")):
+        snap = provider.read_provider_snapshot(spark, f"{d}/{name}.parquet", kind)
+        direct = {"search": provider.search_hits, "details": provider.latest_details}[kind](read_table(spark, d, name))
+        assert sorted(map(repr, snap.collect())) == sorted(map(repr, direct.collect()))
+    m, c = read_table(spark, d, "movies"), read_table(spark, d, "credits")
+    from reelhouse.schemas import MOVIES_RAW
+
+    ingest.write_catalog(spark, m, c, f"{scratch_dir}/catalog-parquet", inputs=[d])
+    back = storage.read_version(spark, f"{scratch_dir}/catalog-parquet", "movies")
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, m.collect()))
+    ingest.write_catalog(spark, m, c, f"{scratch_dir}/catalog-csv", fmt="csv", inputs=[d])
+    back = ingest.read_csv_back(spark, storage.table_location(spark, f"{scratch_dir}/catalog-csv", "movies"), MOVIES_RAW)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, m.collect()))
+    with pytest.raises(ValueError):
+        ingest.write_catalog(spark, m, c, f"{d}/x", inputs=[d])
