@@ -526,6 +526,15 @@ def build_recommender_index(spark, tables_dir):
     )
 
 
+def recommend_from_index(spark, tables_dir):
+    """Build the recommender index, then answer the first title's recommendations from it."""
+    out = storage.job_dir(spark, "recommend_from_index")
+    catalog_tables = _catalog(spark, tables_dir)
+    refresh_plans.build_recommender_index(spark, catalog_tables, out, _inputs(tables_dir, CATALOG_TABLES))
+    prepared = refresh_plans.read_index(spark, out)["prepared"]
+    return refresh_plans.recommend_from_index(spark, out, _first_title(prepared), k=5)
+
+
 def refresh_catalog(spark, tables_dir):
     out = storage.job_dir(spark, "refresh_catalog")
     return refresh_plans.refresh_catalog(
