@@ -241,9 +241,13 @@ def recommend_batch(spark, tables_dir):
 
 def item_page(spark, tables_dir):
     prepared, _, _, weights = _model(spark, tables_dir)
-    posters = assets.resolve_assets(
-        _t(spark, tables_dir, "movies"), _t(spark, tables_dir, "detail_responses"), _t(spark, tables_dir, "search_responses")
-    )
+    movies = _t(spark, tables_dir, "movies")
+    details, searches = _t(spark, tables_dir, "detail_responses"), _t(spark, tables_dir, "search_responses")
+
+    def posters(row_ords):
+        shown = movies.where(F.col("row_ord").isin(row_ords))
+        return assets.resolve_assets_for_shown(shown, details, searches)
+
     return recs.item_page(prepared, weights, _first_id(prepared), posters, k=5)
 
 
