@@ -19,6 +19,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -130,7 +131,8 @@ def stream_ratings_backfill(
     the values of the last batch that touched it (copies of a replayed batch
     are identical).
     """
-    unrated = movies.where(enrich.is_unrated()).select(*movies.columns)
+    # The catalog side is static: keep it once instead of rescanning it for every micro-batch.
+    unrated = movies.where(enrich.is_unrated()).select(*movies.columns).persist(StorageLevel.MEMORY_AND_DISK)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         log = changed.withColumn("status", F.lit(OK))
@@ -179,7 +181,12 @@ def stream_feed_merge(
     rows again and readers keep one copy per row (:func:`read_streamed_catalog`).
     Returns the added rows: feed row_ord, id, title and year.
     """
-    keys = merge.catalog_keys(movies).select(F.col("title_key").alias("_tk"), F.col("year").alias("_yk"))
+    # The catalog keys are static: keep them once instead of recomputing them for every micro-batch.
+    keys = (
+        merge.catalog_keys(movies)
+        .select(F.col("title_key").alias("_tk"), F.col("year").alias("_yk"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     catalog_max = merge.max_id(movies)
     movies_max = movies.agg(F.max("row_ord")).collect()[0][0] or 0
     credits_max = credits.agg(F.max("row_ord")).collect()[0][0] or 0
