@@ -325,12 +325,14 @@ def test_neighbors_do_not_depend_on_block_size(spark, data_dir):
 
     prepared, _, _, weights = jobs._model(spark, f"{data_dir}/{SCALE}")
     vectors = similarity.item_vectors(prepared, weights)
-    one_block = recommend.neighbors(prepared, vectors, k=5, block_size=100_000).collect()
+    one_block = recommend.neighbors(prepared, vectors, k=5, block_size=similarity.MAX_BLOCK_SIZE).collect()
     many_blocks = recommend.neighbors(prepared, vectors, k=5, block_size=37).collect()
     key = lambda r: (r["src_row_ord"], r["src_credits_row_ord"], r["rank"])
     assert sorted((key(r), r["dst_row_ord"], r["dst_credits_row_ord"]) for r in one_block) == sorted(
         (key(r), r["dst_row_ord"], r["dst_credits_row_ord"]) for r in many_blocks
     )
-    pairs_one = recommend.cosine_pairs(vectors, block_size=100_000).count()
+    pairs_one = recommend.cosine_pairs(vectors).count()
     pairs_many = recommend.cosine_pairs(vectors, block_size=37).count()
     assert pairs_one == pairs_many
+    with pytest.raises(ValueError):
+        recommend.neighbors(prepared, vectors, k=5, block_size=100_000)
