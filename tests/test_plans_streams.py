@@ -222,3 +222,15 @@ def test_snapshot_reader_and_catalog_writer(spark, data_dir, scratch_dir):
     assert sorted(map(repr, back.collect())) == sorted(map(repr, m.collect()))
     with pytest.raises(ValueError):
         ingest.write_catalog(spark, m, c, f"{d}/x", inputs=[d])
+
+
+def test_versions_never_overwrite_earlier_attempts(spark, scratch_dir):
+    version = f"{scratch_dir}/v"
+    stale = f"{version}/attempt-stale/t"
+    spark.createDataFrame([(0,)], "x int").write.parquet(stale)
+    before = sorted(os.listdir(stale))
+    storage.write_version(spark, version, {"t": spark.createDataFrame([(1,), (2,)], "x int")})
+    assert sorted(os.listdir(stale)) == before
+    assert sorted(r["x"] for r in storage.read_version(spark, version, "t").collect()) == [1, 2]
+    with pytest.raises(ValueError):
+        storage.write_version(spark, version, {"t": spark.createDataFrame([(3,)], "x int")})
