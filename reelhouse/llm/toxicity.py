@@ -24,7 +24,7 @@ from reelhouse.llm.words import ALPHANUMERIC, hash_spans, slices, split_words, t
 #: Labelled rows that the model learns from at most; they are those with the smallest id hash.
 SAMPLE_ROWS = 20_000
 #: Word features that the model weighs, the most telling ones of the sample.
-MODEL_FEATURES = 4096
+MODEL_FEATURES = 1024
 BEGINNINGS = (4, 5, 6)
 
 #: Letters that a sign may stand for.
@@ -140,7 +140,7 @@ def fit_weights(rows: list[np.ndarray], toxic: np.ndarray, size: int, steps: int
         chance = 1 / (1 + np.exp(-np.clip(_totals(weights[flat], offsets) + weights[-1], -30, 30)))
         error = (chance - toxic) / max(1, len(rows))
         slope = np.append(np.bincount(flat, error[owner], size), error.sum())
-        slope[:-1] += 1e-5 * weights[:-1]
+        slope[:-1] += 1e-4 * weights[:-1]
         moment = 0.9 * moment + 0.1 * slope
         spread = 0.99 * spread + 0.01 * slope**2
         weights -= 0.1 * (moment / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
