@@ -16,8 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     label changes.  Every round is written to the shared folder.  Only
     aggregates that combine map-side meet at a node, however many edges it has.
     """
-    pairs = edges.where(F.col("a") != F.col("b")).select("a", "b")
-    both = stored(pairs.union(pairs.select("b", "a")).distinct(), "edges")
+    ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = stored(edges.where(F.col("a") != F.col("b")).select(F.inline(ends)).distinct(), "edges")
     labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
     labels = stored(labels.select("node", F.least("node", "near").alias("label")), "labels")
     while True:

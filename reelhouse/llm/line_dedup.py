@@ -3,8 +3,8 @@
 Lines are reduced to their lower-case words.  Equal ones fall into one class.
 A SimHash fingerprint of each class is cut into blocks; two fingerprints that
 differ in fewer bits than there are blocks agree on a block, so a join on
-blocks finds all of them.  Candidates are verified by edit similarity, and of
-every connected group of lines the first occurrence stays.
+blocks finds all of them.  Candidates are verified by edit similarity over
+their words, and of every connected group of lines the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.columns import alphanumeric_words
 from reelhouse.llm.components import connected_components
 from reelhouse.llm.stored import stored
 from reelhouse.llm.words import ALPHANUMERIC, mix, slices, split_words, text_bytes, word_hashes
@@ -26,12 +25,34 @@ BLOCKS = 6
 SIMILARITY = 0.8
 
 
+_LANES = np.uint64(0x0101010101010101)
+
+
 def _fingerprints(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """64-bit SimHash of each run of word hashes that starts at ``first``: the majority of every bit."""
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-    ones = np.add.reduceat(bits, first, axis=0, dtype=np.int32)
+    """64-bit SimHash of each run of word hashes that starts at ``first``: the majority of every bit.
+
+    Eight bits are counted at a time in the bytes of one integer, over pieces
+    of at most 255 words, so that no byte overflows.
+    """
     size = np.diff(np.append(first, len(hashes)))
-    return np.packbits(2 * ones > size[:, None], axis=1).view(np.int64).ravel()
+    pieces = -(-size // 255)
+    piece_of = np.repeat(np.arange(len(first)), pieces)
+    start = np.cumsum(pieces) - pieces
+    cuts = first[piece_of] + 255 * (np.arange(len(piece_of)) - start[piece_of])
+    majority = np.zeros((len(first), 8), np.uint8)
+    for bit in range(8):
+        ones = np.add.reduceat((hashes >> np.uint64(bit)) & _LANES, cuts).view(np.uint8).reshape(-1, 8)
+        majority |= (2 * np.add.reduceat(ones, start, axis=0, dtype=np.int64) > size[:, None]).astype(np.uint8) << np.uint8(bit)
+    return majority.view(np.int64).ravel()
+
+
+def _one_sign_a_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each line with every word written as one character, so that edits count by the word."""
+    for part in slices(batches):
+        words = split_words(part.column("text"), ALPHANUMERIC)
+        signs = (0x3400 + word_hashes(words) % np.uint64(0x6A00)).astype("<u2")
+        wordings = [signs[a:b].tobytes().decode("utf-16-le") for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
+        yield pa.RecordBatch.from_arrays([part.column("line_key"), pa.array(wordings, pa.string())], names=["line_key", "wording"])
 
 
 def _lines(least_words: int):
@@ -119,15 +140,17 @@ def drop_repeated_lines(
     pairs = stored(near_lines(classes, blocks), "near_lines")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
     where = classes.join(wanted, "line_key").groupBy("first.key").agg(F.collect_list(F.struct("line_key", "first.line")).alias("at"))
-    wording = F.array_join(alphanumeric_words(F.get(F.split("text", "\n"), F.col("at.line").cast("int"))), " ")
+    line = F.get(F.split("text", "\n"), F.col("at.line").cast("int"))
     texts = stored(
         rows.select("key", "text").join(where, "key").dropDuplicates(["key"])
-        .select("text", F.explode("at").alias("at")).select("at.line_key", wording.alias("wording")),
+        .select("text", F.explode("at").alias("at")).select("at.line_key", line.alias("text"))
+        .mapInArrow(_one_sign_a_word, "line_key bigint, wording string"),
         "line_texts",
     )
     a, b = (texts.select(F.col("line_key").alias(x), F.col("wording").alias(f"{x}_text")) for x in "ab")
     allowed = F.floor((1 - similarity) * F.greatest(F.length("a_text"), F.length("b_text"))).cast("int")
-    compared = pairs.join(a, "a").join(b, "b").where(F.levenshtein("a_text", "b_text") <= allowed)
+    compared = pairs.join(a, "a").join(b, "b").withColumn("allowed", allowed)
+    compared = compared.where(F.expr("levenshtein(a_text, b_text, allowed) >= 0"))
     linked = connected_components(compared.select("a", "b")).withColumnRenamed("node", "line_key")
 
     # Only classes that occur more than once or have near ones lose lines.

@@ -36,10 +36,11 @@ _SIGNS = re.escape("".join(LOOK_ALIKES))
 #: Letters set apart one by one, letters mixed with signs, and letters repeated three times or more.
 DISGUISED = re.compile(
     rf"(?<![\w@$])(?:[a-z{_SIGNS}][ ._*-]){{3,}}[a-z{_SIGNS}](?![\w@$])"
-    rf"|(?<![a-z{_SIGNS}])(?=[{_SIGNS}]*[a-z])(?=[a-z]*[{_SIGNS}])[a-z{_SIGNS}]{{3,}}(?<![!|+])"
-    r"|[a-z]*([a-z])\1\1[a-z]*"
+    rf"|(?<![a-z{_SIGNS}])(?=[a-z{_SIGNS}]*?[{_SIGNS}][a-z])[a-z{_SIGNS}]{{3,}}(?<![!|+])"
+    r"|(?<![a-z])(?=[a-z]*?([a-z])\1\1)[a-z]+"
 )
 _LETTERS = 27
+_SEPARATORS = np.frombuffer(b" ._*-", np.uint8)
 
 
 def _character_classes() -> np.ndarray:
@@ -95,22 +96,70 @@ def decode(span: str, model: np.ndarray) -> str:
     return max((score + model[a, b, 0], text) for (a, b), (score, text) in paths.items())[1]
 
 
-def _features(texts: pa.Array, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct features of each restored text, as sorted 32-bit hashes, and each text's offset."""
+def _suspicious() -> tuple[np.ndarray, np.ndarray]:
+    """Bytes that are letters, and bytes of signs that may stand for one."""
+    letters, signs = _character_classes() > 0, np.zeros(256, bool)
+    signs[[ord(c) for c in LOOK_ALIKES if ord(c) < 128] + [0xE2]] = True
+    return letters, signs
+
+
+def _disguised_lines(texts: pa.Array) -> dict[int, set[int]]:
+    """Numbers of the lines that may hold a disguised word, by text: a quick sieve before the patterns."""
+    raw, offsets = text_bytes(texts)
+    if len(raw) < 3:
+        return {}
+    letters, signs = _suspicious()
+    raw = np.where(letters[raw], raw | 32, raw)
+    letter, sign = letters[raw], signs[raw]
+    hit = np.zeros(len(raw), bool)
+    hit[1:] = letter[1:] & sign[:-1]
+    hit[2:] |= letter[2:] & (raw[2:] == raw[1:-1]) & (raw[1:-1] == raw[:-2])
+    # Four letters or signs, each followed by a separator but for the last.
+    one = letter | sign
+    apart = one[:-1] & np.isin(raw[1:], _SEPARATORS)
+    hit[6:] |= apart[:-5] & apart[2:-3] & apart[4:-1] & one[6:]
+    breaks = np.concatenate([[0], np.cumsum(raw == 10)])
+    at = np.flatnonzero(hit)
+    owner = np.searchsorted(offsets, at, "right") - 1
+    found: dict[int, set[int]] = {}
+    for text, line in np.unique(np.stack([owner, breaks[at] - breaks[offsets[owner]]]), axis=1).T.tolist():
+        found.setdefault(text, set()).add(line)
+    return found
+
+
+def restore(texts: pa.Array, model: np.ndarray) -> pa.Array:
+    """The texts with every disguised word decoded."""
     read = lru_cache(1 << 16)(lambda span: decode(span, model))
-    restored = [DISGUISED.sub(lambda m: read(m[0]), (t or "").lower()) for t in texts.to_pylist()]
-    words = split_words(pa.array(restored, pa.string()), ALPHANUMERIC)
-    owner = np.repeat(np.arange(len(restored), dtype=np.uint64), words.counts)
-    parts = [hash_spans(words.data, words.starts, words.ends)]
-    owners = [owner]
-    for size in BEGINNINGS:
-        longer = words.ends - words.starts > size
-        parts.append(hash_spans(words.data, words.starts[longer], words.starts[longer] + size) ^ np.uint64(size << 40))
-        owners.append(owner[longer])
-    keys = (np.concatenate(owners) << np.uint64(32)) | (np.concatenate(parts) >> np.uint64(32))
-    keys.sort()
+    restored = texts.fill_null("").to_pylist()
+    for text, numbers in _disguised_lines(texts).items():
+        lines = restored[text].split("\n")
+        for i in numbers:
+            lines[i] = DISGUISED.sub(lambda m: read(m[0]), lines[i].lower())
+        restored[text] = "\n".join(lines)
+    return pa.array(restored, pa.string())
+
+
+def _features(texts: pa.Array, model: np.ndarray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct features of each restored text (of those ``wanted``), as sorted 32-bit hashes, and each text's offset."""
+    words = split_words(restore(texts, model), ALPHANUMERIC)
+    owner = np.repeat(np.arange(len(texts), dtype=np.uint64), words.counts)
+    sieve = np.zeros(1 << 16, bool)
+    if wanted is not None:
+        sieve[wanted & 0xFFFF] = True
+    found = []
+    for size in (0, *BEGINNINGS):
+        chosen = words.ends - words.starts > size
+        starts = words.starts[chosen]
+        ends = starts + size if size else words.ends[chosen]
+        hashes = (hash_spans(words.data, starts, ends) ^ np.uint64(size << 40)) >> np.uint64(32)
+        owners = owner[chosen]
+        if wanted is not None:
+            kept = sieve[hashes & np.uint64(0xFFFF)]
+            hashes, owners = hashes[kept], owners[kept]
+        found.append((owners << np.uint64(32)) | hashes)
+    keys = np.sort(np.concatenate(found))
     keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
-    offsets = np.searchsorted(keys, np.arange(len(restored) + 1, dtype=np.uint64) << np.uint64(32))
+    offsets = np.searchsorted(keys, np.arange(len(texts) + 1, dtype=np.uint64) << np.uint64(32))
     return (keys & np.uint64(0xFFFFFFFF)).astype(np.int64), offsets
 
 
@@ -150,7 +199,7 @@ def fit_weights(rows: list[np.ndarray], toxic: np.ndarray, size: int, steps: int
 def _score(model: np.ndarray, features: np.ndarray, weights: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            found, offsets = _features(part.column("text"), model)
+            found, offsets = _features(part.column("text"), model, features)
             at = np.minimum(np.searchsorted(features, found), max(0, len(features) - 1))
             worth = np.where(features[at] == found, weights[at], 0.0) if len(features) else np.zeros(len(found))
             chance = 1 / (1 + np.exp(-np.clip(_totals(worth, offsets) + weights[-1], -30, 30)))
