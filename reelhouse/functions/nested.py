@@ -24,7 +24,12 @@ _KEYWORD_REWRITE = (
 _PY_KEYWORDS = (("N", "one", "null"), ("T", "rue", "true"), ("F", "alse", "false"))
 # A \xNN escape that is not itself escaped.
 _HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
-_WHOLE_LIST = r"^\s*\[[\s\S]*\]\s*$"
+# One list from the first to the last character; brackets inside quoted text do not count,
+# and a record may hold lists of its own.
+_OUTSIDE_BRACKETS = r"""[^\[\]'"]++|'(?:[^'\\]++|\\[\s\S])*+'|"(?:[^"\\]++|\\[\s\S])*+\""""
+_WHOLE_LIST = rf"^\s*\[(?:{_OUTSIDE_BRACKETS}|\[(?:{_OUTSIDE_BRACKETS})*+\])*+\]\s*$"
+# The value after a key, when it is a whole number with a decimal point.
+_WHOLE_DECIMAL = r"""(['"]\s*:\s*-?[0-9]+)\.0+(?=\s*[,}])"""
 
 JSON_OPTIONS = {
     "allowSingleQuotes": "true",
@@ -36,13 +41,12 @@ JSON_OPTIONS = {
 def as_json_text(cell: Column) -> Column:
     """Rewrite a list cell written as a Python literal into JSON text.
 
-    Python literals always quote keys with ``'``; cells without one are JSON
-    already and skip the rewrites, as do cells without a ``\\x`` escape.
+    Whole numbers with a decimal point lose it, so that ids read as integers.
     """
     out = cell
     for first, rest, json_word in _PY_KEYWORDS:
         out = F.regexp_replace(out, _KEYWORD_REWRITE.format(first=first, rest=rest), "$1" + json_word)
-    out = F.when(cell.contains("'"), out).otherwise(cell)
+    out = F.regexp_replace(out, _WHOLE_DECIMAL, "$1")
     return F.when(out.contains("\\x"), F.regexp_replace(out, _HEX_ESCAPE, "$1\\\\u00$2")).otherwise(out)
 
 

@@ -20,6 +20,10 @@ def strip_outer(text: Column) -> Column:
     return F.regexp_replace(text, _OUTER_SPACE, "")
 
 
+# Casts also take suffixes (2019d) and hexadecimal notation, which are not years.
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def title_key(text: Column) -> Column:
     """Comparable title: outer white space removed, then lower-cased."""
     return F.lower(strip_outer(text))
@@ -33,7 +37,8 @@ def year_of_date(date_text: Column) -> Column:
 
 def year_of_number(text: Column) -> Column:
     """Year from numeric text: whole numbers only (``2019.0`` gives 2019), else null."""
-    value = strip_outer(text).try_cast("double")
+    bare = strip_outer(text)
+    value = F.when(bare.rlike(_DECIMAL), bare).try_cast("double")
     whole = (
         value.isNotNull()
         & ~F.isnan(value)

@@ -95,7 +95,10 @@ def join_credits(spark, tables_dir):
 
 
 def prepare_catalog(spark, tables_dir):
-    return _prepared(spark, tables_dir)
+    """The prepared catalog, written as a new version and read back."""
+    folder = storage.job_dir(spark, "prepare_catalog")
+    storage.write_version(spark, folder, {"prepared": _prepared(spark, tables_dir)}, inputs=[tables_dir])
+    return storage.read_version(spark, folder, "prepared")
 
 
 def weighted_tags(spark, tables_dir):

@@ -48,7 +48,7 @@ def search_titles(prepared: DataFrame, query: str, k: int = 20, regex: bool = Tr
         return _ranked(prepared.where(F.lit(False)), by_popularity(), k, cols)
     needle = query.lower()
     if regex:
-        hit = F.col("search_corpus").rlike(needle)
+        hit = F.col("search_corpus").rlike("(?s)" + needle)  # a dot also matches a line break
     else:
         hit = F.col("search_corpus").contains(F.lit(needle))
     return _ranked(prepared.where(hit), by_popularity(), k, cols)

@@ -20,8 +20,6 @@ from reelhouse.operators.skew import HOT_ROWS, salted_join
 from reelhouse.schemas import MOVIE_COLUMNS, MOVIE_LIST_COLUMNS
 
 UNKNOWN_GENRE_ID = 99999
-# Largest alias table inlined into the plan as a literal map; larger ones are joined.
-MAX_INLINE_ALIASES = 10000
 
 
 def title_keys(movies: DataFrame, feed: DataFrame) -> DataFrame:
@@ -80,42 +78,17 @@ def assign_ids(new_rows: DataFrame, start: int) -> DataFrame:
     return consecutive_numbers(new_rows, ["row_ord"], "id", start=start)
 
 
-def alias_map(genre_aliases: DataFrame) -> Column | None:
-    """The alias table as a literal ``map<string,bigint>``, or None when it is too large to inline."""
-    rows = genre_aliases.select("alias", "genre_id").limit(MAX_INLINE_ALIASES + 1).collect()
-    if len(rows) > MAX_INLINE_ALIASES:
-        return None
+def alias_map(genre_aliases: DataFrame) -> Column:
+    """The alias table, a fixed list of a few dozen names, as a literal ``map<string,bigint>``."""
+    rows = genre_aliases.select("alias", "genre_id").collect()
     if not rows:
         return F.create_map().cast("map<string,bigint>")
-    flat = []
-    for r in rows:
-        flat += [F.lit(r["alias"]), F.lit(r["genre_id"]).cast("bigint")]
-    return F.create_map(*flat)
+    return F.create_map(*[x for r in rows for x in (F.lit(r["alias"]), F.lit(r["genre_id"]).cast("bigint"))])
 
 
 def with_split_genres(feed: DataFrame, genre_aliases: DataFrame, name: str = "genres") -> DataFrame:
     """Add the feed's genre records ``{id, name}`` as column ``name``."""
-    lookup = alias_map(genre_aliases)
-    if lookup is not None:
-        return feed.withColumn(name, text.split_genres(F.col("genre"), lookup, UNKNOWN_GENRE_ID))
-    # Large alias table: look pieces up with a join and reassemble them in order.
-    pieces = feed.select("row_ord", F.posexplode(text.split_pieces(F.col("genre"))).alias("pos", "piece"))
-    aliases = genre_aliases.select(F.col("alias").alias("_alias"), F.col("genre_id"))
-    looked = pieces.join(aliases, F.lower(F.col("piece")) == F.col("_alias"), "left").select(
-        "row_ord",
-        F.struct(
-            "pos",
-            F.coalesce("genre_id", F.lit(UNKNOWN_GENRE_ID).cast("bigint")).alias("id"),
-            F.col("piece").alias("name"),
-        ).alias("rec"),
-    )
-    lists = looked.groupBy("row_ord").agg(F.sort_array(F.collect_list("rec")).alias("_recs")).select(
-        "row_ord", F.transform("_recs", lambda r: F.struct(r["id"].alias("id"), r["name"].alias("name"))).alias(name)
-    )
-    empty = F.array().cast("array<struct<id:bigint,name:string>>")
-    return feed.join(lists, "row_ord", "left").withColumn(
-        name, F.when(F.col("genre").isNull(), empty).otherwise(F.coalesce(F.col(name), empty))
-    )
+    return feed.withColumn(name, text.split_genres(F.col("genre"), alias_map(genre_aliases), UNKNOWN_GENRE_ID))
 
 
 def split_genres(feed: DataFrame, genre_aliases: DataFrame) -> DataFrame:

@@ -112,15 +112,17 @@ def enrich_catalog(
     credits_new = merge.as_catalog_credits(
         enrich.conform_provider_credits(accepted, logs.details, logs.credits).withColumnRenamed("seq", "row_ord"), 0
     )
+    movies = merge.append_rows(backfilled, movies_new)
+    credits = merge.append_rows(cat.credits.select(*CREDIT_COLUMNS), credits_new)
     storage.write_version(
         spark,
         version_dir,
         {
-            "movies": merge.append_rows(backfilled, movies_new),
-            "credits": merge.append_rows(cat.credits.select(*CREDIT_COLUMNS), credits_new),
+            "movies": movies,
+            "credits": credits,
             "accepted": accepted,
             "enrichment_report": enrich.enrichment_report(cat.movies, logs.search),
-            "rating_coverage": enrich.rating_coverage(backfilled, cat.credits),
+            "rating_coverage": enrich.rating_coverage(movies, credits),
         },
         inputs=inputs,
     )
@@ -200,14 +202,15 @@ def recommend_from_index(
 
     With ``exclude_self`` and ``k`` within the stored neighbour count, the
     answer is a lookup of the seed's stored neighbours; otherwise the seed is
-    scored against the stored weights (one pass, no refit).  Scores of the
-    lookup carry the index's 6-place rounding.
+    scored against the stored weights (one pass, no refit).  Scores are rounded
+    to 6 places either way.
     """
     index = read_index(spark, version_dir)
     prepared, neighbors = index["prepared"], index["neighbors"]
     stored_k = neighbors.agg(F.max("rank")).collect()[0][0] or 0
     if not exclude_self or k > stored_k:
-        return recs.recommend(prepared, index["weights"], title, k, exclude_self)
+        rescored = recs.recommend(prepared, index["weights"], title, k, exclude_self)
+        return rescored.withColumn("score", F.round("score", 6))
     seed = (
         prepared.where(F.col("title") == F.lit(title))
         .orderBy("row_ord", "credits_row_ord")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelhouse.operators.numbering import consecutive_numbers
 from reelhouse.schemas import TABLE_SCHEMAS
 
 
@@ -35,31 +36,36 @@ def read_catalog_csv(
 ) -> DataFrame:
     """Read a catalog CSV export with a header and quoted, multi-line cells.
 
-    Only empty cells are null unless ``na_values`` lists more.  Cells keep
-    their leading and trailing spaces.  A ``row_ord`` column is taken from the
-    file when ``row_ord_from`` names it; callers reading an export without one
-    must assign an order before relying on file order.
+    Columns are taken by their header names, whatever their order in the file;
+    a missing one is an error and others are left out.  Only empty cells are
+    null unless ``na_values`` lists more.  Cells keep their leading and
+    trailing spaces; a cell that does not fit its column's type is null.
+    ``row_ord`` is the column that ``row_ord_from`` names, or the file's own,
+    or else each row's position in the file, from 1.
     """
-    df = (
+    raw = (
         spark.read.option("header", "true")
         .option("multiLine", "true")
         .option("escape", '"')
         .option("quote", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .option("mode", "PERMISSIVE")
-        .schema(schema)
         .csv(path)
     )
-    for value in na_values:
-        df = df.select(
-            [
-                F.when(F.col(f.name) == F.lit(value), F.lit(None)).otherwise(F.col(f.name)).alias(f.name)
-                if isinstance(f.dataType, T.StringType)
-                else F.col(f.name)
-                for f in df.schema.fields
-            ]
-        )
-    if row_ord_from and row_ord_from != "row_ord":
-        df = df.withColumnRenamed(row_ord_from, "row_ord")
-    return df
+    order = row_ord_from or "row_ord"
+    if row_ord_from is None and "row_ord" not in raw.columns:
+        # A file with multi-line cells is read by one task, so these ids follow its rows.
+        placed = raw.withColumn("_position", F.monotonically_increasing_id())
+        raw = consecutive_numbers(placed, ["_position"], "row_ord").drop("_position")
+    wanted = {f.name: order if f.name == "row_ord" else f.name for f in schema.fields}
+    missing = sorted(set(wanted.values()) - set(raw.columns))
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+
+    def cell(field: T.StructField) -> Column:
+        value = F.col(f"`{wanted[field.name]}`")
+        if na_values:
+            value = F.when(~F.coalesce(value.isin(*na_values), F.lit(False)), value)
+        return value.try_cast(field.dataType).alias(field.name)
+
+    return raw.select(*map(cell, schema.fields))

@@ -79,3 +79,14 @@ def test_genre_names_of_movies(spark):
     m = movies(spark, [{"id": 1, "genres": "[{'id': 18, 'name': 'Drama'}, {'id': 18, 'name': 'Drama'}]"}, {"id": 2, "genres": None}])
     out = {r["id"]: r["genre_names"] for r in catalog.genre_names(m).collect()}
     assert out == {1: ["Drama", "Drama"], 2: []}
+
+
+def test_only_a_single_whole_list_decodes(spark):
+    cells = [
+        '[{"name":"A"}] x]', '[{"name":"A"}][{"name":"B"}]', '[{"name": None}]', '[{"id": 1.0, "name": "A [b] 2.0,"}]',
+    ]
+    rows = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, cell string")
+    out = {r["i"]: r["v"] for r in rows.select("i", nested.decode_list(F.col("cell"), "genres").alias("v")).collect()}
+    assert out[0] is None and out[1] is None
+    assert [r["name"] for r in out[2]] == [None]
+    assert [(r["id"], r["name"]) for r in out[3]] == [(1, "A [b] 2.0,")]

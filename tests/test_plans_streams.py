@@ -234,3 +234,21 @@ def test_versions_never_overwrite_earlier_attempts(spark, scratch_dir):
     assert sorted(r["x"] for r in storage.read_version(spark, version, "t").collect()) == [1, 2]
     with pytest.raises(ValueError):
         storage.write_version(spark, version, {"t": spark.createDataFrame([(3,)], "x int")})
+
+
+def test_csv_columns_follow_their_header_names(spark, scratch_dir):
+    from reelhouse.schemas import FEED_RAW
+    from reelhouse.sources.tables import read_catalog_csv
+
+    names = [f.name for f in FEED_RAW.fields if f.name != "row_ord"][::-1]
+    path = f"{scratch_dir}/feed.csv"
+    with open(path, "w") as out:
+        out.write(",".join(names) + "\n")
+        for film in ("One", "Two"):
+            out.write(",".join(film if n == "movie_name" else "2001" if n == "year" else "" for n in names) + "\n")
+    rows = read_catalog_csv(spark, path, FEED_RAW).orderBy("row_ord").collect()
+    assert [(r["row_ord"], r["movie_name"], r["year"]) for r in rows] == [(1, "One", "2001"), (2, "Two", "2001")]
+    with open(path, "w") as out:
+        out.write("movie_name\nOne\n")
+    with pytest.raises(ValueError, match="no column"):
+        read_catalog_csv(spark, path, FEED_RAW)

@@ -41,13 +41,10 @@ def test_split_genres_keeps_pieces(spark, data_dir):
     assert out[3] == [(99999, "")]
 
 
-def test_split_genres_join_path_matches_inline_map(spark, data_dir, monkeypatch):
-    aliases = spark.read.parquet(f"{data_dir}/sf0.001/genre_aliases.parquet")
-    f = feed(spark, [{"genre": "Sci-Fi, drama,,Opera"}, {"genre": None}, {"genre": " war ,WAR"}])
-    inline = sorted(merge.split_genres(f, aliases).collect())
-    monkeypatch.setattr(merge, "MAX_INLINE_ALIASES", 1)
-    joined = sorted(merge.split_genres(f, aliases).collect())
-    assert inline == joined
+def test_year_text_must_be_a_decimal_number(spark):
+    f = feed(spark, [{"year": y} for y in ("2019", " 2019.0 ", "2019d", "2019f", "0x7E3p0", "2019.5", "I")])
+    years = {r["row_ord"]: r["year"] for r in merge.year_keys(movies(spark, []), f).collect()}
+    assert [years[i] for i in range(1, 8)] == [2019, 2019, None, None, None, None, None]
 
 
 def test_split_cast_and_director(spark):
