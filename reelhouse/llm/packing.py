@@ -147,7 +147,7 @@ def _pieces(tokenizer_file: str, capacity: int, end_id: int):
             new = [w for w in names if w not in known]
             if len(known) + len(new) > _KNOWN_WORDS:
                 known, new = {}, names
-            for word, encoding in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
+            for word, encoding in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
                 known[word] = np.array(encoding.ids, np.uint32)
             ids = [known[w] for w in names]
             size = np.array([len(x) for x in ids], np.int64)
