@@ -6,6 +6,10 @@ that need a seed from the data, such as a title to recommend from, read it
 from the tables.  Jobs that write tables or checkpoint state do so under the
 session's shared folder (``spark.checkpoint.dir``).
 
+Jobs about one title, item, genre or search text take it as a keyword.  Those
+that write tables in stages, and the streams, take a ``run_dir``: a job given the
+folder of a stopped run continues that run.
+
 Run one from the command line with ``python -m reelhouse JOB TABLES_DIR``.
 """
 
@@ -39,6 +43,7 @@ from reelhouse.streaming import logs as streams
 # Parameters of the browse jobs.
 DEFAULT_GENRE = "Drama"
 DEFAULT_QUERY = "the"
+PLAIN_QUERY = "."
 PROBE_PATTERNS = ("lantern", "^the ", "bridge.*river", "[0-9]$", "no such title at all")
 
 
@@ -138,12 +143,17 @@ def trending(spark, tables_dir):
     return browse.trending(_prepared(spark, tables_dir), k=5)
 
 
-def search_titles(spark, tables_dir):
-    return browse.search_titles(_prepared(spark, tables_dir), DEFAULT_QUERY, k=20)
+def search_titles(spark, tables_dir, query=DEFAULT_QUERY):
+    return browse.search_titles(_prepared(spark, tables_dir), query, k=20)
+
 
+def search_titles_plain(spark, tables_dir, query=PLAIN_QUERY):
+    """Search for ``query`` as typed: no character has a special meaning."""
+    return browse.search_titles(_prepared(spark, tables_dir), query, k=20, regex=False)
 
-def top_in_genre(spark, tables_dir):
-    return browse.top_in_genre(_prepared(spark, tables_dir), DEFAULT_GENRE, k=20)
+
+def top_in_genre(spark, tables_dir, genre=DEFAULT_GENRE):
+    return browse.top_in_genre(_prepared(spark, tables_dir), genre, k=20)
 
 
 def top_rated(spark, tables_dir):
@@ -166,13 +176,14 @@ def genre_popularity_quantiles(spark, tables_dir):
     return browse.genre_popularity_quantiles(_prepared(spark, tables_dir))
 
 
-def filter_by_genre(spark, tables_dir):
-    return browse.filter_by_genre(_prepared(spark, tables_dir), DEFAULT_GENRE)
+def filter_by_genre(spark, tables_dir, genre=DEFAULT_GENRE):
+    return browse.filter_by_genre(_prepared(spark, tables_dir), genre)
 
 
-def resolve_title(spark, tables_dir):
+def resolve_title(spark, tables_dir, title=None):
+    """The item that ``title`` (by default the first catalog title) stands for."""
     prepared = _prepared(spark, tables_dir)
-    return browse.resolve_title(prepared, _first_title(prepared))
+    return browse.resolve_title(prepared, _first_title(prepared) if title is None else title)
 
 
 def list_titles(spark, tables_dir):
@@ -212,10 +223,16 @@ def neighbors(spark, tables_dir):
     return recs.neighbors(prepared, similarity.item_vectors(prepared, weights), k=5)
 
 
-def recommend(spark, tables_dir):
-    """Five recommendations for the first catalog title."""
+def recommend(spark, tables_dir, title=None):
+    """Five recommendations for ``title``, by default the first catalog title."""
     prepared, _, _, weights = _model(spark, tables_dir)
-    return recs.recommend(prepared, weights, _first_title(prepared), k=5)
+    return recs.recommend(prepared, weights, _first_title(prepared) if title is None else title, k=5)
+
+
+def recommend_by_id(spark, tables_dir, item_id=None):
+    """Five recommendations for the item ``item_id``, by default the first catalog item."""
+    prepared, _, _, weights = _model(spark, tables_dir)
+    return recs.recommend_by_id(prepared, weights, _first_id(prepared) if item_id is None else int(item_id), k=5)
 
 
 def reference_parity_recommend(spark, tables_dir):
@@ -242,7 +259,8 @@ def recommend_batch(spark, tables_dir):
     return recs.recommend_batch(prepared, similarity.item_vectors(prepared, weights), seeds, k=5)
 
 
-def item_page(spark, tables_dir):
+def item_page(spark, tables_dir, item_id=None):
+    """The page of the item ``item_id``, by default the first catalog item."""
     prepared, _, _, weights = _model(spark, tables_dir)
     movies = _t(spark, tables_dir, "movies")
     details, searches = _t(spark, tables_dir, "detail_responses"), _t(spark, tables_dir, "search_responses")
@@ -251,7 +269,7 @@ def item_page(spark, tables_dir):
         shown = movies.where(F.col("row_ord").isin(row_ords))
         return assets.resolve_assets_for_shown(shown, details, searches)
 
-    return recs.item_page(prepared, weights, _first_id(prepared), posters, k=5)
+    return recs.item_page(prepared, weights, _first_id(prepared) if item_id is None else int(item_id), posters, k=5)
 
 
 # --- provider snapshots -------------------------------------------------------------------
@@ -339,6 +357,10 @@ def match_provider(spark, tables_dir):
     return enrich.match_provider(_t(spark, tables_dir, "movies"), _t(spark, tables_dir, "search_responses"))
 
 
+def doubtful_rating_matches(spark, tables_dir):
+    return enrich.doubtful_matches(_t(spark, tables_dir, "movies"), _t(spark, tables_dir, "search_responses"))
+
+
 def backfill_ratings(spark, tables_dir):
     return enrich.backfill_ratings(_t(spark, tables_dir, "movies"), _t(spark, tables_dir, "search_responses"))
 
@@ -410,6 +432,12 @@ def resolve_assets(spark, tables_dir):
     )
 
 
+def asset_coverage(spark, tables_dir):
+    return assets.asset_coverage(
+        _t(spark, tables_dir, "movies"), _t(spark, tables_dir, "detail_responses"), _t(spark, tables_dir, "search_responses")
+    )
+
+
 def featured(spark, tables_dir):
     return assets.featured(
         _prepared(spark, tables_dir), _t(spark, tables_dir, "movies"),
@@ -526,24 +554,28 @@ def enrich_catalog(spark, tables_dir):
     )
 
 
-def build_recommender_index(spark, tables_dir):
-    out = storage.job_dir(spark, "build_recommender_index")
+def build_recommender_index(spark, tables_dir, run_dir=None):
+    out = run_dir or storage.job_dir(spark, "build_recommender_index")
     return refresh_plans.build_recommender_index(
         spark, _catalog(spark, tables_dir), out, _inputs(tables_dir, CATALOG_TABLES)
     )
 
 
-def recommend_from_index(spark, tables_dir):
-    """Build the recommender index, then answer the first title's recommendations from it."""
-    out = storage.job_dir(spark, "recommend_from_index")
-    catalog_tables = _catalog(spark, tables_dir)
-    refresh_plans.build_recommender_index(spark, catalog_tables, out, _inputs(tables_dir, CATALOG_TABLES))
-    prepared = refresh_plans.read_index(spark, out)["prepared"]
-    return refresh_plans.recommend_from_index(spark, out, _first_title(prepared), k=5)
+def recommend_from_index(spark, tables_dir, title=None, run_dir=None):
+    """Five recommendations for ``title`` (by default the first one) from a stored index.
+
+    The index is read from ``run_dir`` if a complete one is there, and built first otherwise.
+    """
+    out = run_dir or storage.job_dir(spark, "recommend_from_index")
+    if not storage.is_complete(spark, out):
+        build_recommender_index(spark, tables_dir, out)
+    if title is None:
+        title = _first_title(refresh_plans.read_index(spark, out)["prepared"])
+    return refresh_plans.recommend_from_index(spark, out, title, k=5)
 
 
-def refresh_catalog(spark, tables_dir):
-    out = storage.job_dir(spark, "refresh_catalog")
+def refresh_catalog(spark, tables_dir, run_dir=None):
+    out = run_dir or storage.job_dir(spark, "refresh_catalog")
     return refresh_plans.refresh_catalog(
         spark, _catalog(spark, tables_dir), _t(spark, tables_dir, "feed"), _t(spark, tables_dir, "genre_aliases"),
         _logs(spark, tables_dir), out, _inputs(tables_dir, (*CATALOG_TABLES, "feed", *LOG_TABLES)),
@@ -574,28 +606,28 @@ def _log_glob(tables_dir, name):
     return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
 
 
-def stream_provider_responses(spark, tables_dir):
-    out = storage.job_dir(spark, "stream_provider_responses")
+def stream_provider_responses(spark, tables_dir, run_dir=None):
+    out = run_dir or storage.job_dir(spark, "stream_provider_responses")
     return streams.stream_provider_responses(spark, _log_glob(tables_dir, "detail_responses"), out)
 
 
-def stream_ratings_backfill(spark, tables_dir):
-    out = storage.job_dir(spark, "stream_ratings_backfill")
+def stream_ratings_backfill(spark, tables_dir, run_dir=None):
+    out = run_dir or storage.job_dir(spark, "stream_ratings_backfill")
     return streams.stream_ratings_backfill(
         spark, _t(spark, tables_dir, "movies"), _log_glob(tables_dir, "search_responses"), out
     )
 
 
-def stream_feed_merge(spark, tables_dir):
-    out = storage.job_dir(spark, "stream_feed_merge")
+def stream_feed_merge(spark, tables_dir, run_dir=None):
+    out = run_dir or storage.job_dir(spark, "stream_feed_merge")
     return streams.stream_feed_merge(
         spark, _t(spark, tables_dir, "movies"), _t(spark, tables_dir, "credits"), _t(spark, tables_dir, "genre_aliases"),
         _log_glob(tables_dir, "feed"), out,
     )
 
 
-def stream_discovery(spark, tables_dir):
-    out = storage.job_dir(spark, "stream_discovery")
+def stream_discovery(spark, tables_dir, run_dir=None):
+    out = run_dir or storage.job_dir(spark, "stream_discovery")
     storage.shared_dir(spark)
     return streams.stream_discovery(
         spark, _t(spark, tables_dir, "movies"), _log_glob(tables_dir, "listing_responses"),

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions.text import title_key
+from reelhouse.functions.text import title_key, year_of_date
 from reelhouse.operators.numbering import consecutive_numbers
 from reelhouse.operators.rows import side_by_side
 from reelhouse.operators.skew import HOT_ROWS, salted_join
@@ -72,6 +72,21 @@ def match_provider(movies: DataFrame, search_responses: DataFrame) -> DataFrame:
     )
 
 
+def doubtful_matches(movies: DataFrame, search_responses: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Unrated movies whose first search hit has another title or year, so that its rating may be another film's."""
+    unrated = movies.where(is_unrated()).select("row_ord", "id", "title", year_of_date(F.col("release_date")).alias("year"))
+    hits = provider.first_hits(search_responses).select(
+        F.col("query").alias("_query"), F.col("id").alias("hit_id"), F.col("title").alias("hit_title"),
+        year_of_date(F.col("release_date")).alias("hit_year"),
+    )
+    matched = salted_join(unrated, hits, ["title"], ["_query"], "inner", hot_rows, left_spread=F.col("row_ord"))
+    return matched.select(
+        "row_ord", "id", "title", "year", "hit_id", "hit_title", "hit_year",
+        (~title_key(F.col("title")).eqNullSafe(title_key(F.col("hit_title")))).alias("title_differs"),
+        F.coalesce(F.col("year") != F.col("hit_year"), F.lit(False)).alias("year_differs"),
+    ).where("title_differs or year_differs")
+
+
 def _missing_date(c):
     return c.isNull() | (c == F.lit("")) | (c == F.lit("nan")) | c.endswith("-01-01")
 
