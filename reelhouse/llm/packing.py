@@ -9,6 +9,7 @@ plan's size depends on the capacity alone, never on the number of documents.
 from __future__ import annotations
 
 import os
+from array import array
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
@@ -26,7 +27,10 @@ from reelhouse.llm.words import slices
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CAPACITY = 4096
+#: Distinct words whose ids a task remembers, and words tokenized at a time.
 _KNOWN_WORDS = 1 << 19
+_BATCH_WORDS = 1 << 12
+_LETTER_THEN_MARK = "([A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\\[-`{-~])"
 
 
 @dataclass(frozen=True)
@@ -132,31 +136,43 @@ def plan_sequences(lengths: dict[int, int], capacity: int = CAPACITY) -> list[Se
 
 
 def _pieces(tokenizer_file: str, capacity: int, end_id: int):
-    """One row per piece of each text; distinct words are tokenized once a task."""
+    """One row per piece of each text; distinct words are tokenized once a task.
+
+    The ids of all words known so far lie in one array, and words are handed to
+    the tokenizer in small batches on one thread, which bounds a task's memory.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs a task on every core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
-        known: dict[str, np.ndarray] = {}
+        known: dict[str, int] = {}
+        table, bounds = array("I"), array("q", [0])
         for rows in slices(batches):
-            # The tokenizer drops white space and never joins what it divides.
-            split = pc.split_pattern_regex(rows.column("text").fill_null(""), "[ \n]+")
+            # The tokenizer drops white space and never joins what it divides:
+            # words end at spaces, and before punctuation that follows a letter.
+            spaced = pc.replace_substring_regex(rows.column("text").fill_null(""), _LETTER_THEN_MARK, "\\1 \\2")
+            split = pc.split_pattern(pc.replace_substring(spaced, "\n", " "), " ")
             words = split.flatten().dictionary_encode()
-            names = words.dictionary.to_pylist()
-            new = [w for w in names if w not in known]
-            if len(known) + len(new) > _KNOWN_WORDS:
-                known, new = {}, names
-            for word, encoding in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                known[word] = np.array(encoding.ids, np.uint32)
-            ids = [known[w] for w in names]
-            size = np.array([len(x) for x in ids], np.int64)
-            table = np.concatenate([*ids, np.zeros(1, np.uint32)])
-            start = np.cumsum(size) - size
-            codes = words.indices.to_numpy().astype(np.int64)
-            counts = size[codes]
+            # It ignores case; beyond ASCII that is left to its own rules.
+            names = [w.lower() if w.isascii() else w for w in words.dictionary.to_pylist()]
+            if len(known) + len(names) > _KNOWN_WORDS:
+                known, table, bounds = {}, array("I"), array("q", [0])
+            new = list(dict.fromkeys(w for w in names if w not in known))
+            for at in range(0, len(new), _BATCH_WORDS):
+                some = new[at : at + _BATCH_WORDS]
+                for word, encoding in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                    known[word] = len(known)
+                    table.extend(encoding.ids)
+                    bounds.append(len(table))
+            number = np.fromiter(map(known.__getitem__, names), np.int64, len(names))
+            ids, bound = np.array(table, np.uint32), np.array(bounds, np.int64)
+            codes = number[words.indices.to_numpy()]
+            counts = np.diff(bound)[codes]
             ends = np.concatenate([[0], np.cumsum(counts)])
-            flat = table[np.repeat(start[codes] - ends[:-1], counts) + np.arange(ends[-1])]
+            flat = ids[np.repeat(bound[codes] - ends[:-1], counts) + np.arange(ends[-1])]
             first = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])]
             out: list[tuple] = []
             for row in range(len(rows)):
