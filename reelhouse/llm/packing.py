@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from reelhouse.llm.stored import stored
 from reelhouse.llm.words import slices
@@ -30,7 +31,7 @@ CAPACITY = 4096
 #: Distinct words whose ids a task remembers, and words tokenized at a time.
 _KNOWN_WORDS = 1 << 19
 _BATCH_WORDS = 1 << 12
-_LETTER_THEN_MARK = "([A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\\[-`{-~])"
+_LETTER_THEN_MARK = "([A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\\[-`{}~])"
 
 
 @dataclass(frozen=True)
@@ -135,6 +136,31 @@ def plan_sequences(lengths: dict[int, int], capacity: int = CAPACITY) -> list[Se
     return plan
 
 
+def _is_plain(word: str) -> bool:
+    """Whether a word is made of Latin letters that Unicode normalization leaves alone."""
+    return word.isalpha() and (word.isascii() or max(word) <= "ÿ")
+
+
+def _token_ids(tokenizer: Tokenizer, words: list[str]) -> Iterator[tuple[str, list[int]]]:
+    """Each of ``words`` with its ids, in any order; plain ones must be in lower case.
+
+    Plain words go straight to the tokenizer's model, which takes a third of
+    the time of its full course; the others take that course in small batches.
+    """
+    model, divide = tokenizer.model, tokenizer.pre_tokenizer
+    others = []
+    for word in words:
+        if _is_plain(word):
+            written = word if word.isascii() else divide.pre_tokenize_str(word)[0][0]
+            yield word, [token.id for token in model.tokenize(written)]
+        else:
+            others.append(word)
+    for at in range(0, len(others), _BATCH_WORDS):
+        some = others[at : at + _BATCH_WORDS]
+        for word, encoding in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+            yield word, encoding.ids
+
+
 def _pieces(tokenizer_file: str, capacity: int, end_id: int):
     """One row per piece of each text; distinct words are tokenized once a task.
 
@@ -145,28 +171,24 @@ def _pieces(tokenizer_file: str, capacity: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark runs a task on every core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
         tokenizer = Tokenizer.from_file(tokenizer_file)
         known: dict[str, int] = {}
         table, bounds = array("I"), array("q", [0])
         for rows in slices(batches):
             # The tokenizer drops white space and never joins what it divides:
-            # words end at spaces, and before punctuation that follows a letter.
+            # words end at spaces, and before punctuation that follows a letter (but
+            # for the bar, which its special tokens hold).
             spaced = pc.replace_substring_regex(rows.column("text").fill_null(""), _LETTER_THEN_MARK, "\\1 \\2")
             split = pc.split_pattern(pc.replace_substring(spaced, "\n", " "), " ")
             words = split.flatten().dictionary_encode()
-            # It ignores case; beyond ASCII that is left to its own rules.
-            names = [w.lower() if w.isascii() else w for w in words.dictionary.to_pylist()]
+            names = [w.lower() if _is_plain(w) else w for w in words.dictionary.to_numpy(zero_copy_only=False)]
             if len(known) + len(names) > _KNOWN_WORDS:
                 known, table, bounds = {}, array("I"), array("q", [0])
             new = list(dict.fromkeys(w for w in names if w not in known))
-            for at in range(0, len(new), _BATCH_WORDS):
-                some = new[at : at + _BATCH_WORDS]
-                for word, encoding in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                    known[word] = len(known)
-                    table.extend(encoding.ids)
-                    bounds.append(len(table))
+            for word, found in _token_ids(tokenizer, new):
+                known[word] = len(known)
+                table.extend(found)
+                bounds.append(len(table))
             number = np.fromiter(map(known.__getitem__, names), np.int64, len(names))
             ids, bound = np.array(table, np.uint32), np.array(bounds, np.int64)
             codes = number[words.indices.to_numpy()]
