@@ -116,6 +116,19 @@ def test_packed_pieces_hold_the_tokenizers_ids(docs):
     assert len({(r.sequence_id, r.offset) for r in rows}) == len(rows)
 
 
+def test_unusual_words_keep_the_tokenizers_ids(spark):
+    from tokenizers import Tokenizer
+
+    texts = [
+        "don't. a's.b 's don''s it's, 'tis' x_'ll", "H\u0331. T\u0308! \u0130. x\u226e a=\u0338b", "\u0391\u03a3. \u2014. a\u2014. STRASSE Stra\u00dfe",
+        "a<|endoftext|>b. <|ENDOFTEXT|> <|startoftext|>x", "\u00c5 \u00aa\u00ba \u00b5 \u00ff\u0178", "x\t.y\r\n.z a1.b2",
+    ]
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{packing.TOKENIZER_FILE}")
+    expected = {i: crc32(np.array([*tokenizer.encode(t, add_special_tokens=False).ids, 1], "<u4").tobytes()) for i, t in enumerate(texts)}
+    rows = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.ids_crc32 for r in rows} == expected
+
+
 def test_contamination_matches_a_window_scan(spark, docs):
     texts = _texts()
     items = [(1, texts[7]), (2, "one, TWO!"), (3, None), (4, " ".join(_words(texts[10])[5:40])), (5, "w1é nowhere")]
