@@ -1,19 +1,23 @@
 """Repeated lines removed across documents, near repeats included.
 
 Lines are reduced to their lower-case words.  Equal ones fall into one class.
-A SimHash fingerprint of each class is cut into blocks; two fingerprints that
-differ in fewer bits than there are blocks agree on a block, so a join on
-blocks finds all of them.  Candidates are verified by edit similarity over
-their words, and of every connected group of lines the first occurrence stays.
+Two classes are near when editing a fifth of the longer one's words, or fewer,
+turns one into the other.  An edit touches at most two pairs of neighbouring
+words, so near lines keep most of these pairs in common, and with all pairs in
+one fixed order they agree on one of the first few of each line.  A join on
+those finds every near line; rare pairs come first, so that it finds little
+else.  Candidates are verified by their edit distance, and of every connected
+group of lines the first occurrence stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.components import connected_components
@@ -21,29 +25,44 @@ from reelhouse.llm.stored import stored
 from reelhouse.llm.words import ALPHANUMERIC, mix, slices, split_words, text_bytes, word_hashes
 
 LEAST_WORDS = 5
-BLOCKS = 6
-SIMILARITY = 0.8
-
-
-_LANES = np.uint64(0x0101010101010101)
-
-
-def _fingerprints(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """64-bit SimHash of each run of word hashes that starts at ``first``: the majority of every bit.
-
-    Eight bits are counted at a time in the bytes of one integer, over pieces
-    of at most 255 words, so that no byte overflows.
-    """
-    size = np.diff(np.append(first, len(hashes)))
-    pieces = -(-size // 255)
-    piece_of = np.repeat(np.arange(len(first)), pieces)
-    start = np.cumsum(pieces) - pieces
-    cuts = first[piece_of] + 255 * (np.arange(len(piece_of)) - start[piece_of])
-    majority = np.zeros((len(first), 8), np.uint8)
-    for bit in range(8):
-        ones = np.add.reduceat((hashes >> np.uint64(bit)) & _LANES, cuts).view(np.uint8).reshape(-1, 8)
-        majority |= (2 * np.add.reduceat(ones, start, axis=0, dtype=np.int64) > size[:, None]).astype(np.uint8) << np.uint8(bit)
-    return majority.view(np.int64).ravel()
+#: Words of a hundred that near lines have in common at least.
+PERCENT = 80
+#: Counters that all words share when their frequency is estimated.
+_COUNTER_BITS = 18
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+@dataclass
+class Lines:
+    """Lines of enough words: each one's text, number, words (``hashes`` from ``first`` on) and key."""
+
+    owner: np.ndarray
+    number: np.ndarray
+    size: np.ndarray
+    first: np.ndarray
+    hashes: np.ndarray
+    key: np.ndarray
+
+
+def _split_lines(texts: pa.Array, least_words: int) -> Lines | None:
+    words = split_words(texts, ALPHANUMERIC)
+    if not len(words.starts):
+        return None
+    owner = np.repeat(np.arange(len(texts)), words.counts)
+    breaks = np.concatenate([[0], np.cumsum(words.data == 10)])
+    _, offsets = text_bytes(texts)
+    line = breaks[words.starts] - breaks[offsets[owner]]
+    first = np.flatnonzero(np.concatenate([[True], (line[1:] != line[:-1]) | (owner[1:] != owner[:-1])]))
+    size = np.diff(np.append(first, len(line)))
+    enough = size >= least_words
+    if not enough.any():
+        return None
+    hashes = word_hashes(words)[np.repeat(enough, size)]
+    size, at = size[enough], first[enough]
+    first = np.cumsum(size) - size
+    place = (np.arange(len(hashes)) - np.repeat(first, size)).astype(np.uint64)
+    key = mix(np.add.reduceat(mix(hashes + mix(place + np.uint64(1))), first)).view(np.int64)
+    return Lines(owner[at], line[at], size, first, hashes, key)
 
 
 def _one_sign_a_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,64 +75,137 @@ def _one_sign_a_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _lines(least_words: int):
-    """One row per line of enough words: its text's key, its number, class and 128-bit fingerprint."""
-    names = ["key", "line", "line_key", "high", "low"]
+    """One row per line of enough words: its text's key, its number and its class."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            if lines := _split_lines(part.column("text"), least_words):
+                columns = [part.column("key").take(pa.array(lines.owner)), pa.array(lines.number), pa.array(lines.key)]
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "line", "line_key"])
+
+    return run
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(1 << _COUNTER_BITS, np.int64)
+    for part in slices(batches):
+        hashes = word_hashes(split_words(part.column("text"), ALPHANUMERIC))
+        total += np.bincount((hashes >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64), minlength=len(total))
+    seen = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["counter", "n"])
+
+
+def word_weights(docs: DataFrame) -> np.ndarray:
+    """Logarithm of how often the words of each counter occur; it only orders pairs, so an estimate will do."""
+    rows = docs.select("text").mapInArrow(_count_words, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n"))
+    counts = rows.toPandas()
+    weights = np.zeros(1 << _COUNTER_BITS, np.uint8)
+    weights[counts["counter"].to_numpy(np.int64)] = np.minimum(127, 4 * np.log2(counts["n"].to_numpy(float) + 1))
+    return weights
+
+
+def _allowed(size, percent: int):
+    """Edits that lines may differ in when the longer one has ``size`` words."""
+    return size * (100 - percent) // 100
+
+
+def _rank(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order by ``keys``, the last one first, and each ordered item's place in its run of equal last keys."""
+    order = np.lexsort(keys)
+    last = keys[-1][order]
+    start = np.flatnonzero(np.concatenate([[True], last[1:] != last[:-1]]))
+    return order, np.arange(len(last)) - np.repeat(start, np.diff(np.append(start, len(last))))
+
+
+def _first_pairs(least_words: int, percent: int, weights):
+    """The first word pairs of each distinct line, as many as a near line can lack and one more.
+
+    ``high`` and ``low`` hold 128 bits, each the parity of how many of the
+    line's words fall on it; an edit flips two of them at most.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            words = split_words(part.column("text"), ALPHANUMERIC)
-            if not len(words.starts):
+            lines = _split_lines(part.column("text"), least_words)
+            if lines is None:
                 continue
-            owner = np.repeat(np.arange(len(part)), words.counts)
-            breaks = np.concatenate([[0], np.cumsum(words.data == 10)])
-            _, texts = text_bytes(part.column("text"))
-            line = breaks[words.starts] - breaks[texts[owner]]
-            first = np.flatnonzero(np.concatenate([[True], (line[1:] != line[:-1]) | (owner[1:] != owner[:-1])]))
-            size = np.diff(np.append(first, len(line)))
-            enough = size >= least_words
-            if not enough.any():
+            bit = np.uint64(1) << (lines.hashes & np.uint64(63))
+            upper = (lines.hashes & np.uint64(64)) > 0
+            high, low = (np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), lines.first) for half in (upper, ~upper))
+            fresh = np.zeros(len(lines.key), bool)
+            fresh[np.unique(lines.key, return_index=True)[1]] = True
+            line = np.repeat(np.arange(len(lines.size)), lines.size)
+            at = np.flatnonzero((line[1:] == line[:-1]) & fresh[line[1:]])
+            if not len(at):
                 continue
-            hashes = word_hashes(words)[np.repeat(enough, size)]
-            size, at = size[enough], first[enough]
-            first = np.cumsum(size) - size
-            place = (np.arange(len(hashes)) - np.repeat(first, size)).astype(np.uint64)
-            line_key = mix(np.add.reduceat(mix(hashes + mix(place + np.uint64(1))), first)).view(np.int64)
-            _, fresh, again = np.unique(line_key, return_index=True, return_inverse=True)
-            picked = np.zeros(len(size), bool)
-            picked[fresh] = True
-            chosen, starts = hashes[np.repeat(picked, size)], np.cumsum(size[picked]) - size[picked]
-            rank = (np.cumsum(picked) - 1)[fresh][again]
-            halves = [_fingerprints(mix(chosen + np.uint64(seed)), starts)[rank] for seed in (1, 2)]
-            columns = [part.column("key").take(pa.array(owner[at])), pa.array(line[at]), pa.array(line_key), *map(pa.array, halves)]
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+            line, pair = line[at], mix(lines.hashes[at] * _STEP + lines.hashes[at + 1])
+            weight = weights.value[(lines.hashes >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)].astype(np.int64)
+            weight = weight[at] + weight[at + 1]
+            # A pair's second occurrence in a line counts as another pair.
+            order, again = _rank(mix(pair + line.astype(np.uint64) * _STEP))
+            pair[order] = mix(pair[order] + again.astype(np.uint64))
+            order, place = _rank(pair, weight, line)
+            size = lines.size[line[order]]
+            # A line with one word more may allow one edit more.
+            wanted = np.maximum(2 * _allowed(size, percent) + 1, 2 * _allowed(size + 1, percent))
+            order = order[place < wanted]
+            line = line[order]
+            columns = [pair[order].view(np.int64), lines.key[line], lines.size[line], high[line].view(np.int64), low[line].view(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["pair", "line_key", "size", "high", "low"])
 
     return run
 
 
-def _blocks(high: Column, low: Column, blocks: int) -> list[Column]:
-    per_half = blocks // 2
-    width = 64 // per_half
-    return [F.shiftrightunsigned(half, i * width).bitwiseAND((1 << width) - 1) for half in (high, low) for i in range(per_half)]
+def _may_be_near(a: str, b: str, percent: int) -> Column:
+    """Whether lengths and parities leave lines ``a`` and ``b`` a chance to be near; it never rejects near ones."""
+    allowed = F.expr(f"greatest({a}.size, {b}.size) * {100 - percent} div 100")
+    flipped = F.expr(f"bit_count({a}.high ^ {b}.high) + bit_count({a}.low ^ {b}.low)")
+    return (F.abs(F.col(f"{a}.size") - F.col(f"{b}.size")) <= allowed) & (flipped <= 2 * allowed)
 
 
-def near_lines(classes: DataFrame, blocks: int = BLOCKS) -> DataFrame:
-    """Pairs (a, b) of ``classes`` (line_key, high, low) whose fingerprints differ in fewer than ``blocks`` bits."""
-    cut = F.posexplode(F.array(*_blocks(F.col("high"), F.col("low"), blocks))).alias("block", "value")
-    dealt = classes.select("line_key", "high", "low", cut)
-    a, b = dealt.alias("a"), dealt.alias("b")
-    apart = F.bit_count(F.col("a.high").bitwiseXOR(F.col("b.high"))) + F.bit_count(F.col("a.low").bitwiseXOR(F.col("b.low")))
-    ours, theirs = (_blocks(F.col(f"{x}.high"), F.col(f"{x}.low"), blocks) for x in "ab")
-    # A pair that agrees on several blocks is taken at the first of them only.
-    earlier = F.lit(False)
-    for i, (x, y) in enumerate(zip(ours, theirs, strict=True)):
-        earlier = earlier | ((F.col("a.block") > i) & (x == y))
-    same = (F.col("a.block") == F.col("b.block")) & (F.col("a.value") == F.col("b.value"))
-    near = (F.col("a.line_key") < F.col("b.line_key")) & (apart < blocks) & ~earlier
-    return a.join(b, same & near).select(F.col("a.line_key").alias("a"), F.col("b.line_key").alias("b"))
+def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose wordings are near."""
+    a, b = (texts.select(F.col("line_key").alias(x), F.col("wording").alias(f"{x}_text")) for x in "ab")
+    allowed = F.expr(f"cast(greatest(length(a_text), length(b_text)) * {100 - percent} div 100 as int)")
+    compared = pairs.join(a, "a").join(b, "b").withColumn("allowed", allowed)
+    return compared.where(F.expr("levenshtein(a_text, b_text, allowed) >= 0")).select("a", "b")
+
+
+def near_lines(docs: DataFrame, texts_of: Callable[[DataFrame], DataFrame], least_words: int, percent: int) -> DataFrame:
+    """Links (a, b) that join all near lines of ``docs`` (text) into groups.
+
+    ``texts_of`` gives the wordings of a table of line keys.  Lines that share
+    a word pair are first held against one of them; only lines that this leaves
+    in different groups are then held against each other, so a group of n near
+    lines costs about n comparisons rather than n squared.
+    """
+    weights = docs.sparkSession.sparkContext.broadcast(word_weights(docs))
+    dealt = docs.select("text").mapInArrow(
+        _first_pairs(least_words, percent, weights), "pair bigint, line_key bigint, size bigint, high bigint, low bigint"
+    )
+    line = F.struct("line_key", "size", "high", "low")
+    sharing = Window.partitionBy("pair")
+    shared = stored(
+        dealt.select("pair", line.alias("a"), F.min(line).over(sharing).alias("b"), F.max("line_key").over(sharing).alias("last"))
+        .where("b.line_key != last").drop("last"),
+        "shared_pairs",
+    )
+    ends = F.col("a.line_key").alias("a"), F.col("b.line_key").alias("b")
+    to_first = stored(shared.where("a.line_key != b.line_key").where(_may_be_near("a", "b", percent)).select(*ends).distinct(), "near_first")
+    links = stored(_verified(to_first, texts_of(to_first), percent), "near_links")
+
+    grouped = shared.select("pair", "a").distinct().withColumn("node", F.col("a.line_key")).join(connected_components(links), "node", "left")
+    grouped = grouped.select("pair", "a", F.coalesce("component", "node").alias("component"))
+    apart = grouped.withColumn("low", F.min("component").over(sharing)).withColumn("high", F.max("component").over(sharing))
+    apart = stored(apart.where("low != high").select("pair", "a", "component"), "pairs_apart")
+    other = apart.select("pair", F.col("a").alias("b"), F.col("component").alias("other"))
+    rest = apart.join(other, (apart["pair"] == other["pair"]) & (F.col("component") < F.col("other")) & _may_be_near("a", "b", percent))
+    rest = stored(rest.select(*ends).distinct(), "near_rest")
+    return links.union(_verified(rest, texts_of(rest), percent))
 
 
 def drop_repeated_lines(
-    docs: DataFrame, least_words: int = LEAST_WORDS, similarity: float = SIMILARITY, blocks: int = BLOCKS
+    docs: DataFrame, least_words: int = LEAST_WORDS, percent: int = PERCENT
 ) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) without lines that an earlier document or line holds.
 
@@ -124,34 +216,22 @@ def drop_repeated_lines(
     """
     rows = docs.select(F.struct("*").alias("row"), "text", F.struct("doc_id", F.xxhash64("doc_id", "text").alias("hash")).alias("key"))
     key = rows.schema["key"].dataType.simpleString()
-    lines = stored(
-        rows.select("key", "text").mapInArrow(
-            _lines(least_words), f"key {key}, line bigint, line_key bigint, high bigint, low bigint"
-        ),
-        "lines",
-    )
-    classes = stored(
-        lines.groupBy("line_key").agg(
-            F.min(F.struct("key", "line")).alias("first"), F.max(F.struct("key", "line")).alias("last"),
-            F.first("high").alias("high"), F.first("low").alias("low"),
-        ),
-        "line_classes",
-    )
-    pairs = stored(near_lines(classes, blocks), "near_lines")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
-    where = classes.join(wanted, "line_key").groupBy("first.key").agg(F.collect_list(F.struct("line_key", "first.line")).alias("at"))
-    line = F.get(F.split("text", "\n"), F.col("at.line").cast("int"))
-    texts = stored(
-        rows.select("key", "text").join(where, "key").dropDuplicates(["key"])
-        .select("text", F.explode("at").alias("at")).select("at.line_key", line.alias("text"))
-        .mapInArrow(_one_sign_a_word, "line_key bigint, wording string"),
-        "line_texts",
-    )
-    a, b = (texts.select(F.col("line_key").alias(x), F.col("wording").alias(f"{x}_text")) for x in "ab")
-    allowed = F.floor((1 - similarity) * F.greatest(F.length("a_text"), F.length("b_text"))).cast("int")
-    compared = pairs.join(a, "a").join(b, "b").withColumn("allowed", allowed)
-    compared = compared.where(F.expr("levenshtein(a_text, b_text, allowed) >= 0"))
-    linked = connected_components(compared.select("a", "b")).withColumnRenamed("node", "line_key")
+    lines = stored(rows.select("key", "text").mapInArrow(_lines(least_words), f"key {key}, line bigint, line_key bigint"), "lines")
+    place = F.struct("key", "line")
+    classes = stored(lines.groupBy("line_key").agg(F.min(place).alias("first"), F.max(place).alias("last")), "line_classes")
+
+    def texts_of(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
+        where = classes.join(wanted, "line_key").groupBy("first.key").agg(F.collect_list(F.struct("line_key", "first.line")).alias("at"))
+        line = F.get(F.split("text", "\n"), F.col("at.line").cast("int"))
+        return stored(
+            rows.select("key", "text").join(where, "key").dropDuplicates(["key"])
+            .select("text", F.explode("at").alias("at")).select("at.line_key", line.alias("text"))
+            .mapInArrow(_one_sign_a_word, "line_key bigint, wording string"),
+            "line_texts",
+        )
+
+    linked = connected_components(near_lines(docs, texts_of, least_words, percent)).withColumnRenamed("node", "line_key")
 
     # Only classes that occur more than once or have near ones lose lines.
     grouped = classes.join(linked, "line_key", "left").where("component is not null or first != last")

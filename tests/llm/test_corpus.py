@@ -218,7 +218,43 @@ def test_repeated_lines_stay_once(spark):
     docs = spark.createDataFrame([(*r, "k") for r in rows], "doc_id bigint, text string, key string")
     found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert found[1] == rows[0][1] and found[2] == "own first line of text here" and found[6] == "short one"
-    assert found[4] is None and found[5] == ""
+    assert found[3] == "" and found[4] is None and found[5] == ""
+
+
+def _edits(a: list[str], b: list[str]) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_near_lines_match_all_pairs(spark):
+    rng = random.Random(11)
+    vocabulary = ["the", "of", "and", "to", *(f"w{i}" for i in range(60))]
+    lines = []
+    for size in [*range(5, 51), 5, 9, 10, 14, 15, 20]:
+        line = rng.choices(vocabulary, k=size)
+        lines.append(line)
+        for edits in (size // 5, size // 5, (size + 1) // 5, size // 5 + 1):
+            other = list(line)
+            for _ in range(edits):
+                at = rng.randrange(len(other))
+                other[at : at + rng.randint(0, 1)] = rng.choices(vocabulary, k=rng.randint(0, 1))
+            if len(other) >= 5:
+                lines.append(other)
+    rng.shuffle(lines)
+    group = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            longer = max(len(a), len(b))
+            if group[i] != group[j] and 5 * abs(len(a) - len(b)) <= longer and 5 * _edits(a, b) <= longer:
+                old, new = sorted((group[i], group[j]), reverse=True)
+                group = [new if g == old else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id bigint, text string")
+    kept = {r.doc_id for r in line_dedup.drop_repeated_lines(docs).where("text != ''").collect()}
+    assert kept == set(group)
 
 
 def test_empty_tables_give_empty_results(spark):
