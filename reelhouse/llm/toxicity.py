@@ -36,7 +36,7 @@ _SIGNS = re.escape("".join(LOOK_ALIKES))
 #: Letters set apart one by one, letters mixed with signs, and letters repeated three times or more.
 DISGUISED = re.compile(
     rf"(?<![\w@$])(?:[a-z{_SIGNS}][ ._*-]){{3,}}[a-z{_SIGNS}](?![\w@$])"
-    rf"|(?<![a-z{_SIGNS}])(?=[a-z{_SIGNS}]*?[{_SIGNS}][a-z])[a-z{_SIGNS}]{{3,}}(?<![!|+])"
+    rf"|(?<![a-z{_SIGNS}])(?=[{_SIGNS}]*[a-z])(?=[a-z]*[{_SIGNS}])[a-z{_SIGNS}]{{3,}}(?<![!|+])"
     r"|(?<![a-z])(?=[a-z]*?([a-z])\1\1)[a-z]+"
 )
 _LETTERS = 27
@@ -97,9 +97,9 @@ def decode(span: str, model: np.ndarray) -> str:
 
 
 def _suspicious() -> tuple[np.ndarray, np.ndarray]:
-    """Bytes that are letters, and bytes of signs that may stand for one."""
+    """Bytes that are letters, and single bytes that are signs that may stand for one."""
     letters, signs = _character_classes() > 0, np.zeros(256, bool)
-    signs[[ord(c) for c in LOOK_ALIKES if ord(c) < 128] + [0xE2]] = True
+    signs[[ord(c) for c in LOOK_ALIKES if ord(c) < 128]] = True
     return letters, signs
 
 
@@ -112,8 +112,10 @@ def _disguised_lines(texts: pa.Array) -> dict[int, set[int]]:
     raw = np.where(letters[raw], raw | 32, raw)
     letter, sign = letters[raw], signs[raw]
     hit = np.zeros(len(raw), bool)
-    hit[1:] = letter[1:] & sign[:-1]
+    hit[1:] = (letter[1:] & sign[:-1]) | (sign[1:] & letter[:-1])
     hit[2:] |= letter[2:] & (raw[2:] == raw[1:-1]) & (raw[1:-1] == raw[:-2])
+    # The euro sign takes three bytes, so every line that holds one is looked at.
+    hit[2:] |= (raw[:-2] == 0xE2) & (raw[1:-1] == 0x82) & (raw[2:] == 0xAC)
     # Four letters or signs, each followed by a separator but for the last.
     one = letter | sign
     apart = one[:-1] & np.isin(raw[1:], _SEPARATORS)

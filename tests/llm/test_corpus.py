@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -195,6 +196,19 @@ def test_disguised_words_are_restored_and_scored(spark, docs):
     assert scores[1000] >= 0.5 and scores[1001] >= 0.5 and scores[1002] < 0.5 and scores[1003] < 0.5
 
 
+def test_every_disguised_word_reaches_the_decoder():
+    # Disguised words made up for the test.
+    words = ["a$$", "idi07", "id€ot", "€di", "di€", "i € i o", "b.a.d.€", "d1m", "soooo", "x y z w", "A$$", "plain"]
+    rng = random.Random(4)
+    words += ["".join(rng.choices("abI01$€!| .-é", k=rng.randint(1, 9))) for _ in range(3000)]
+    found = toxicity._disguised_lines(pa.array(["\n".join(words), *words]))
+    matching = {i for i, w in enumerate(words) if toxicity.DISGUISED.search(w.lower())}
+    assert set(range(11)) <= matching and 11 not in matching
+    assert matching <= found[0] and all(found.get(i + 1) == {0} for i in matching)
+    even = np.zeros((27, 27, 27))
+    assert toxicity.restore(pa.array(["you a$$", "an id€ot", "b4dd7"]), even).to_pylist() == ["you ass", "an ideot", "baddt"]
+
+
 def test_licences_are_placed(spark):
     texts = [None, "", "x Under the MIT-License under the mit license", "cc by cc by nc", licence_scan.TEMPLATES["isc-text"].replace("any", "every")]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
