@@ -1,15 +1,15 @@
 """Log10 probabilities of texts under an n-gram model held in a Bloom filter.
 
 The filter stores logarithmically quantised counts: an n-gram whose count
-reaches ``least * 2 ** (q - 1)`` is entered once for each level 1 to q.  Workers
+reaches ``2 ** (q - 1)`` is entered once for each level 1 to q.  Workers
 get the filter by broadcast and read a count back by probing level after level
 until one is missing.  Smoothing mixes the word pair's estimate with the word's
 own add-one probability.
 
-The model keeps every n-gram that makes up at least ``share`` of the training
-tokens, so at most ``1 / share`` n-grams of each length and twice as many
-entries exist whatever the corpus size.  That bounds the broadcast; the counts
-themselves are taken over all training texts.
+Every n-gram of the training texts is entered, and the filter grows with them.
+It is broadcast in segments of bounded size; with more than one, each segment
+has its own pass over the texts, and the levels found are put together before
+scoring.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,11 @@ from pyspark.sql import functions as F
 from reelhouse.llm.stored import stored
 from reelhouse.llm.words import UNSPACED, mix, slices, split_words, word_hashes
 
-FILTER_BITS = 1 << 28
+#: Filter bits per training token, for a word and a pair; an n-gram has no more entries than occurrences.
+TOKEN_BITS = 16
+#: Bytes of the filter that are broadcast at a time.
+SEGMENT_BYTES = 128 << 20
 PROBES = 3
-#: Share of the training tokens from which an n-gram is kept.
-KEPT_SHARE = 1e-7
 #: Words of at least this share are looked up exactly; there are at most a million.
 FREQUENT_SHARE = 1e-6
 PAIR_WEIGHT = 0.2
@@ -117,14 +119,14 @@ def _bit_places(keys: np.ndarray, level: int, bits: int) -> Iterator[np.ndarray]
         yield ((mix(seed + np.uint64(k)) >> np.uint64(32)) * np.uint64(bits) >> np.uint64(32)).astype(np.int64)
 
 
-def _filter_segment(least: int, bits: int):
+def _filter_bucket(bits: int):
     def run(key: tuple, table: pa.Table) -> pa.Table:
         packed = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint8).reshape(-1, 5)
         keys = np.zeros((len(packed), 8), np.uint8)
         keys[:, :5] = packed
         counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.int32).astype(np.int64)
         keys, counts = _tally(keys.view(np.uint64).ravel(), counts)
-        segment, level, floor = np.zeros(bits, bool), 1, least
+        segment, level, floor = np.zeros(bits, bool), 1, 1
         while len(keys := keys[counts >= floor]):
             counts = counts[counts >= floor]
             for places in _bit_places(keys, level, bits):
@@ -136,35 +138,50 @@ def _filter_segment(least: int, bits: int):
 
 
 @dataclass
-class CountFilter:
-    """The broadcast model: filter bits, exact counts of frequent words, and corpus totals."""
+class Segment:
+    """Filter bits of consecutive buckets, ``size`` bits each."""
 
     bits: np.ndarray
-    bucket_bits: int
-    least: int
-    frequent: np.ndarray
-    frequent_counts: np.ndarray
-    tokens: int
-    distinct: int
+    first_bucket: int
+    size: int
 
-    def levels(self, hashes: np.ndarray) -> np.ndarray:
-        """Quantised count level of each n-gram hash, 0 if it is not held."""
-        keys = hashes >> np.uint64(64 - self.bucket_bits - _KEY_BITS)
-        bucket = (keys >> np.uint64(_KEY_BITS)).astype(np.int64)
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """Quantised count level of each n-gram key of these buckets, 0 if it was never seen."""
+        bucket = (keys >> np.uint64(_KEY_BITS)).astype(np.int64) - self.first_bucket
         keys = keys & np.uint64((1 << _KEY_BITS) - 1)
-        size = len(self.bits) * 8 >> self.bucket_bits
-        found, left = np.zeros(len(keys), np.int64), np.arange(len(keys))
+        found, left = np.zeros(len(keys), np.uint8), np.arange(len(keys))
         level = 1
         while len(left):
             held = np.ones(len(left), bool)
-            for places in _bit_places(keys[left], level, size):
-                at = bucket[left] * size + places
+            for places in _bit_places(keys[left], level, self.size):
+                at = bucket[left] * self.size + places
                 held &= (self.bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
             left = left[held]
             found[left] = level
             level += 1
         return found
 
+
+@dataclass
+class Totals:
+    """What every pass knows: how buckets are dealt, exact counts of frequent words, and corpus totals."""
+
+    bucket_bits: int
+    segment_buckets: int
+    frequent: np.ndarray
+    frequent_counts: np.ndarray
+    tokens: int
+    distinct: int
+
+    def sought(self, tokens: np.ndarray, exact: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keys to look up, their places (two a token: the word, the pair it ends) and their segments."""
+        grams, wanted = np.zeros((len(tokens), 2), np.uint64), np.zeros((len(tokens), 2), bool)
+        grams[:, 0], grams[1:, 1] = mix(tokens), _pairs(tokens[:-1], tokens[1:])
+        wanted[:, 0], wanted[:, 1] = (exact < 0) & (tokens != START), tokens != START
+        at = np.flatnonzero(wanted)
+        keys = grams.ravel()[at] >> np.uint64(64 - self.bucket_bits - _KEY_BITS)
+        return keys, at, (keys >> np.uint64(_KEY_BITS)).astype(np.int64) // self.segment_buckets
+
     def exact(self, words: np.ndarray) -> np.ndarray:
         """Training count of frequent words, -1 for others."""
         if not len(self.frequent):
@@ -173,25 +190,51 @@ class CountFilter:
         return np.where(self.frequent[at] == words, self.frequent_counts[at], -1)
 
 
-def _score(model):
+def _probe(model, segment, number: int):
+    """Levels of each text's n-grams that lie in one segment, in the order of the text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: Totals = model.value
+        for part in slices(batches):
+            tokens, first = _token_stream(part.column("text"))
+            keys, at, where = held.sought(tokens, held.exact(tokens))
+            keys, at = keys[where == number], at[where == number]
+            offsets = np.searchsorted(at, 2 * first).astype(np.int32)
+            levels = pa.Array.from_buffers(
+                pa.binary(), len(part), [None, pa.py_buffer(offsets), pa.py_buffer(segment.value.levels(keys))]
+            )
+            numbers = pa.array(np.full(len(part), number))
+            yield pa.RecordBatch.from_arrays([part.column("text_key"), numbers, levels], names=["text_key", "segment", "levels"])
+
+    return run
+
+
+def _score(model, segment=None):
+    """Scores from the only segment, or from the column ``levels`` with what each segment's pass found."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: CountFilter = model.value
+        held: Totals = model.value
         rng = np.random.default_rng()
         for part in slices(batches):
             tokens, first = _token_stream(part.column("text"))
             exact = held.exact(tokens)
             known = exact >= 0
             rare = ~known & (tokens != START)
-            level = np.zeros(len(tokens), np.int64)
-            level[rare] = held.levels(mix(tokens[rare]))
-            low = np.where(known, exact, np.where(level > 0, held.least << np.maximum(level - 1, 0), 0))
-            high = np.where(known, exact, held.least << level)
+            keys, at, where = held.sought(tokens, exact)
+            levels = np.zeros(2 * len(tokens), np.int64)
+            if segment is not None:
+                levels[at] = segment.value.levels(keys)
+            else:
+                for number, found in enumerate(zip(*part.column("levels").to_pylist(), strict=True)):
+                    levels[at[where == number]] = np.frombuffer(b"".join(found), np.uint8)
+            level, pair = levels[0::2], levels[1::2]
+            low = np.where(known, exact, np.where(level > 0, 1 << np.maximum(level - 1, 0), 0))
+            high = np.where(known, exact, 1 << level)
             high[tokens == START] = max(1, held.exact(np.array([END]))[0])
             total = held.tokens + held.distinct + 1
             single = (low + 1) / total
-            pair = held.levels(_pairs(tokens[:-1], tokens[1:]))
             share = np.zeros(len(tokens))
-            share[1:] = np.minimum(1.0, np.where(pair > 0, held.least << np.maximum(pair - 1, 0), 0) / high[:-1])
+            share[1:] = np.minimum(1.0, np.where(pair > 0, 1 << np.maximum(pair - 1, 0), 0)[1:] / high[:-1])
             logs = np.log10(PAIR_WEIGHT * share + (1 - PAIR_WEIGHT) * single)
             logs[tokens == START] = 0
             base = np.where(known, np.log10(np.maximum(exact, 0) + 1.0), 0.0)
@@ -216,7 +259,7 @@ def _score(model):
     return run
 
 
-def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
+def score_texts(docs: DataFrame, held_out: str = "held_out", segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text, and a boolean column that marks held-out rows).
 
     Rows whose flag is not true train the model.  Returns doc_id, held_out,
@@ -239,24 +282,44 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
 
     # Buckets follow the corpus, so that none holds more keys than a task can sort.
     bucket_bits = min(20, max(4, math.ceil(math.log2(max(1, 2 * tokens / _BUCKET_KEYS)))))
-    least = max(1, math.ceil(tokens * KEPT_SHARE))
-    segments = (
+    size = 8 * math.ceil(max(1 << 16, TOKEN_BITS * tokens) / (8 << bucket_bits))
+    buckets = stored(
         train.mapInArrow(_count_ngrams(bucket_bits), "bucket bigint, keys binary, counts binary")
         .groupBy("bucket")
-        .applyInArrow(_filter_segment(least, FILTER_BITS >> bucket_bits), "bucket bigint, bits binary")
+        .applyInArrow(_filter_bucket(size), "bucket bigint, bits binary"),
+        "filter_buckets",
     )
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    size = len(bits) >> bucket_bits
-    for row in segments.toLocalIterator():
-        bits[row.bucket * size : (row.bucket + 1) * size] = np.frombuffer(row.bits, np.uint8)
+    each = min(1 << bucket_bits, max(1, 8 * segment_bytes // size))
     model = spark.sparkContext.broadcast(
-        CountFilter(bits, bucket_bits, least, words[order], frequent["n"].to_numpy(np.int64)[order], tokens, distinct)
+        Totals(bucket_bits, each, words[order], frequent["n"].to_numpy(np.int64)[order], tokens, distinct)
     )
 
+    def segment(number: int):
+        bits = np.zeros(each * size // 8, np.uint8)
+        for row in buckets.where(F.col("bucket").between(number * each, (number + 1) * each - 1)).toLocalIterator():
+            at = (row.bucket - number * each) * size // 8
+            bits[at : at + size // 8] = np.frombuffer(row.bits, np.uint8)
+        return spark.sparkContext.broadcast(Segment(bits, number * each, size))
+
+    segments = math.ceil((1 << bucket_bits) / each)
+    if segments == 1:
+        score = _score(model, segment(0))
+    else:
+        score = _score(model)
+        docs = docs.withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
+        passes = []
+        for number in range(segments):
+            held = segment(number)
+            found = docs.select("text_key", "text").mapInArrow(_probe(model, held, number), "text_key bigint, segment bigint, levels binary")
+            passes.append(stored(found.dropDuplicates(["text_key"]), "segment_levels"))
+            held.destroy()
+        levels = reduce(DataFrame.union, passes).groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("segment", "levels"))).alias("found"))
+        docs = docs.join(levels.select("text_key", F.col("found.levels").alias("levels")), "text_key").drop("text_key")
+
     kind = dict(docs.dtypes)["doc_id"]
     scored = stored(
         docs.mapInArrow(
-            _score(model),
+            score,
             f"row bigint, doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, "
             "base_score double, score double, rare array<bigint>",
         ),

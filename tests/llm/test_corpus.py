@@ -84,6 +84,19 @@ def test_model_base_scores_are_exact_and_probabilities_add_up(docs):
         assert r.score < 0
 
 
+def test_rare_pairs_stay_known_in_a_large_corpus(spark):
+    rows = [*((i, "x " * 4_000_000, False) for i in range(3)), (3, "one two three four", False), (4, "one two three four", True), (5, "one three two four", True)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, held_out boolean")
+    scores = {r.doc_id: r.score for r in score_texts(docs).where("held_out").collect()}
+    assert scores[4] > scores[5] + 10
+
+
+def test_segments_of_the_filter_add_up(docs):
+    flagged = docs.withColumn("held_out", F.col("doc_id") % 5 == 2)
+    whole, parts = ({r.doc_id: r.score for r in score_texts(flagged, **size).collect()} for size in ({}, {"segment_bytes": 30_000}))
+    assert whole.keys() == parts.keys() and all(math.isclose(whole[i], parts[i], rel_tol=1e-9) for i in whole)
+
+
 def test_plans_place_every_piece_without_gaps():
     rng = random.Random(5)
     for _ in range(300):
