@@ -147,7 +147,7 @@ def test_contamination_matches_a_window_scan(spark, docs):
     texts = _texts()
     items = [(1, texts[7]), (2, "one, TWO!"), (3, None), (4, " ".join(_words(texts[10])[5:40])), (5, "w1é nowhere")]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
-    found = {r.doc_id: tuple(r)[1:] for r in phrase_index.contamination(docs, benchmark).collect()}
+    found = {r.doc_id: tuple(r)[1:6] for r in phrase_index.contamination(docs, benchmark).collect()}
     windows = defaultdict(set)
     for item, text in items:
         w = _words(text, ALPHANUMERIC)
@@ -164,6 +164,17 @@ def test_contamination_matches_a_window_scan(spark, docs):
         assert found[i] == (len(w), len(hit), len(ids), digest, bool(hit) and 20 * len(hit) >= len(w))
 
 
+def test_passages_with_a_word_more_or_less_match_by_proximity(spark):
+    passage = [f"p{i}" for i in range(13)]
+    texts = [passage, [*passage[:6], "new", *passage[6:]], [*passage[:6], *passage[7:]], [*passage[:4], *passage[9:]], passage[::-1]]
+    rows = [(i, " ".join(["before", "it", *t, "after"])) for i, t in enumerate(texts)]
+    items = spark.createDataFrame([(1, " ".join(passage)), (2, " ".join(["unused", *passage[:12]]))], "item_id bigint, text string")
+    for chosen in (rows, rows[1:2], rows[2:3]):
+        docs = spark.createDataFrame(chosen, "doc_id bigint, text string")
+        found = {r.doc_id: (r.n_items, r.n_near_items > 0) for r in phrase_index.contamination(docs, items).collect()}
+        assert found == {i: (int(i == 0), i < 3) for i, _ in chosen}
+
+
 def test_secrets_are_placed_and_scanned_once(spark):
     # Credentials made up for the test.
     texts = [None, "", "é token = \"abcdefgh12\" and TOKEN: short", "AKIA" + "Q" * 16 + " " + "0f" * 20, "password: token: abcdefgh99"]
