@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.collocations import collocations
+from reelhouse.llm.digest_index import find_copies
 from reelhouse.llm.jaccard_join import jaccard_groups
 from reelhouse.llm.licence_scan import scan_licences
 from reelhouse.llm.line_dedup import drop_repeated_lines
@@ -17,7 +19,9 @@ from reelhouse.llm.packing import pack_documents
 from reelhouse.llm.phrase_index import contamination
 from reelhouse.llm.quality_rules import judge_quality
 from reelhouse.llm.secret_ledger import secret_findings
+from reelhouse.llm.token_alignment import align_tokenizers
 from reelhouse.llm.toxicity import toxicity_scores
+from reelhouse.sources.storage import job_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +78,21 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without lines that an earlier one holds."""
     return drop_repeated_lines(_table(spark, folder, "documents"))
+
+
+def exact_copies(spark: SparkSession, folder: str, index_dir: str | None = None) -> DataFrame:
+    """Which documents repeat another text, new documents being held against the index in ``index_dir``.
+
+    Without a folder the documents start an index of their own.
+    """
+    return find_copies(_table(spark, folder, "documents"), index_dir or job_dir(spark, "digest_index"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in each document."""
+    return align_tokenizers(_table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of two or three words in each language, a row per phrase."""
+    return collocations(_table(spark, folder, "documents"))
