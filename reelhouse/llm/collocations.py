@@ -1,13 +1,13 @@
 """Phrases whose words stand together more often than chance, by the stripes pattern.
 
-Each prefix of up to two words keys a counter of the words that follow it.
-Tasks count their own texts first, and adding up equal entries merges the
-stripes of all tasks.  The merged stripes hold everything at once: an entry is
-a phrase's count, the entry of a prefix is that prefix's total, and the largest
-entry below a prefix is the count of its most frequent extension.
-
-No phrase is more frequent than the word pairs in it.  Pairs are therefore
-counted first, and only pairs that occur often enough enter stripes.
+Each word keys a stripe: a counter of the words that follow it, two at a time.
+Tasks count the stripes of their own texts, and adding up equal entries merges
+them.  The merged stripes hold everything at once: an entry is the count of a
+phrase of three words, the sum of a prefix's entries is that prefix's total, and
+its largest entry is the count of its most frequent extension.
+
+The stripe of a common word is dealt out by its second words.  What is then left
+together is one word pair, with an entry for each distinct word after it.
 """
 
 from __future__ import annotations
@@ -16,19 +16,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.stored import stored
-from reelhouse.llm.words import Words, mix, ngram_hashes, slices, split_words, text_bytes, word_hashes
+from reelhouse.llm.words import Words, mix, slices, split_words, text_bytes, word_hashes
 
 #: Bytes that end a piece of text; no phrase spans them.
 _BREAK = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 _WORD = ~(_BREAK | np.isin(np.arange(256), [0x20, 0x09]))
-#: Bits of the filter of frequent pairs.  It lets every frequent pair pass; more bits let fewer others pass.
-_FILTER_BITS = 26
-#: Entries that a task adds up before it passes them on.
-_HELD = 1 << 22
+#: Entries that a task adds up before it passes them on, and rows that it passes on at a time.
+_HELD = 1 << 21
+_ROWS = 1 << 14
+#: Candidates of a language are first ranked in this many groups.
+_GROUPS = 64
 
 
 def _words(part: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -46,64 +47,51 @@ def _words(part: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
     return words, keys, last
 
 
-def _added(columns: list[np.ndarray], counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Equal rows of ``columns`` put together and their counts added up."""
-    order = np.lexsort(columns)
-    columns = [c[order] for c in columns]
-    new = np.ones(len(order), bool)
-    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
-    at = np.flatnonzero(new)
-    return [c[at] for c in columns], np.add.reduceat(counts[order], at) if len(at) else counts
-
-
-def _counted(entries, names: list[str]):
-    """A task that adds up the entries of its texts; ``entries`` gives the key columns of some texts."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, counts = [np.zeros(0, np.uint64) for _ in names], np.zeros(0, np.int64)
-
-        def batch() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in held), pa.array(counts)], names=[*names, "n"])
-
-        for part in slices(batches):
-            more = entries(part)
-            more, n = _added(more, np.ones(len(more[0]), np.int64))
-            held = [np.concatenate(pair) for pair in zip(held, more, strict=True)]
-            counts = np.concatenate([counts, n])
-            if len(counts) > _HELD:
-                held, counts = _added(held, counts)
-            if len(counts) > _HELD // 2:
-                yield batch()
-                held, counts = [c[:0] for c in held], counts[:0]
-        held, counts = _added(held, counts)
-        yield batch()
-
-    return run
-
-
-def _pairs(part: pa.RecordBatch) -> list[np.ndarray]:
+def _entries(part: pa.RecordBatch) -> np.ndarray:
+    """Each word that another one follows, with that word and the next one, 0 if there is none."""
     _, keys, last = _words(part)
-    return [ngram_hashes(keys, 2)[~last[:-1]]]
+    at = np.flatnonzero(~last)
+    next_ = np.zeros(len(at), np.uint64)
+    more = ~last[at + 1]
+    next_[more] = keys[at[more] + 2]
+    return np.stack([keys[at], keys[at + 1], next_])
 
 
-def _stripes(frequent):
-    """Entries (before, prefix, next): 0 stands for no word."""
+def _stripes_of(entries: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``entries`` as stripes with equal entries added up.
 
-    def entries(part: pa.RecordBatch) -> list[np.ndarray]:
-        _, keys, last = _words(part)
-        pair = ngram_hashes(keys, 2)
-        place = pair & np.uint64((1 << _FILTER_BITS) - 1)
-        passes = (frequent.value[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1)
-        two = ~last[:-1] & (passes > 0)
-        three = two[:-1] & two[1:]
-        none = np.zeros(np.count_nonzero(two), np.uint64)
-        return [
-            np.concatenate([none, keys[:-2][three]]),
-            np.concatenate([keys[:-1][two], keys[1:-1][three]]),
-            np.concatenate([keys[1:][two], keys[2:][three]]),
-        ]
+    They are sorted by a hash that starts with bits of the first word.  Where two
+    hashes agree by chance an entry may appear twice, which merging puts right.
+    """
+    part = entries[1] >> np.uint64(60)
+    low = mix(entries[1] ^ mix(entries[2])) >> np.uint64(32)
+    order = np.argsort((entries[0] & np.uint64(0xFFFFFFF000000000)) | part << np.uint64(32) | low)
+    entries, part = entries[:, order], part[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (entries[:, 1:] != entries[:, :-1]).any(axis=0)
+    at = np.flatnonzero(new)
+    counts, (first, second, next_), part = np.diff(np.append(at, len(order))), entries[:, at], part[at]
+    new = np.ones(len(at), bool)
+    new[1:] = (first[1:] != first[:-1]) | (part[1:] != part[:-1])
+    starts = np.flatnonzero(new)
+    bounds = pa.array(np.append(starts, len(at)).astype(np.int32))
+    lists = (pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (second.view(np.int64), next_.view(np.int64), counts.astype(np.int32)))
+    stripes = pa.RecordBatch.from_arrays(
+        [pa.array(first[starts].view(np.int64)), pa.array(part[starts].astype(np.int32)), *lists], names=["first", "part", "second", "next", "n"]
+    )
+    for row in range(0, len(stripes), _ROWS):
+        yield stripes.slice(row, _ROWS)
 
-    return entries
+
+def _stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[np.ndarray] = []
+    for part in slices(batches):
+        held.append(_entries(part))
+        if sum(e.shape[1] for e in held) > _HELD:
+            yield from _stripes_of(np.concatenate(held, axis=1))
+            held = []
+    if held:
+        yield from _stripes_of(np.concatenate(held, axis=1))
 
 
 def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,14 +106,15 @@ def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, names=["key", "lang", "word", "n"])
 
 
-def _bits(hashes: DataFrame) -> np.ndarray:
-    """A bit set of fixed size with the low bits of every ``hash``."""
-    place = F.col("hash").bitwiseAND(F.lit((1 << _FILTER_BITS) - 1))
-    bit = F.expr("shiftleft(1L, cast(hash & 63 as int))")
-    rows = hashes.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    out = np.zeros(1 << (_FILTER_BITS - 6), np.uint64)
-    out[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
-    return out
+def _merged(stripes: DataFrame, least_count: int) -> DataFrame:
+    """(first, second, next, n) of each frequent phrase; next is 0 for a pair."""
+    key = ["first", "part", "second", "next"]
+    entries = stripes.repartition("first", "part").select("first", "part", F.inline(F.arrays_zip("second", "next", "n")))
+    triples = entries.groupBy(*key).agg(F.sum("n").alias("n"))
+    # Every entry counts towards its pair as well.
+    counts_for = F.when((F.col("next") != 0) & (F.col("n") >= least_count), F.array("next", F.lit(0))).otherwise(F.array(F.lit(0).cast("bigint")))
+    phrases = triples.select("first", "part", "second", F.explode(counts_for).alias("next"), "n").groupBy(*key).agg(F.sum("n").alias("n"))
+    return phrases.where(F.col("n") >= least_count).drop("part")
 
 
 def collocations(docs: DataFrame, least_count: int = 10, first: int = 2000, subsumed_percent: int = 50) -> DataFrame:
@@ -141,32 +130,30 @@ def collocations(docs: DataFrame, least_count: int = 10, first: int = 2000, subs
     and score.  A null lang is ``und``; null and empty texts have no words;
     repeated rows count each; other columns are ignored.
     """
-    spark = docs.sparkSession
     texts = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    pairs = texts.mapInArrow(_counted(_pairs, ["hash"]), "hash bigint, n bigint")
-    frequent = pairs.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
-    passing = spark.sparkContext.broadcast(_bits(frequent))
-
-    key = ["before", "prefix", "next"]
-    phrases = texts.mapInArrow(_counted(_stripes(passing), key), "before bigint, prefix bigint, next bigint, n bigint")
-    phrases = stored(phrases.groupBy(*key).agg(F.sum("n").alias("n")).where(F.col("n") >= least_count), "stripes")
+    stripes = texts.mapInArrow(_stripes, "first bigint, part int, second array<bigint>, next array<bigint>, n array<int>")
+    phrases = stored(_merged(stripes, least_count), "phrases")
     words = texts.mapInArrow(_vocabulary, "key bigint, lang string, word string, n bigint")
     words = stored(words.groupBy("key", "lang", "word").agg(F.sum("n").alias("n")), "vocabulary")
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
 
-    # A part is a word (prefix 0) or a pair; both are looked up in one table.
-    word_counts = words.where(F.col("n") >= least_count).select(F.lit(0).cast("bigint").alias("prefix"), F.col("key").alias("next"), "n")
-    parts = word_counts.union(phrases.where("before = 0").select("prefix", "next", "n"))
-    left, right = (parts.select(F.struct("prefix", "next").alias(side), F.col("n").alias(count)) for side, count in (("left", "l"), ("right", "r")))
+    # Parts of a phrase are words (second is 0) and pairs, looked up in one table.
+    none = F.lit(0).cast("bigint")
+    parts = words.where(F.col("n") >= least_count).select(F.struct(F.col("key").alias("first"), none.alias("second")).alias("part"), "n").union(
+        phrases.where("next = 0").select(F.struct("first", "second"), "n")
+    )
+    left, right = (parts.select(F.col("part").alias(side), F.col("n").alias(count)) for side, count in (("left", "l"), ("right", "r")))
 
-    def part(a, b):
-        return F.struct(F.col(a).alias("prefix") if a else F.lit(0).cast("bigint").alias("prefix"), F.col(b).alias("next"))
+    def part(first: str, second: str | None = None) -> Column:
+        return F.struct(F.col(first).alias("first"), (F.col(second) if second else none).alias("second"))
 
-    def cut(words_before, a, b):
-        return F.struct(F.lit(words_before).alias("k"), a.alias("left"), b.alias("right"))
+    def cut(k: int, left: Column, right: Column) -> Column:
+        return F.struct(F.lit(k).alias("k"), left.alias("left"), right.alias("right"))
 
-    cuts = F.when(F.col("before") == 0, F.array(cut(1, part(None, "prefix"), part(None, "next")))).otherwise(
-        F.array(cut(1, part(None, "before"), part("prefix", "next")), cut(2, part("before", "prefix"), part(None, "next")))
+    key = ["first", "second", "next"]
+    is_pair = F.col("next") == 0
+    cuts = F.when(is_pair, F.array(cut(1, part("first"), part("second")))).otherwise(
+        F.array(cut(1, part("first"), part("second", "next")), cut(2, part("first", "second"), part("next")))
     )
     # In decimals, since the products may pass 64 bits.
     score = F.expr("(1000000 * cast(a as decimal(16,0)) * cast(a as decimal(15,0))) div (cast(l as decimal(18,0)) * cast(r as decimal(18,0)))")
@@ -175,24 +162,24 @@ def collocations(docs: DataFrame, least_count: int = 10, first: int = 2000, subs
         .join(left, "left").join(right, "right")
         .groupBy(*key, "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("best"))
     )
-    inner = F.array(part("before", "prefix"), part("prefix", "next"))
-    longer = phrases.where("before != 0").select(F.explode(inner).alias("inner"), "n").groupBy("inner").agg(F.max("n").alias("longer"))
-    own = F.when(F.col("before") == 0, F.struct("prefix", "next"))
+    inner = F.array(part("first", "second"), part("second", "next"))
+    longer = phrases.where(~is_pair).select(F.explode(inner).alias("inner"), "n").groupBy("inner").agg(F.max("n").alias("longer"))
     kept = (
-        scored.withColumn("inner", own).join(longer, "inner", "left")
+        scored.withColumn("inner", F.when(is_pair, part("first", "second"))).join(longer, "inner", "left")
         .where(F.coalesce(100 * F.col("longer") < subsumed_percent * F.col("a"), F.lit(True)))
         .select(*key, "a", "best.*")
     )
 
     # Wordings are needed for the phrases near the top only; ties all come along.
-    wording = words.select("key", "word", "lang")
-    placed = kept.join(wording.select(F.col("key").alias("next"), "lang", F.col("word").alias("third")), "next")
-    by_score = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
-    top = stored(placed.withColumn("place", F.rank().over(by_score)).where(F.col("place") <= first).drop("place"), "top_phrases")
-    named = top.join(wording.select(F.col("key").alias("prefix"), F.col("word").alias("second")), "prefix").join(
-        wording.select(F.col("key").alias("before"), F.col("word").alias("first")), "before", "left"
-    )
-    phrase = F.concat_ws(" ", "first", "second", "third").alias("phrase")
+    top = kept.join(words.select(F.col("key").alias("first"), "lang", F.col("word").alias("word1")), "first")
+    top = top.withColumn("group", F.pmod(F.xxhash64(*key), F.lit(_GROUPS)))
+    for within in (["lang", "group"], ["lang"]):
+        by_score = Window.partitionBy(*within).orderBy(F.desc("score"), F.desc("a"))
+        top = top.withColumn("place", F.rank().over(by_score)).where(F.col("place") <= first)
+    named = stored(top, "top_phrases")
+    for number, name in ((2, "second"), (3, "next")):
+        named = named.join(words.select(F.col("key").alias(name), F.col("word").alias(f"word{number}")), name, "left")
+    phrase = F.concat_ws(" ", "word1", "word2", "word3").alias("phrase")
     ranked = named.select("lang", phrase, "a", "l", "r", "score").withColumn(
         "rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")).cast("bigint")
     )
