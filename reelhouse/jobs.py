@@ -514,6 +514,16 @@ def ingest_catalog(spark, tables_dir):
     return storage.read_version(spark, out, "movies")
 
 
+def import_csv_catalog(spark, csv_dir, run_dir=None):
+    """The movies table loaded from the raw files movies.csv, credits.csv and feed.csv of ``csv_dir``.
+
+    All three tables are written to ``run_dir``, ready for the other jobs.
+    """
+    files = {name: f"{csv_dir.rstrip('/')}/{name}.csv" for name in ingest_plans.CSV_TABLES}
+    tables = ingest_plans.import_csv_catalog(spark, files, run_dir or storage.job_dir(spark, "import_csv_catalog"))
+    return _t(spark, tables, "movies")
+
+
 def ingest_provider_snapshots(spark, tables_dir):
     out = storage.job_dir(spark, "ingest_provider_snapshots")
     logs = {

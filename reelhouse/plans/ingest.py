@@ -17,6 +17,7 @@ from reelhouse.functions import nested
 from reelhouse.operators.rows import side_by_side
 from reelhouse.schemas import CREDIT_LIST_COLUMNS, MOVIE_LIST_COLUMNS, TABLE_SCHEMAS
 from reelhouse.sources import provider, storage
+from reelhouse.sources.tables import read_catalog_csv
 
 MOVIE_SCALARS = [
     "row_ord", "id", "title", "original_title", "original_language", "overview", "tagline", "homepage",
@@ -97,6 +98,21 @@ def ingest_catalog(
     )
 
 
+CSV_TABLES = ("movies", "credits", "feed")
+
+
+def import_csv_catalog(spark: SparkSession, files: dict[str, str], version_dir: str) -> str:
+    """Load raw CSV files of the catalog and a feed into tables, and return the folder that holds them.
+
+    ``files`` gives the path of each of movies, credits and feed.  The files need
+    no row numbers: records are numbered from 0 in file order.  The folder has
+    the layout that every job reads, ``<name>.parquet`` for each table.
+    """
+    tables = {f"{name}.parquet": read_catalog_csv(spark, files[name], TABLE_SCHEMAS[name]) for name in CSV_TABLES}
+    storage.write_version(spark, version_dir, tables, inputs=files.values())
+    return storage.table_location(spark, version_dir, "movies.parquet").rpartition("/")[0]
+
+
 LOG_TABLES = {
     "search": ("search_responses", provider.SEARCH_KEY, provider.search_hits, "search_hits"),
     "listing": ("listing_responses", provider.LISTING_KEY, provider.listing_entries, "listing_entries"),

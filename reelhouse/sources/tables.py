@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelhouse.operators.numbering import consecutive_numbers
 from reelhouse.schemas import TABLE_SCHEMAS
+from reelhouse.sources.csv_records import csv_records
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -27,6 +27,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+_CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def read_catalog_csv(
     spark: SparkSession,
     path: str,
@@ -34,38 +43,37 @@ def read_catalog_csv(
     row_ord_from: str | None = None,
     na_values: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Read a catalog CSV export with a header and quoted, multi-line cells.
+    """Read a catalog CSV export with a header and quoted, multi-line cells, in parallel.
 
     Columns are taken by their header names, whatever their order in the file;
     a missing one is an error and others are left out.  Only empty cells are
     null unless ``na_values`` lists more.  Cells keep their leading and
-    trailing spaces; a cell that does not fit its column's type is null.
-    ``row_ord`` is the column that ``row_ord_from`` names, or the file's own,
-    or else each row's position in the file, from 1.
+    trailing spaces; a cell that does not fit its column's type is null, and
+    so is a number given as NaN.  ``row_ord`` is the column that
+    ``row_ord_from`` names, or the file's own, or else each record's position in
+    the file, from 0.  The files of a folder follow each other by name and share
+    one header.
     """
-    raw = (
-        spark.read.option("header", "true")
-        .option("multiLine", "true")
-        .option("escape", '"')
-        .option("quote", '"')
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
+    header = spark.read.options(**_CSV_OPTIONS, multiLine="true").csv(path).columns
     order = row_ord_from or "row_ord"
-    if row_ord_from is None and "row_ord" not in raw.columns:
-        # A file with multi-line cells is read by one task, so these ids follow its rows.
-        placed = raw.withColumn("_position", F.monotonically_increasing_id())
-        raw = consecutive_numbers(placed, ["_position"], "row_ord").drop("_position")
     wanted = {f.name: order if f.name == "row_ord" else f.name for f in schema.fields}
-    missing = sorted(set(wanted.values()) - set(raw.columns))
+    numbered = row_ord_from is None and "row_ord" not in header
+    missing = sorted(set(wanted.values()) - set(header) - ({"row_ord"} if numbered else set()))
     if missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
+    # Names of the file's own might clash once lower-cased: cells go by their place.
+    cells = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(header))])
+    raw = csv_records(spark, path).select("record", F.from_csv("text", cells.simpleString()[7:-1].replace(":", " "), _CSV_OPTIONS).alias("cells"))
 
     def cell(field: T.StructField) -> Column:
-        value = F.col(f"`{wanted[field.name]}`")
+        if numbered and field.name == "row_ord":
+            return F.col("record").cast(field.dataType).alias("row_ord")
+        value = F.nullif(F.col(f"cells.c{header.index(wanted[field.name])}"), F.lit(""))
         if na_values:
             value = F.when(~F.coalesce(value.isin(*na_values), F.lit(False)), value)
-        return value.try_cast(field.dataType).alias(field.name)
+        value = value.try_cast(field.dataType)
+        if isinstance(field.dataType, T.DoubleType):
+            value = F.nanvl(value, F.lit(None).cast("double"))
+        return value.alias(field.name)
 
     return raw.select(*map(cell, schema.fields))

@@ -247,7 +247,7 @@ def test_csv_columns_follow_their_header_names(spark, scratch_dir):
         for film in ("One", "Two"):
             out.write(",".join(film if n == "movie_name" else "2001" if n == "year" else "" for n in names) + "\n")
     rows = read_catalog_csv(spark, path, FEED_RAW).orderBy("row_ord").collect()
-    assert [(r["row_ord"], r["movie_name"], r["year"]) for r in rows] == [(1, "One", "2001"), (2, "Two", "2001")]
+    assert [(r["row_ord"], r["movie_name"], r["year"]) for r in rows] == [(0, "One", "2001"), (1, "Two", "2001")]
     with open(path, "w") as out:
         out.write("movie_name\nOne\n")
     with pytest.raises(ValueError, match="no column"):
