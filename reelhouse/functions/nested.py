@@ -5,6 +5,7 @@ Python-literal syntax (single quotes, ``None``, ``True``, ``False``).  Decoding
 stays inside the JVM: three anchored rewrites turn the Python keywords that sit
 outside quoted text into their JSON spelling, ``\\xNN`` escapes become
 ``\\u00NN``, and ``from_json`` with single quotes allowed parses the result.
+Numbers are converted after parsing, so quoted text keeps its exact characters.
 A cell decodes only if its whole text is one list, so a lone record, trailing
 text or a truncated cell gives null instead of a partial value.
 """
@@ -28,8 +29,10 @@ _HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
 # and a record may hold lists of its own.
 _OUTSIDE_BRACKETS = r"""[^\[\]'"]++|'(?:[^'\\]++|\\[\s\S])*+'|"(?:[^"\\]++|\\[\s\S])*+\""""
 _WHOLE_LIST = rf"^\s*\[(?:{_OUTSIDE_BRACKETS}|\[(?:{_OUTSIDE_BRACKETS})*+\])*+\]\s*$"
-# The value after a key, when it is a whole number with a decimal point.
-_WHOLE_DECIMAL = r"""(['"]\s*:\s*-?[0-9]+)\.0+(?=\s*[,}])"""
+# Text without any of these is JSON already, as far as the rewrites go.
+_REWRITTEN = r"None|True|False|\\x"
+# May follow a key as a whole number with a decimal point; quoted text may look the same.
+_WHOLE_DECIMAL = r":\s*-?[0-9]+\.0+\s*[,}]"
 
 JSON_OPTIONS = {
     "allowSingleQuotes": "true",
@@ -39,15 +42,12 @@ JSON_OPTIONS = {
 
 
 def as_json_text(cell: Column) -> Column:
-    """Rewrite a list cell written as a Python literal into JSON text.
-
-    Whole numbers with a decimal point lose it, so that ids read as integers.
-    """
+    """Rewrite a list cell written as a Python literal into JSON text."""
     out = cell
     for first, rest, json_word in _PY_KEYWORDS:
         out = F.regexp_replace(out, _KEYWORD_REWRITE.format(first=first, rest=rest), "$1" + json_word)
-    out = F.regexp_replace(out, _WHOLE_DECIMAL, "$1")
-    return F.when(out.contains("\\x"), F.regexp_replace(out, _HEX_ESCAPE, "$1\\\\u00$2")).otherwise(out)
+    out = F.regexp_replace(out, _HEX_ESCAPE, "$1\\\\u00$2")
+    return F.when(cell.rlike(_REWRITTEN), out).otherwise(cell)
 
 
 def element_type(column_name: str, fields: tuple[str, ...] | None = None) -> T.ArrayType:
@@ -67,8 +67,27 @@ def decode_list(cell: Column, column_name: str, fields: tuple[str, ...] | None =
     use the result more than once should first project it into a column, so
     the decoding runs once per cell.
     """
-    parsed = F.from_json(as_json_text(cell), element_type(column_name, fields), JSON_OPTIONS)
-    return F.when(cell.rlike(_WHOLE_LIST), parsed)
+    text, kind = as_json_text(cell), element_type(column_name, fields)
+    parsed = F.from_json(text, kind, JSON_OPTIONS)
+    exact = F.when(cell.rlike(_WHOLE_DECIMAL), _numbers_converted_last(text, kind)).otherwise(parsed)
+    return F.when(cell.rlike(_WHOLE_LIST), exact)
+
+
+def _numbers_converted_last(text: Column, kind: T.ArrayType) -> Column:
+    """Records whose integers may be written with a decimal point, as in ``7.0``."""
+    record = kind.elementType.fields
+    as_text = T.ArrayType(T.StructType([T.StructField(f.name, T.StringType()) for f in record]))
+
+    def value(r: Column, f: T.StructField) -> Column:
+        if isinstance(f.dataType, T.StringType):
+            return r[f.name]
+        number = r[f.name].try_cast("decimal(38,9)")
+        return F.when(number % 1 == 0, number.try_cast(f.dataType))
+
+    def converted(r: Column) -> Column:
+        return F.when(r.isNotNull(), F.struct(*[value(r, f).alias(f.name) for f in record]))
+
+    return F.transform(F.from_json(text, as_text, JSON_OPTIONS), converted)
 
 
 def record_names(records: Column) -> Column:

@@ -45,6 +45,18 @@ def test_python_keywords_outside_quotes(spark):
     assert out[0][0][0]["id"] is None and out[0][0][1]["id"] == 2
 
 
+def test_whole_numbers_may_have_a_decimal_point_and_quoted_text_keeps_it(spark):
+    # Made-up names that look like list syntax.
+    cells = [
+        """[{"id": 7.0, "name": "He said 'x': 2.0, ok"}]""",
+        """[{'id': 8, 'name': "a 'b': 3.0} c"}, {'id': 9.00, 'name': None}]""",
+        '[{"id": 1234567890.0, "name": "n"}, null]',
+        '[{"id": "4", "name": "x\\\\xe9"}]',
+    ]
+    found = [[r and (r["id"], r["name"]) for r in d] for d, _ in _decode(spark, cells)]
+    assert found == [[(7, "He said 'x': 2.0, ok")], [(8, "a 'b': 3.0} c"), (9, None)], [(1234567890, "n"), None], [(None, "x\\xe9")]]
+
+
 def test_hex_escape(spark):
     out = _decode(spark, ["[{'name': 'caf\\xe9'}]"])
     assert out[0][1] == ["café"]
