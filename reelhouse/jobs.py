@@ -21,14 +21,17 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import nested
 from reelhouse.functions.stopwords import ENGLISH_STOP_WORDS
+from reelhouse.functions.text import title_key
 from reelhouse.operators import (
     approx,
     assets,
     audit,
     browse,
     catalog,
+    consolidate,
     enrich,
     merge,
+    pending,
     probes,
     similarity,
     textmodel,
@@ -36,8 +39,11 @@ from reelhouse.operators import (
 from reelhouse.operators import recommend as recs
 from reelhouse.plans import ingest as ingest_plans
 from reelhouse.plans import refresh as refresh_plans
+from reelhouse.plans import search as search_plans
+from reelhouse.plans import site as site_plans
 from reelhouse.sources import provider, storage
 from reelhouse.sources.tables import read_table, table_path
+from reelhouse.streaming import catalog as live
 from reelhouse.streaming import logs as streams
 
 # Parameters of the browse jobs.
@@ -465,14 +471,17 @@ def catalog_duplicate_groups(spark, tables_dir):
     return audit.catalog_duplicate_groups(_t(spark, tables_dir, "movies"))
 
 
+def _logs_by_kind(spark, tables_dir):
+    return {kind: _t(spark, tables_dir, table) for kind, table in zip(live.LOGS, LOG_TABLES, strict=True)}
+
+
 def provider_fetch_health(spark, tables_dir):
-    logs = {
-        "search": _t(spark, tables_dir, "search_responses"),
-        "listing": _t(spark, tables_dir, "listing_responses"),
-        "details": _t(spark, tables_dir, "detail_responses"),
-        "credits": _t(spark, tables_dir, "credit_responses"),
-    }
-    return audit.provider_fetch_health(logs)
+    return audit.provider_fetch_health(_logs_by_kind(spark, tables_dir))
+
+
+def pending_provider_requests(spark, tables_dir):
+    """Requests that enrichment and image lookup need and that have never succeeded."""
+    return pending.pending_requests(_t(spark, tables_dir, "movies"), _logs_by_kind(spark, tables_dir))
 
 
 def most_requested_titles(spark, tables_dir):
@@ -514,12 +523,12 @@ def ingest_catalog(spark, tables_dir):
     return storage.read_version(spark, out, "movies")
 
 
-def import_csv_catalog(spark, csv_dir, run_dir=None):
-    """The movies table loaded from the raw files movies.csv, credits.csv and feed.csv of ``csv_dir``.
+def import_csv_catalog(spark, tables_dir, run_dir=None):
+    """The movies table loaded from the raw files movies.csv, credits.csv and feed.csv of a folder.
 
     All three tables are written to ``run_dir``, ready for the other jobs.
     """
-    files = {name: f"{csv_dir.rstrip('/')}/{name}.csv" for name in ingest_plans.CSV_TABLES}
+    files = {name: f"{tables_dir.rstrip('/')}/{name}.csv" for name in ingest_plans.CSV_TABLES}
     tables = ingest_plans.import_csv_catalog(spark, files, run_dir or storage.job_dir(spark, "import_csv_catalog"))
     return _t(spark, tables, "movies")
 
@@ -548,6 +557,36 @@ def export_catalog_csv(spark, tables_dir):
     return back.select("row_ord", "id", "title", "overview", F.col("genres").alias("genres_json"))
 
 
+def consolidate_catalog(spark, tables_dir, run_dir=None):
+    """One row per film, after writing the catalog without repeated records."""
+    storage.shared_dir(spark)
+    out = run_dir or storage.job_dir(spark, "consolidate_catalog")
+    found = consolidate.consolidate(_t(spark, tables_dir, "movies"), _t(spark, tables_dir, "credits"))
+    storage.write_version(spark, out, vars(found), _inputs(tables_dir, CATALOG_TABLES))
+    return storage.read_version(spark, out, "films")
+
+
+def publish_site(spark, tables_dir, run_dir=None):
+    """The entries of every document that a catalog website asks for, after writing the documents."""
+    posters = resolve_assets(spark, tables_dir)
+    out = run_dir or storage.job_dir(spark, "publish_site")
+    inputs = _inputs(tables_dir, (*CATALOG_TABLES, "detail_responses", "search_responses"))
+    return site_plans.publish_site(spark, _catalog(spark, tables_dir), posters, out, inputs)
+
+
+def build_search_index(spark, tables_dir, run_dir=None):
+    """Answers to a log of searches from a stored index, which is built first if ``run_dir`` has none.
+
+    Names in the feed stand for the searches: people look for films they have heard of.
+    """
+    out = run_dir or storage.job_dir(spark, "build_search_index")
+    cat = _catalog(spark, tables_dir)
+    if not storage.is_complete(spark, out):
+        search_plans.build_search_index(spark, cat, out, _inputs(tables_dir, CATALOG_TABLES))
+    searches = _t(spark, tables_dir, "feed").select(title_key(F.col("movie_name")).alias("query")).distinct()
+    return search_plans.answer_searches(spark, cat, out, searches, k=20)
+
+
 def merge_feed(spark, tables_dir):
     out = storage.job_dir(spark, "merge_feed")
     return refresh_plans.merge_feed(
@@ -643,3 +682,12 @@ def stream_discovery(spark, tables_dir, run_dir=None):
         spark, _t(spark, tables_dir, "movies"), _log_glob(tables_dir, "listing_responses"),
         _log_glob(tables_dir, "detail_responses"), _log_glob(tables_dir, "credit_responses"), out,
     )
+
+
+def live_catalog(spark, tables_dir, run_dir=None):
+    """The movies table kept current from the four response logs, read as streams."""
+    out = run_dir or storage.job_dir(spark, "live_catalog")
+    storage.shared_dir(spark)
+    paths = {kind: _log_glob(tables_dir, table) for kind, table in zip(live.LOGS, LOG_TABLES, strict=True)}
+    inputs = _inputs(tables_dir, (*CATALOG_TABLES, *LOG_TABLES))
+    return live.live_catalog(spark, _catalog(spark, tables_dir), paths, out, inputs)[0]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions import nested, text
-from reelhouse.operators.skew import HOT_ROWS, salted_join
+from reelhouse.operators.skew import HOT_ROWS, grid_join
 
 PREPARED_COLUMNS = [
     "row_ord", "credits_row_ord", "id", "title", "overview", "release_date", "popularity",
@@ -73,7 +73,7 @@ def join_credits(movies: DataFrame, credits: DataFrame, hot_rows: int = HOT_ROWS
     c = credits.select(
         F.col("row_ord").alias("credits_row_ord"), F.col("movie_id"), F.col("title").alias("credits_title")
     )
-    joined = salted_join(m, c, ["id"], ["movie_id"], "inner", hot_rows, left_spread=F.col("row_ord"))
+    joined = grid_join(m, c, "id", "movie_id", F.col("row_ord"), F.col("credits_row_ord"), hot_rows)
     return joined.select("row_ord", "credits_row_ord", "id", "title", "credits_title")
 
 
@@ -115,12 +115,12 @@ def _credit_features(credits: DataFrame) -> DataFrame:
 def prepare_catalog(movies: DataFrame, credits: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """The prepared catalog: one row per (movies row, credits row) pair with the same id.
 
-    An id repeated more than ``hot_rows`` times is split over several tasks
-    (see :func:`reelhouse.operators.skew.salted_join`).
+    An id that either table repeats more than ``hot_rows`` times is split over
+    several tasks (see :func:`reelhouse.operators.skew.grid_join`).
     """
     m = _movie_features(movies)
     c = _credit_features(credits)
-    joined = salted_join(m, c, ["id"], ["movie_id"], "inner", hot_rows, left_spread=F.col("row_ord"))
+    joined = grid_join(m, c, "id", "movie_id", F.col("row_ord"), F.col("credits_row_ord"), hot_rows)
     return joined.select(
         "row_ord",
         "credits_row_ord",

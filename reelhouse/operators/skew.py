@@ -8,6 +8,8 @@ map-side), picks the keys above ``hot_rows`` (at most ``rows / hot_rows`` of
 them, which bounds the broadcast list), spreads each hot key's left rows over
 ``ceil(count / hot_rows)`` salts and copies the key's right rows once per salt.
 Other keys keep a single salt, so they cost one extra column and nothing more.
+``grid_join`` does the same for keys that either side repeats: their product is
+cut into a grid of rows and columns, and no task builds more than one cell.
 """
 
 from __future__ import annotations
@@ -84,3 +86,39 @@ def salted_join(
         cond = cond & (salted_left[lk] == copied_right[rk])
     joined = salted_left.join(copied_right, cond, how)
     return joined.drop("_salt", "_rsalt") if how in ("inner", "left") else joined.drop("_salt")
+
+
+def grid_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    left_spread: Column,
+    right_spread: Column,
+    hot_rows: int = HOT_ROWS,
+) -> DataFrame:
+    """Inner join on one key that may be hot on either side or on both.
+
+    A hot key's left rows are dealt over grid rows and copied to every grid
+    column, its right rows the other way round, so each pair of rows meets in
+    exactly one cell of at most about ``hot_rows`` rows from each side.  The
+    spreads must tell apart the rows of one key; unique row ids work best.
+    """
+    rows = hot_keys(left, [left_key], hot_rows).withColumnRenamed("_salts", "_rows")
+    columns = hot_keys(right, [right_key], hot_rows).withColumnRenamed("_salts", "_columns")
+    # At most (rows of a side) / hot_rows keys from each side.
+    grid = F.broadcast(rows.join(columns, "_hot0", "full"))
+    n_rows, n_columns = F.coalesce("_rows", F.lit(1)), F.coalesce("_columns", F.lit(1))
+
+    def dealt(df: DataFrame, key: str, own: str, spread: Column, n_own: Column, other: str, n_other: Column) -> DataFrame:
+        return (
+            df.join(grid, F.col(key) == F.col("_hot0"), "left")
+            .withColumn(own, F.pmod(F.xxhash64(spread), n_own).cast("int"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
+            .drop("_hot0", "_rows", "_columns")
+        )
+
+    a = dealt(left, left_key, "_row", left_spread, n_rows, "_column", n_columns)
+    b = dealt(right, right_key, "_column2", right_spread, n_columns, "_row2", n_rows)
+    met = (a[left_key] == b[right_key]) & (F.col("_row") == F.col("_row2")) & (F.col("_column") == F.col("_column2"))
+    return a.join(b, met).drop("_row", "_column", "_row2", "_column2")
