@@ -2,12 +2,16 @@
 
 Lines are reduced to their lower-case words.  Equal ones fall into one class.
 Two classes are near when editing a fifth of the longer one's words, or fewer,
-turns one into the other.  An edit touches at most two pairs of neighbouring
-words, so near lines keep most of these pairs in common, and with all pairs in
-one fixed order they agree on one of the first few of each line.  A join on
-those finds every near line; rare pairs come first, so that it finds little
-else.  Candidates are verified by their edit distance, and of every connected
-group of lines the first occurrence stays.
+turns one into the other.
+
+An edit touches at most two pairs of neighbouring words, so most pairs of a line
+also stand in any near one.  Lines of which too few pairs stand in two places
+have no near line and are left out.  The others are joined on blocks of their
+SimHashes, where very similar lines agree, and on their rarest words: near
+lines have all words but the edited ones in common, so with all words in one
+fixed order they agree on one of the first few.  That finds every near line.
+Candidates are verified by their edit distance, and of every connected group of
+lines the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -29,6 +33,15 @@ LEAST_WORDS = 5
 PERCENT = 80
 #: Counters that all words share when their frequency is estimated.
 _COUNTER_BITS = 18
+#: Word pairs are told apart by 32 bits: so many of them name a shard, and so many fall on one bit of the filter.
+_SHARD_BITS = 10
+_FOLDED_BITS = 5
+#: Tasks that gather the shards; each holds a byte for every pair its shards can name.
+_GATHERING_TASKS = 64
+#: Word pairs that a task sorts at a time.
+_HELD_PAIRS = 1 << 21
+#: A SimHash has 128 bits and agrees on one of four blocks when at most three bits differ.
+_BLOCKS = 4
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -66,12 +79,39 @@ def _split_lines(texts: pa.Array, least_words: int) -> Lines | None:
 
 
 def _one_sign_a_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each line with every word written as one character, so that edits count by the word."""
+    """Each line, also with every word written as one character, so that edits count by the word.
+
+    Different words may get the same character, so a distance between wordings
+    is never above the true one.
+    """
     for part in slices(batches):
         words = split_words(part.column("text"), ALPHANUMERIC)
         signs = (0x3400 + word_hashes(words) % np.uint64(0x6A00)).astype("<u2")
         wordings = [signs[a:b].tobytes().decode("utf-16-le") for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays([part.column("line_key"), pa.array(wordings, pa.string())], names=["line_key", "wording"])
+        columns = [part.column("line_key"), pa.array(wordings, pa.string()), part.column("text")]
+        yield pa.RecordBatch.from_arrays(columns, names=["line_key", "wording", "text"])
+
+
+def _own_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of lines with a character for each word that only this word has within its pair."""
+    for batch in batches:
+        sides = [split_words(batch.column(name), ALPHANUMERIC) for name in ("a_text", "b_text")]
+        hashes = np.concatenate([word_hashes(side) for side in sides])
+        row = np.concatenate([np.repeat(np.arange(len(batch)), side.counts) for side in sides])
+        order = np.lexsort((hashes, row))
+        new = np.ones(len(order), np.int64)
+        new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (row[order][1:] != row[order][:-1])
+        number = np.cumsum(new)
+        first = number[np.searchsorted(row[order], np.arange(len(batch)))] if len(order) else number
+        signs = np.zeros(len(order), np.uint32)
+        signs[order] = number - first[row[order]] + 0x100
+        signs[signs >= 0xD800] += 0x800
+        parts = np.split(signs.astype("<u4"), [len(sides[0].starts)])
+        wordings = [
+            pa.array([signs[x:y].tobytes().decode("utf-32-le") for x, y in zip(side.first[:-1], side.first[1:], strict=True)], pa.string())
+            for side, signs in zip(sides, parts, strict=True)
+        ]
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *wordings], names=["a", "b", "a_text", "b_text"])
 
 
 def _lines(least_words: int):
@@ -117,41 +157,113 @@ def _rank(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.arange(len(last)) - np.repeat(start, np.diff(np.append(start, len(last))))
 
 
-def _first_pairs(least_words: int, percent: int, weights):
-    """The first word pairs of each distinct line, as many as a near line can lack and one more.
+def _pairs(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
+    """The line and a 32-bit hash of each pair of neighbouring words."""
+    line = np.repeat(np.arange(len(lines.size)), lines.size)
+    at = np.flatnonzero(line[1:] == line[:-1])
+    return line[at], (mix(lines.hashes[at] * _STEP + lines.hashes[at + 1]) >> np.uint64(32)).astype(np.int64)
+
+
+def _packed(pairs: np.ndarray) -> pa.RecordBatch:
+    """``pairs`` by shard, in order, each twice at most, as planes of bytes that compress well."""
+    pairs, counts = np.unique(pairs, return_counts=True)
+    pairs = np.repeat(pairs, np.minimum(counts, 2))
+    rest = 32 - _SHARD_BITS
+    bounds = np.searchsorted(pairs, np.arange((1 << _SHARD_BITS) + 1) << rest)
+    planes = (pairs & ((1 << rest) - 1)).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
+    shards = [(i, planes[a:b].T.tobytes()) for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b > a]
+    return pa.RecordBatch.from_arrays([pa.array([i for i, _ in shards], pa.int32()), pa.array([x for _, x in shards], pa.binary())], names=["shard", "pairs"])
+
+
+def _list_pairs(least_words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.int64)]
+        for part in slices(batches):
+            if lines := _split_lines(part.column("text"), least_words):
+                held.append(_pairs(lines)[1])
+            if sum(map(len, held)) > _HELD_PAIRS:
+                yield _packed(np.concatenate(held))
+                held = held[:1]
+        yield _packed(np.concatenate(held))
+
+    return run
+
+
+def _gather_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each shard, the bits of the filter on which a pair with two places falls."""
+    seen: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for shard, packed in zip(batch.column("shard").to_pylist(), batch.column("pairs").to_pylist(), strict=True):
+            low, middle, high = np.frombuffer(packed, np.uint8).reshape(3, -1).astype(np.int64)
+            pairs, counts = np.unique(low | middle << 8 | high << 16, return_counts=True)
+            places = seen.setdefault(shard, np.zeros(1 << (32 - _SHARD_BITS), np.uint8))
+            places[pairs] = np.minimum(places[pairs] + counts, 2)
+    bits = [np.packbits((places.reshape(-1, 1 << _FOLDED_BITS) > 1).any(axis=1)).tobytes() for places in seen.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.int32()), pa.array(bits, pa.binary())], names=["shard", "bits"])
+
+
+def repeated_pairs(docs: DataFrame, least_words: int) -> np.ndarray:
+    """A bit set of fixed size with every word pair that stands in two places; some others share their bits."""
+    packed = docs.select("text").mapInArrow(_list_pairs(least_words), "shard int, pairs binary")
+    rows = packed.repartition(_GATHERING_TASKS, "shard").mapInArrow(_gather_pairs, "shard int, bits binary").toArrow()
+    out = np.zeros((1 << _SHARD_BITS, 1 << (32 - _SHARD_BITS - _FOLDED_BITS - 3)), np.uint8)
+    for shard, bits in zip(rows.column("shard").to_pylist(), rows.column("bits").to_pylist(), strict=True):
+        out[shard] = np.frombuffer(bits, np.uint8)
+    return out.reshape(-1)
+
+
+def _simhash_blocks(hashes: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The blocks of each line's SimHash, a row per block; a bit is what most of its words have there."""
+    blocks = np.zeros((_BLOCKS, len(first)), np.uint64)
+    for half, source in enumerate((hashes, mix(hashes + _STEP))):
+        for bit in range(64):
+            ones = np.add.reduceat(((source >> np.uint64(bit)) & np.uint64(1)).astype(np.int32), first)
+            blocks[2 * half + bit // 32] |= (2 * ones > size).astype(np.uint64) << np.uint64(bit % 32)
+    return mix(blocks + (np.arange(_BLOCKS, dtype=np.uint64)[:, None] + np.uint64(1)) * _STEP)
+
+
+def _join_keys(least_words: int, percent: int, known):
+    """The join keys of each distinct line that may have a near one: its rarest words and the blocks of its SimHash.
 
     ``high`` and ``low`` hold 128 bits, each the parity of how many of the
     line's words fall on it; an edit flips two of them at most.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, repeated = known.value
         for part in slices(batches):
             lines = _split_lines(part.column("text"), least_words)
             if lines is None:
                 continue
-            bit = np.uint64(1) << (lines.hashes & np.uint64(63))
-            upper = (lines.hashes & np.uint64(64)) > 0
-            high, low = (np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), lines.first) for half in (upper, ~upper))
-            fresh = np.zeros(len(lines.key), bool)
-            fresh[np.unique(lines.key, return_index=True)[1]] = True
-            line = np.repeat(np.arange(len(lines.size)), lines.size)
-            at = np.flatnonzero((line[1:] == line[:-1]) & fresh[line[1:]])
-            if not len(at):
-                continue
-            line, pair = line[at], mix(lines.hashes[at] * _STEP + lines.hashes[at + 1])
-            weight = weights.value[(lines.hashes >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)].astype(np.int64)
-            weight = weight[at] + weight[at + 1]
-            # A pair's second occurrence in a line counts as another pair.
-            order, again = _rank(mix(pair + line.astype(np.uint64) * _STEP))
-            pair[order] = mix(pair[order] + again.astype(np.uint64))
-            order, place = _rank(pair, weight, line)
-            size = lines.size[line[order]]
+            line, pair = _pairs(lines)
+            place = pair >> _FOLDED_BITS
+            stands = (repeated[place >> 3] >> (7 - (place & 7))) & 1
+            in_two_places = np.bincount(line, stands, len(lines.size))
             # A line with one word more may allow one edit more.
-            wanted = np.maximum(2 * _allowed(size, percent) + 1, 2 * _allowed(size + 1, percent))
-            order = order[place < wanted]
-            line = line[order]
-            columns = [pair[order].view(np.int64), lines.key[line], lines.size[line], high[line].view(np.int64), low[line].view(np.int64)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["pair", "line_key", "size", "high", "low"])
+            needed = np.minimum(lines.size - 1 - 2 * _allowed(lines.size, percent), lines.size - 2 * _allowed(lines.size + 1, percent))
+            chosen = np.zeros(len(lines.key), bool)
+            chosen[np.unique(lines.key, return_index=True)[1]] = True
+            chosen &= in_two_places >= needed
+            if not chosen.any():
+                continue
+            hashes, size, key = lines.hashes[np.repeat(chosen, lines.size)], lines.size[chosen], lines.key[chosen]
+            first = np.cumsum(size) - size
+            bit = np.uint64(1) << (hashes & np.uint64(63))
+            upper = (hashes & np.uint64(64)) > 0
+            high, low = (np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), first) for half in (upper, ~upper))
+            line = np.repeat(np.arange(len(size)), size)
+            weight = weights[(hashes >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)].astype(np.int64)
+            # A word's second occurrence in a line counts as another word.
+            word = mix(hashes)
+            order, again = _rank(mix(word + line.astype(np.uint64) * _STEP))
+            word[order] = mix(word[order] + again.astype(np.uint64))
+            order, place = _rank(word, weight, line)
+            order = order[place <= _allowed(size, percent)[line[order]]]
+            blocks = _simhash_blocks(hashes, first, size)
+            join_key = np.concatenate([word[order], blocks.reshape(-1)])
+            line = np.concatenate([line[order], np.tile(np.arange(len(size)), _BLOCKS)])
+            columns = [join_key.view(np.int64), key[line], size[line], high[line].view(np.int64), low[line].view(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["join_key", "line_key", "size", "high", "low"])
 
     return run
 
@@ -164,52 +276,57 @@ def _may_be_near(a: str, b: str, percent: int) -> Column:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose wordings are near."""
-    a, b = (texts.select(F.col("line_key").alias(x), F.col("wording").alias(f"{x}_text")) for x in "ab")
+    """Those of ``pairs`` (a, b) whose lines are near."""
     allowed = F.expr(f"cast(greatest(length(a_text), length(b_text)) * {100 - percent} div 100 as int)")
-    compared = pairs.join(a, "a").join(b, "b").withColumn("allowed", allowed)
-    return compared.where(F.expr("levenshtein(a_text, b_text, allowed) >= 0")).select("a", "b")
+
+    def close(pairs: DataFrame, column: str, recode=None) -> DataFrame:
+        for side in "ab":
+            pairs = pairs.join(texts.select(F.col("line_key").alias(side), F.col(column).alias(f"{side}_text")), side)
+        pairs = pairs.mapInArrow(recode, "a bigint, b bigint, a_text string, b_text string") if recode else pairs
+        return pairs.withColumn("allowed", allowed).where(F.expr("levenshtein(a_text, b_text, allowed) >= 0")).select("a", "b")
+
+    return close(stored(close(pairs, "wording"), "close_wordings").select("a", "b"), "text", _own_signs)
 
 
 def near_lines(docs: DataFrame, texts_of: Callable[[DataFrame], DataFrame], least_words: int, percent: int) -> DataFrame:
     """Links (a, b) that join all near lines of ``docs`` (text) into groups.
 
-    ``texts_of`` gives the wordings of a table of line keys.  Lines that share
-    a word pair are first held against one of them; only lines that this leaves
+    ``texts_of`` gives the texts of a table of line keys.  Lines that share
+    a join key are first held against one of them; only lines that this leaves
     in different groups are then held against each other, so a group of n near
     lines costs about n comparisons rather than n squared.
     """
-    weights = docs.sparkSession.sparkContext.broadcast(word_weights(docs))
+    known = docs.sparkSession.sparkContext.broadcast((word_weights(docs), repeated_pairs(docs, least_words)))
     dealt = docs.select("text").mapInArrow(
-        _first_pairs(least_words, percent, weights), "pair bigint, line_key bigint, size bigint, high bigint, low bigint"
+        _join_keys(least_words, percent, known), "join_key bigint, line_key bigint, size bigint, high bigint, low bigint"
     )
     line = F.struct("line_key", "size", "high", "low")
-    sharing = Window.partitionBy("pair")
+    sharing = Window.partitionBy("join_key")
     shared = stored(
-        dealt.select("pair", line.alias("a"), F.min(line).over(sharing).alias("b"), F.max("line_key").over(sharing).alias("last"))
+        dealt.select("join_key", line.alias("a"), F.min(line).over(sharing).alias("b"), F.max("line_key").over(sharing).alias("last"))
         .where("b.line_key != last").drop("last"),
-        "shared_pairs",
+        "shared_keys",
     )
     ends = F.col("a.line_key").alias("a"), F.col("b.line_key").alias("b")
     to_first = stored(shared.where("a.line_key != b.line_key").where(_may_be_near("a", "b", percent)).select(*ends).distinct(), "near_first")
     links = stored(_verified(to_first, texts_of(to_first), percent), "near_links")
 
-    grouped = shared.select("pair", "a").distinct().withColumn("node", F.col("a.line_key")).join(connected_components(links), "node", "left")
-    grouped = grouped.select("pair", "a", F.coalesce("component", "node").alias("component"))
+    grouped = shared.select("join_key", "a").distinct().withColumn("node", F.col("a.line_key")).join(connected_components(links), "node", "left")
+    grouped = grouped.select("join_key", "a", F.coalesce("component", "node").alias("component"))
     apart = grouped.withColumn("low", F.min("component").over(sharing)).withColumn("high", F.max("component").over(sharing))
-    apart = stored(apart.where("low != high").select("pair", "a", "component"), "pairs_apart")
-    other = apart.select("pair", F.col("a").alias("b"), F.col("component").alias("other"))
-    rest = apart.join(other, (apart["pair"] == other["pair"]) & (F.col("component") < F.col("other")) & _may_be_near("a", "b", percent))
+    apart = stored(apart.where("low != high").select("join_key", "a", "component"), "lines_apart")
+    other = apart.select("join_key", F.col("a").alias("b"), F.col("component").alias("other"))
+    rest = apart.join(other, (apart["join_key"] == other["join_key"]) & (F.col("component") < F.col("other")) & _may_be_near("a", "b", percent))
     rest = stored(rest.select(*ends).distinct(), "near_rest")
     return links.union(_verified(rest, texts_of(rest), percent))
 
 
 def drop_repeated_lines(
-    docs: DataFrame, least_words: int = LEAST_WORDS, percent: int = PERCENT
+    docs: DataFrame, least_words: int = LEAST_WORDS, percent: int = PERCENT, count_as: str = "dropped_lines"
 ) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) without lines that an earlier document or line holds.
 
-    Adds ``dropped_lines``.  Lines of fewer than ``least_words`` words stay.
+    Adds the number of lines dropped as ``count_as``, in place of a column of that name.  Lines of fewer than ``least_words`` words stay.
     The first occurrence is the one with the smallest doc_id, then the
     smallest line number.  Null and empty texts pass unchanged; rows that
     repeat an earlier row in id and text keep the same lines as that row.
@@ -227,7 +344,7 @@ def drop_repeated_lines(
         return stored(
             rows.select("key", "text").join(where, "key").dropDuplicates(["key"])
             .select("text", F.explode("at").alias("at")).select("at.line_key", line.alias("text"))
-            .mapInArrow(_one_sign_a_word, "line_key bigint, wording string"),
+            .mapInArrow(_one_sign_a_word, "line_key bigint, wording string, text string"),
             "line_texts",
         )
 
@@ -247,6 +364,6 @@ def drop_repeated_lines(
     kept = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     return (
         rows.join(dropped, "key", "left")
-        .select(F.col("row").withField("text", kept).alias("row"), F.coalesce(F.size("dropped"), F.lit(0)).alias("dropped_lines"))
-        .select("row.*", "dropped_lines")
+        .select(F.col("row").withField("text", kept).alias("row"), F.coalesce(F.size("dropped"), F.lit(0)).alias("n"))
+        .select(*[F.col("row")[c].alias(c) for c in docs.columns if c != count_as], F.col("n").alias(count_as))
     )

@@ -82,7 +82,11 @@ def phrase_matches(docs: DataFrame, terms: DataFrame, slack: int = 0) -> DataFra
         _tokens(concerned)
         .join(expected, ["key", "pos", "term"])
         .groupBy("key", "phrase", "size", "start")
-        .agg(F.size(F.collect_set("place")).alias("agree"), F.count_if(F.col("shift") == 0).alias("in_place"))
+        .agg(
+            F.size(F.collect_set("place")).alias("agree"),
+            # Places, not rows: a document that is listed twice holds each word once.
+            F.size(F.collect_set(F.when(F.col("shift") == 0, F.col("place")))).alias("in_place"),
+        )
         .where(F.col("agree") >= F.col("size") - missing)
         .select("key", "phrase", "size", "start", (F.col("in_place") == F.col("size")).alias("exact"))
     )

@@ -295,6 +295,34 @@ def test_near_lines_match_all_pairs(spark):
     assert kept == set(group)
 
 
+def test_lines_that_share_common_words_all_stay(spark):
+    # Made-up lines that differ in two of five words, where one edit is allowed.
+    rows = [(i, f"x{i} do not know y{i}", 5) for i in range(6_000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, dropped_lines int")
+    left = line_dedup.drop_repeated_lines(docs)
+    assert left.columns == ["doc_id", "text", "dropped_lines"]
+    assert left.where("text != '' and dropped_lines = 0").count() == len(rows)
+
+
+def test_very_similar_lines_agree_on_a_block_of_their_simhashes():
+    rng = np.random.default_rng(1)
+    line = rng.integers(0, 1 << 63, 400).astype(np.uint64)
+    near = np.append(line, line[:1])
+    other = rng.integers(0, 1 << 63, 400).astype(np.uint64)
+    sizes = np.array([400, 401, 400])
+    blocks = line_dedup._simhash_blocks(np.concatenate([line, near, other]), np.cumsum(sizes) - sizes, sizes)
+    assert (blocks[:, 0] == blocks[:, 1]).any() and not (blocks[:, 0] == blocks[:, 2]).any()
+
+
+def test_contamination_of_repeated_rows_is_that_of_one(spark):
+    passage = " ".join(f"word{i}" for i in range(13))
+    items = spark.createDataFrame([(1, passage)], "item_id bigint, text string")
+    once = [(1, f"so {passage} it goes")]
+    results = [phrase_index.contamination(spark.createDataFrame(once * n, "doc_id bigint, text string"), items).collect() for n in (1, 3)]
+    assert results[0][0].n_hit == 13 and results[0][0].contaminated
+    assert results[1] == results[0] * 3
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     labels = spark.createDataFrame([], "doc_id bigint, toxic int, quality int")
