@@ -4,12 +4,12 @@ Lines are reduced to their lower-case words.  Equal ones fall into one class.
 Two classes are near when editing a fifth of the longer one's words, or fewer,
 turns one into the other.
 
-An edit touches at most two pairs of neighbouring words, so most pairs of a line
-also stand in any near one.  Lines of which too few pairs stand in two places
-have no near line and are left out.  The others are joined on blocks of their
-SimHashes, where very similar lines agree, and on their rarest words: near
-lines have all words but the edited ones in common, so with all words in one
-fixed order they agree on one of the first few.  That finds every near line.
+An edit touches one word and at most two pairs of neighbouring words, so most
+words and pairs of a line also stand in any near one.  Lines of which too few
+stand in two places have no near line and are left out.  The others are joined
+on blocks of their SimHashes, where very similar lines agree, and on their
+rarest pairs: with all pairs in one fixed order, near lines agree on one of the
+first few.  That finds every near line.
 Candidates are verified by their edit distance, and of every connected group of
 lines the first occurrence stays.
 """
@@ -33,7 +33,7 @@ LEAST_WORDS = 5
 PERCENT = 80
 #: Counters that all words share when their frequency is estimated.
 _COUNTER_BITS = 18
-#: Word pairs are told apart by 32 bits: so many of them name a shard, and so many fall on one bit of the filter.
+#: Words and word pairs are told apart by 32 bits: so many of them name a shard, and so many fall on one bit of the filter.
 _SHARD_BITS = 10
 _FOLDED_BITS = 5
 #: Tasks that gather the shards; each holds a byte for every pair its shards can name.
@@ -157,11 +157,16 @@ def _rank(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.arange(len(last)) - np.repeat(start, np.diff(np.append(start, len(last))))
 
 
-def _pairs(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
-    """The line and a 32-bit hash of each pair of neighbouring words."""
+def _pairs(lines: Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The place, line and hash of each pair of neighbouring words."""
     line = np.repeat(np.arange(len(lines.size)), lines.size)
     at = np.flatnonzero(line[1:] == line[:-1])
-    return line[at], (mix(lines.hashes[at] * _STEP + lines.hashes[at + 1]) >> np.uint64(32)).astype(np.int64)
+    return at, line[at], mix(lines.hashes[at] * _STEP + lines.hashes[at + 1])
+
+
+def _named(hashes: np.ndarray) -> np.ndarray:
+    """The 32 bits by which the filter knows words and pairs."""
+    return (hashes >> np.uint64(32)).astype(np.int64)
 
 
 def _packed(pairs: np.ndarray) -> pa.RecordBatch:
@@ -180,7 +185,7 @@ def _list_pairs(least_words: int):
         held = [np.zeros(0, np.int64)]
         for part in slices(batches):
             if lines := _split_lines(part.column("text"), least_words):
-                held.append(_pairs(lines)[1])
+                held += [_named(_pairs(lines)[2]), _named(lines.hashes)]
             if sum(map(len, held)) > _HELD_PAIRS:
                 yield _packed(np.concatenate(held))
                 held = held[:1]
@@ -191,19 +196,23 @@ def _list_pairs(least_words: int):
 
 def _gather_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each shard, the bits of the filter on which a pair with two places falls."""
-    seen: dict[int, np.ndarray] = {}
+    seen: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    named = 1 << (32 - _SHARD_BITS)
     for batch in batches:
         for shard, packed in zip(batch.column("shard").to_pylist(), batch.column("pairs").to_pylist(), strict=True):
             low, middle, high = np.frombuffer(packed, np.uint8).reshape(3, -1).astype(np.int64)
             pairs, counts = np.unique(low | middle << 8 | high << 16, return_counts=True)
-            places = seen.setdefault(shard, np.zeros(1 << (32 - _SHARD_BITS), np.uint8))
-            places[pairs] = np.minimum(places[pairs] + counts, 2)
-    bits = [np.packbits((places.reshape(-1, 1 << _FOLDED_BITS) > 1).any(axis=1)).tobytes() for places in seen.values()]
+            if shard not in seen:
+                seen[shard] = np.zeros(named, bool), np.zeros(named >> _FOLDED_BITS, bool)
+            once, twice = seen[shard]
+            twice[pairs[once[pairs] | (counts > 1)] >> _FOLDED_BITS] = True
+            once[pairs] = True
+    bits = [np.packbits(twice).tobytes() for _, twice in seen.values()]
     yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.int32()), pa.array(bits, pa.binary())], names=["shard", "bits"])
 
 
 def repeated_pairs(docs: DataFrame, least_words: int) -> np.ndarray:
-    """A bit set of fixed size with every word pair that stands in two places; some others share their bits."""
+    """A bit set of fixed size with every word and pair that stands in two places; some others share their bits."""
     packed = docs.select("text").mapInArrow(_list_pairs(least_words), "shard int, pairs binary")
     rows = packed.repartition(_GATHERING_TASKS, "shard").mapInArrow(_gather_pairs, "shard int, bits binary").toArrow()
     out = np.zeros((1 << _SHARD_BITS, 1 << (32 - _SHARD_BITS - _FOLDED_BITS - 3)), np.uint8)
@@ -223,7 +232,7 @@ def _simhash_blocks(hashes: np.ndarray, first: np.ndarray, size: np.ndarray) ->
 
 
 def _join_keys(least_words: int, percent: int, known):
-    """The join keys of each distinct line that may have a near one: its rarest words and the blocks of its SimHash.
+    """The join keys of each distinct line that may have a near one: its rarest pairs and the blocks of its SimHash.
 
     ``high`` and ``low`` hold 128 bits, each the parity of how many of the
     line's words fall on it; an edit flips two of them at most.
@@ -235,34 +244,40 @@ def _join_keys(least_words: int, percent: int, known):
             lines = _split_lines(part.column("text"), least_words)
             if lines is None:
                 continue
-            line, pair = _pairs(lines)
-            place = pair >> _FOLDED_BITS
-            stands = (repeated[place >> 3] >> (7 - (place & 7))) & 1
-            in_two_places = np.bincount(line, stands, len(lines.size))
+            def stand_twice(hashes: np.ndarray) -> np.ndarray:
+                place = _named(hashes) >> _FOLDED_BITS
+                return (repeated[place >> 3] >> (7 - (place & 7))) & 1
+
+            at, line, pair = _pairs(lines)
+            pair_stands = stand_twice(pair)
+            pairs_left = np.bincount(line, pair_stands, len(lines.size))
+            words_left = np.add.reduceat(stand_twice(lines.hashes).astype(np.int64), lines.first)
+            edits = _allowed(lines.size, percent)
             # A line with one word more may allow one edit more.
-            needed = np.minimum(lines.size - 1 - 2 * _allowed(lines.size, percent), lines.size - 2 * _allowed(lines.size + 1, percent))
+            more = 2 * _allowed(lines.size + 1, percent)
             chosen = np.zeros(len(lines.key), bool)
             chosen[np.unique(lines.key, return_index=True)[1]] = True
-            chosen &= in_two_places >= needed
+            chosen &= (words_left >= lines.size - edits) & (pairs_left >= np.minimum(lines.size - 1 - 2 * edits, lines.size - more))
             if not chosen.any():
                 continue
-            hashes, size, key = lines.hashes[np.repeat(chosen, lines.size)], lines.size[chosen], lines.key[chosen]
-            first = np.cumsum(size) - size
-            bit = np.uint64(1) << (hashes & np.uint64(63))
-            upper = (hashes & np.uint64(64)) > 0
-            high, low = (np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), first) for half in (upper, ~upper))
-            line = np.repeat(np.arange(len(size)), size)
-            weight = weights[(hashes >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)].astype(np.int64)
-            # A word's second occurrence in a line counts as another word.
-            word = mix(hashes)
-            order, again = _rank(mix(word + line.astype(np.uint64) * _STEP))
-            word[order] = mix(word[order] + again.astype(np.uint64))
-            order, place = _rank(word, weight, line)
-            order = order[place <= _allowed(size, percent)[line[order]]]
-            blocks = _simhash_blocks(hashes, first, size)
-            join_key = np.concatenate([word[order], blocks.reshape(-1)])
-            line = np.concatenate([line[order], np.tile(np.arange(len(size)), _BLOCKS)])
-            columns = [join_key.view(np.int64), key[line], size[line], high[line].view(np.int64), low[line].view(np.int64)]
+            bit = np.uint64(1) << (lines.hashes & np.uint64(63))
+            upper = (lines.hashes & np.uint64(64)) > 0
+            high, low = (np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), lines.first) for half in (upper, ~upper))
+            weight = weights[(lines.hashes >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)].astype(np.int64)
+            kept = np.flatnonzero(chosen[line])
+            at, line, pair, pair_stands = at[kept], line[kept], pair[kept], pair_stands[kept]
+            weight = weight[at] + weight[at + 1]
+            # A pair's second occurrence in a line counts as another pair.
+            order, again = _rank(mix(pair + line.astype(np.uint64) * _STEP))
+            pair[order] = mix(pair[order] + again.astype(np.uint64))
+            order, place = _rank(pair, weight, line)
+            order = order[(place < np.maximum(2 * edits + 1, more)[line[order]]) & (pair_stands[order] > 0)]
+            chosen = np.flatnonzero(chosen)
+            size = lines.size[chosen]
+            hashes = lines.hashes[np.repeat(lines.first[chosen] - np.cumsum(size) + size, size) + np.arange(size.sum())]
+            blocks = _simhash_blocks(hashes, np.cumsum(size) - size, size)
+            join_key, line = np.concatenate([pair[order], blocks.reshape(-1)]), np.concatenate([line[order], np.tile(chosen, _BLOCKS)])
+            columns = [join_key.view(np.int64), lines.key[line], lines.size[line], high[line].view(np.int64), low[line].view(np.int64)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["join_key", "line_key", "size", "high", "low"])
 
     return run
