@@ -675,6 +675,23 @@ def stream_feed_merge(spark, tables_dir, run_dir=None):
     )
 
 
+def compact_catalog(spark, tables_dir, run_dir=None, feed_path=None):
+    """The movies table after a streamed feed merge in ``run_dir``, folded into one version.
+
+    New files of ``feed_path`` (by default the stored feed), one a batch, are merged first.
+    """
+    run_dir = run_dir or storage.job_dir(spark, "compact_catalog")
+    movies, credits = _t(spark, tables_dir, "movies"), _t(spark, tables_dir, "credits")
+    streams.stream_feed_merge(
+        spark, movies, credits, _t(spark, tables_dir, "genre_aliases"), feed_path or _log_glob(tables_dir, "feed"), run_dir, 1
+    )
+    streams.compact_streamed_catalog(spark, movies, credits, run_dir)
+    last = movies.agg(F.max("row_ord")).first()[0] or 0
+    origin = F.when(F.col("row_ord") > last, "feed").otherwise("catalog").alias("origin")
+    merged, _ = streams.read_streamed_catalog(spark, movies, credits, run_dir)
+    return merged.select("row_ord", "id", "title", "release_date", origin)
+
+
 def stream_discovery(spark, tables_dir, run_dir=None):
     out = run_dir or storage.job_dir(spark, "stream_discovery")
     storage.shared_dir(spark)

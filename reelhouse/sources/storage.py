@@ -67,6 +67,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it does not exist."""
+    fs, jpath = _fs(spark, path)
+    return [str(entry.getPath().getName()) for entry in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
 def is_complete(spark: SparkSession, version_dir: str) -> bool:
     return path_exists(spark, f"{version_dir}/{COMPLETE_MARKER}")
 

@@ -35,7 +35,7 @@ from reelhouse.schemas import (
     SEARCH_RESPONSES,
 )
 from reelhouse.sources import provider
-from reelhouse.sources.storage import path_exists
+from reelhouse.sources.storage import folder_names, is_complete, path_exists, read_version, write_version
 
 OK = 200
 
@@ -221,18 +221,45 @@ def stream_feed_merge(
     return added.select("row_ord", "id", "title", "year")
 
 
-def read_streamed_catalog(spark: SparkSession, movies: DataFrame, credits: DataFrame, out_dir: str):
-    """The catalog with every streamed batch appended: (movies, credits), one copy per row."""
+def _compacted_through(spark: SparkSession, out_dir: str) -> int:
+    """The last batch that the newest complete compaction holds, -1 if there is none."""
+    done = [int(name) for name in folder_names(spark, f"{out_dir}/compacted") if is_complete(spark, f"{out_dir}/compacted/{name}")]
+    return max(done, default=-1)
+
+
+def read_streamed_catalog(spark: SparkSession, movies: DataFrame, credits: DataFrame, out_dir: str, until: int | None = None):
+    """The catalog with every streamed batch appended: (movies, credits), one copy per row.
+
+    Starts from the newest compaction, so only the batches after it are read;
+    ``until`` leaves out the batches after that one.
+    """
+    through = _compacted_through(spark, out_dir)
     out = []
     for base, name, columns in ((movies, "movies", MOVIE_COLUMNS), (credits, "credits", CREDIT_COLUMNS)):
-        table = base.select(*columns)
-        if path_exists(spark, f"{out_dir}/{name}"):
-            appended = spark.read.parquet(f"{out_dir}/{name}").dropDuplicates(["row_ord"]).select(*columns)
+        table = (read_version(spark, f"{out_dir}/compacted/{through}", name) if through >= 0 else base).select(*columns)
+        batches = [int(folder.partition("=")[2]) for folder in folder_names(spark, f"{out_dir}/{name}")]
+        later = [f"{out_dir}/{name}/batch_id={n}" for n in sorted(batches) if n > through and (until is None or n <= until)]
+        if later:
+            appended = spark.read.parquet(*[f"{folder}/*" for folder in later]).dropDuplicates(["row_ord"]).select(*columns)
             table = table.unionByName(appended)
         out.append(table)
     return tuple(out)
 
 
+def compact_streamed_catalog(spark: SparkSession, movies: DataFrame, credits: DataFrame, out_dir: str) -> None:
+    """Fold the batches merged so far into one new version of both tables.
+
+    Readers go over to both tables at once, when the version is complete; until
+    then, and after a stop midway, they read the batches.  Only batches that the
+    stream has finished are folded, so one that arrives meanwhile is read from
+    its own folder.  Nothing is written if no batch has come since the last time.
+    """
+    finished = max((int(name) for name in folder_names(spark, f"{out_dir}/_checkpoint/commits") if name.isdigit()), default=-1)
+    if finished > _compacted_through(spark, out_dir):
+        tables = dict(zip(("movies", "credits"), read_streamed_catalog(spark, movies, credits, out_dir, finished), strict=True))
+        write_version(spark, f"{out_dir}/compacted/{finished}", tables)
+
+
 def stream_discovery(
     spark: SparkSession,
     movies: DataFrame,
