@@ -7,12 +7,15 @@ from reelhouse.__main__ import job_names
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+#: The CSV import starts from raw files instead of tables.
+TABLE_JOBS = [name for name in job_names() if name != "import_csv_catalog"]
+
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", job_names())
+@pytest.mark.parametrize("name", TABLE_JOBS)
 def test_no_cartesian_products_or_row_udfs(spark, data_dir, name):
     plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
     assert not [op for op in FORBIDDEN if op in plan]
