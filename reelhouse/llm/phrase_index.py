@@ -3,8 +3,9 @@
 Every window of consecutive benchmark words is a phrase.  Its words differ
 widely in how often the documents use them, so the index stores the postings
 (document, position) of the rarest words only.  Shifting a posting by its
-word's place in the phrase gives the phrase's start; starts on which the rare
-words agree are then held against the postings of all the other words, read
+word's place in the whole passage gives the passage's start.  Where no second rare
+word agrees on about the same start, nothing can match.  The postings left are
+shifted to the starts of phrases; those on which rare words agree are then held against the postings of all the other words, read
 only from the documents concerned.  A phrase matches by proximity when a word
 was put in or left out, so that others stand one position off their place.
 """
@@ -24,14 +25,18 @@ SLACK = 1
 
 
 def phrases(items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """(phrase, item_id, terms) for each distinct window of each item; shorter items are one window."""
+    """(phrase, item_id, terms, passage, first) for each distinct window of each item; shorter items are one window.
+
+    ``passage`` names the item's text and ``first`` is where in it the window starts.
+    """
     cut = items.select("item_id", alphanumeric_words(F.col("text")).alias("w")).where(F.size("w") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("w") - window + 1))
     return (
-        cut.withColumn("at", F.explode(starts))
-        .select("item_id", F.slice("w", F.col("at"), F.lit(window)).alias("terms"))
-        .select(F.array_join("terms", " ").alias("phrase"), "item_id", "terms")
-        .distinct()
+        cut.select("item_id", "w", F.xxhash64("w").alias("passage"), F.explode(starts).alias("first"))
+        .select("item_id", "passage", "first", F.slice("w", F.col("first"), F.lit(window)).alias("terms"))
+        .groupBy(F.array_join("terms", " ").alias("phrase"), "item_id", "terms")
+        .agg(F.min(F.struct("passage", "first")).alias("at"))
+        .select("phrase", "item_id", "terms", "at.*")
     )
 
 
@@ -42,8 +47,8 @@ def _tokens(docs: DataFrame) -> DataFrame:
 def phrase_matches(docs: DataFrame, terms: DataFrame, slack: int = 0) -> DataFrame:
     """(key, phrase, size, start, exact) of each place in ``docs`` (key, text) that holds a phrase.
 
-    ``terms`` has a row (phrase, place, term, size) for each word of each
-    phrase.  With ``slack`` above 0, words may stand up to that many positions
+    ``terms`` has a row (phrase, place, term, size, passage, at) for each word of
+    each phrase; ``at`` is the word's place in a passage that holds the phrase.  With ``slack`` above 0, words may stand up to that many positions
     off their place and as many may be missing (a proximity match, not
     ``exact``); 0 finds exact phrases.  Phrases too short to be told by the
     words left must have all of them.
@@ -57,12 +62,21 @@ def phrase_matches(docs: DataFrame, terms: DataFrame, slack: int = 0) -> DataFra
     unused = F.count_if(F.col("n") == 0).over(Window.partitionBy("phrase"))
     ranked = known.withColumn("rank", F.row_number().over(rarity)).withColumn("unused", unused).where(F.col("unused") <= missing)
     # Of this many rare words, RAREST_WORDS are left whichever are missing.
-    rare = stored(ranked.where(F.col("rank") <= RAREST_WORDS + missing).select("phrase", "place", "term", "size"), "rare_terms")
+    rare = stored(ranked.where(F.col("rank") <= RAREST_WORDS + missing).select("phrase", "place", "term", "size", "passage", "at"), "rare_terms")
 
     postings = stored(_tokens(docs).join(rare.select("term").distinct(), "term"), "postings")
     shifts = F.explode(F.sequence(F.lit(-slack), F.lit(slack))).alias("shift") if slack else F.lit(0).alias("shift")
+    # Neighbouring phrases share their rare words, so passages give far fewer rows than phrases.
+    words = rare.groupBy("passage", "at", "term").agg(F.min("size").alias("least_size"))
+    begin = F.col("pos") - F.col("at")
+    around = Window.partitionBy("key", "passage").orderBy("begin").rangeBetween(-2 * slack, 2 * slack)
+    hits = (
+        postings.join(words, "term").select("key", "passage", "at", "pos", "least_size", begin.alias("begin"))
+        .withColumn("agree", (F.min("at").over(around) != F.max("at").over(around)) | (F.col("least_size") == 1))
+        .where("agree").select("key", "passage", "at", "pos")
+    )
     agreed = (
-        postings.join(rare, "term")
+        hits.join(rare, ["passage", "at"])
         .select("key", "phrase", "size", "place", "pos", shifts)
         .select("key", "phrase", "size", "place", (F.col("pos") - F.col("place") + F.col("shift")).alias("start"))
         .where("start >= 0")
@@ -73,7 +87,7 @@ def phrase_matches(docs: DataFrame, terms: DataFrame, slack: int = 0) -> DataFra
     )
     agreed = stored(agreed, "rare_term_matches")
     expected = (
-        agreed.join(terms.drop("size"), "phrase")
+        agreed.join(terms.select("phrase", "place", "term"), "phrase")
         .select("key", "phrase", "size", "start", "place", "term", shifts)
         .withColumn("pos", F.col("start") + F.col("place") + F.col("shift"))
     )
@@ -107,9 +121,9 @@ def contamination(
     docs = docs.select("doc_id", "text", key.alias("key"))
     found = stored(phrases(items, window), "phrases")
     terms = stored(
-        found.select("phrase", "terms").distinct().select(
-            "phrase", F.size("terms").alias("size"), F.posexplode("terms").alias("place", "term")
-        ),
+        found.groupBy("phrase", "terms").agg(F.min(F.struct("passage", "first")).alias("in"))
+        .select("phrase", F.size("terms").alias("size"), "in.*", F.posexplode("terms").alias("place", "term"))
+        .select("phrase", "place", "term", "size", "passage", (F.col("first") + F.col("place")).alias("at")),
         "phrase_terms",
     )
     texts = docs.select("key", "text")
