@@ -16,23 +16,27 @@ threshold.  The join runs in four steps, none of which compares all pairs:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from reelhouse.llm.components import connected_components
 from reelhouse.llm.stored import stored
-from reelhouse.llm.words import UNSPACED, mix, shingles, slices, split_words
+from reelhouse.llm.words import UNSPACED, mix, pack_low_bytes, shingles, slices, split_words, unpack_low_bytes
 
 #: Sets that one search task holds, at most twice.
 BLOCK_SETS = 2048
+#: Parts that one task of the neighbourhood search sorts at a time.
+BUCKET_PARTS = 1 << 20
 #: Weight of a list's length in the choice between merging and probing it.
 LONG_LIST_WEIGHT = 0.4
 _LIMIT = 1 << 31
+#: Leading bits of a set's key that stand for it in the search for neighbourhoods.
+NODE_BITS = 40
 
 
 def size_classes(percent: int) -> np.ndarray:
@@ -66,20 +70,26 @@ def _set_keys(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.where(np.diff(offsets) > 0, keys, np.uint64(0)).view(np.int64)
 
 
-def _describe(n: int):
+def _describe(n: int, percent: int):
+    """Rows (doc_id, n_shingles, set_key, n_parts); a set has at most ``n_parts`` filled parts."""
+    sizes, counts = size_classes(percent), np.append(part_counts(percent), 0)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
             hashes, offsets = shingles(split_words(rows.column("text"), UNSPACED), n)
+            length = np.diff(offsets)
+            own = np.searchsorted(sizes, length, "right") - 1
+            parts = sum(np.minimum(length, counts[np.maximum(level, -1)]) for level in (own, own - 1))
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(np.diff(offsets)), pa.array(_set_keys(hashes, offsets))],
-                names=["doc_id", "n_shingles", "set_key"],
+                [rows.column("doc_id"), pa.array(length), pa.array(_set_keys(hashes, offsets)), pa.array(parts)],
+                names=["doc_id", "n_shingles", "set_key", "n_parts"],
             )
 
     return run
 
 
-def _parts(n: int, percent: int):
-    """Rows (part, a, b): set ``a`` has that part; ``b`` is another set of the slice that agrees on it, or ``a``."""
+def _parts(n: int, percent: int, bucket_bits: int):
+    """Rows (bucket, parts, nodes): part labels of a slice and the set that has each, five bytes apiece."""
     sizes, counts = size_classes(percent), part_counts(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,29 +119,46 @@ def _parts(n: int, percent: int):
             part, holder = np.concatenate(found), np.concatenate(holders)
             order = np.argsort(part, kind="stable")
             part, holder = part[order], keys[holder[order]]
-            # Sets of this slice that agree are chained here; only the chain's first set goes out under the part.
+            # Sets of this slice that agree are chained by labels of their own; only the chain's first has the part's.
             again = np.concatenate([[False], part[1:] == part[:-1]]) if len(part) else np.zeros(0, bool)
-            before = np.where(again, np.roll(holder, 1), holder)
-            part = np.where(again, mix(part + holder.view(np.uint64)), part)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part.view(np.int64)), pa.array(holder), pa.array(before)], names=["part", "a", "b"]
-            )
+            chain = mix(part + holder.view(np.uint64))
+            label = np.concatenate([np.where(again, chain, part), chain[again]])
+            node = np.concatenate([holder, np.roll(holder, 1)[again]]).view(np.uint64) >> np.uint64(64 - NODE_BITS)
+            order = np.argsort(label)
+            label, node = label[order] >> np.uint64(64 - bucket_bits - 40), node[order]
+            edges = np.searchsorted(label >> np.uint64(40), np.arange((1 << bucket_bits) + 1, dtype=np.uint64))
+            labels, nodes = pack_low_bytes(label), pack_low_bytes(node)
+            filled = np.flatnonzero(np.diff(edges))
+            columns = [pa.array([x[edges[b] : edges[b + 1]].tobytes() for b in filled], pa.binary()) for x in (labels, nodes)]
+            yield pa.RecordBatch.from_arrays([pa.array(filled), *columns], names=["bucket", "parts", "nodes"])
 
     return run
 
 
+def _agreeing(table: pa.Table) -> pa.Table:
+    """Pairs that connect all sets of a bucket with the same part."""
+    part, node = (unpack_low_bytes(b"".join(table.column(name).to_pylist())) for name in ("parts", "nodes"))
+    order = np.lexsort((node, part))
+    part, node = part[order], node[order]
+    first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+    head = np.repeat(node[first], np.diff(np.append(first, len(part))))
+    pairs = np.unique(np.stack([node, head], 1)[node != head], axis=0).astype(np.int64)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
 def _shingle_sets(n: int):
+    """The shingles of each wanted set (set_key), once a slice; other texts of the same id are left out."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
             hashes, offsets = shingles(split_words(rows.column("text"), UNSPACED), n)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(_set_keys(hashes, offsets)),
-                    pa.array(np.diff(offsets)),
-                    pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(hashes.view(np.int64))),
-                ],
-                names=["set_key", "n_shingles", "shingles"],
-            )
+            keys = _set_keys(hashes, offsets)
+            wanted = np.flatnonzero(keys == rows.column("set_key").to_numpy())
+            kept = wanted[np.unique(keys[wanted], return_index=True)[1]]
+            sets = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(hashes.view(np.int64)))
+            columns = [rows.column("component"), rows.column("blocks"), rows.column("set_key"), sets]
+            found = pa.RecordBatch.from_arrays(columns, names=["component", "blocks", "set_key", "shingles"])
+            yield found.take(pa.array(kept))
 
     return run
 
@@ -188,8 +215,8 @@ def divide_skip_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, i
 
 def _search(percent: int):
     def run(table: pa.Table) -> pa.Table:
-        keys = table.column("set_key").to_numpy()
-        sets = [np.asarray(x) for x in table.column("shingles").combine_chunks().to_numpy(zero_copy_only=False)]
+        keys, once = np.unique(table.column("set_key").to_numpy(), return_index=True)
+        sets = [np.asarray(x) for x in table.column("shingles").take(pa.array(once)).combine_chunks().to_numpy(zero_copy_only=False)]
         links = np.array(divide_skip_links(sets, percent), np.int64).reshape(-1, 2)
         return pa.table({"a": keys[links[:, 0]], "b": keys[links[:, 1]]})
 
@@ -210,35 +237,27 @@ def jaccard_groups(
     docs = docs.select("doc_id", "text")
     kind = dict(docs.dtypes)["doc_id"]
     sets = stored(
-        docs.mapInArrow(_describe(shingle_words), f"doc_id {kind}, n_shingles bigint, set_key bigint"), "shingle_sets"
+        docs.mapInArrow(_describe(shingle_words, percent), f"doc_id {kind}, n_shingles bigint, set_key bigint, n_parts bigint"),
+        "shingle_sets",
     )
     firsts = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
 
-    parts = docs.select("text").mapInArrow(_parts(shingle_words, percent), "part bigint, a bigint, b bigint")
-    head = F.first("a").over(Window.partitionBy("part").orderBy("a"))
-    near = (
-        parts.withColumn("head", head)
-        .select(F.explode(F.array(F.struct("a", F.col("head").alias("b")), F.struct("a", "b"))).alias("e"))
-        .select("e.a", "e.b")
-        .where("a != b")
-        .distinct()
-    )
-    hoods = connected_components(near)
+    n_parts = sets.agg(F.sum("n_parts")).first()[0] or 0
+    bucket_bits = min(24, max(4, math.ceil(math.log2(max(1, n_parts / BUCKET_PARTS)))))
+    parts = docs.select("text").mapInArrow(_parts(shingle_words, percent, bucket_bits), "bucket bigint, parts binary, nodes binary")
+    hoods = connected_components(parts.groupBy("bucket").applyInArrow(_agreeing, "a bigint, b bigint"))
 
     # One text for each set that has neighbours.
-    wanted = stored(firsts.join(hoods.withColumnRenamed("node", "set_key"), "set_key"), "neighbourhoods")
-    texts = docs.join(wanted.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    members = (
-        texts.select("text")
-        .mapInArrow(_shingle_sets(shingle_words), "set_key bigint, n_shingles bigint, shingles array<bigint>")
-        .dropDuplicates(["set_key"])
-        .join(wanted.select("set_key", "component"), "set_key")
-    )
+    near = firsts.join(hoods, F.shiftrightunsigned("set_key", 64 - NODE_BITS) == F.col("node")).drop("node")
+    wanted = stored(near, "neighbourhoods")
     blocks = wanted.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_sets)).alias("blocks"))
+    places = wanted.join(blocks, "component").select(F.col("first_id").alias("doc_id"), "component", "blocks", "set_key")
+    members = docs.join(places, "doc_id").mapInArrow(
+        _shingle_sets(shingle_words), "component bigint, blocks bigint, set_key bigint, shingles array<bigint>"
+    )
     own = F.pmod(F.xxhash64("set_key"), F.col("blocks"))
     tasks = (
-        members.join(blocks, "component")
-        .withColumn("own", own)
+        members.withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
         .select("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "set_key", "shingles")
     )

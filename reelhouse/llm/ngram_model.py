@@ -7,9 +7,9 @@ until one is missing.  Smoothing mixes the word pair's estimate with the word's
 own add-one probability.
 
 Every n-gram of the training texts is entered, and the filter grows with them.
-It is broadcast in segments of bounded size; with more than one, each segment
-has its own pass over the texts, and the levels found are put together before
-scoring.
+It is broadcast in segments of bounded size.  A task reads some texts, looks their
+n-grams up in one segment after another and then scores them, so that it holds
+one segment at a time and the texts are read once.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.stored import stored
-from reelhouse.llm.words import UNSPACED, mix, slices, split_words, word_hashes
+from reelhouse.llm.words import UNSPACED, mix, pack_low_bytes, slices, split_words, unpack_low_bytes, word_hashes
 
 #: Filter bits per training token, for a word and a pair; an n-gram has no more entries than occurrences.
 TOKEN_BITS = 16
-#: Bytes of the filter that are broadcast at a time.
-SEGMENT_BYTES = 128 << 20
+#: Bytes of the filter that are broadcast at a time and that a task holds.
+SEGMENT_BYTES = 64 << 20
+#: Slices of texts whose n-grams a task holds while it goes through the segments.
+HELD_SLICES = 4
 PROBES = 3
 #: Words of at least this share are looked up exactly; there are at most a million.
 FREQUENT_SHARE = 1e-6
@@ -98,7 +100,7 @@ def _count_ngrams(bucket_bits: int):
             keys, counts = _tally(found)
             bucket = (keys >> np.uint64(_KEY_BITS)).astype(np.int64)
             edges = np.searchsorted(bucket, np.arange((1 << bucket_bits) + 1))
-            packed = keys.view(np.uint8).reshape(-1, 8)[:, :5]
+            packed = pack_low_bytes(keys)
             filled = np.flatnonzero(np.diff(edges))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -121,11 +123,9 @@ def _bit_places(keys: np.ndarray, level: int, bits: int) -> Iterator[np.ndarray]
 
 def _filter_bucket(bits: int):
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        packed = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint8).reshape(-1, 5)
-        keys = np.zeros((len(packed), 8), np.uint8)
-        keys[:, :5] = packed
+        keys = unpack_low_bytes(b"".join(table.column("keys").to_pylist()))
         counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.int32).astype(np.int64)
-        keys, counts = _tally(keys.view(np.uint64).ravel(), counts)
+        keys, counts = _tally(keys, counts)
         segment, level, floor = np.zeros(bits, bool), 1, 1
         while len(keys := keys[counts >= floor]):
             counts = counts[counts >= floor]
@@ -173,15 +173,6 @@ class Totals:
     tokens: int
     distinct: int
 
-    def sought(self, tokens: np.ndarray, exact: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Keys to look up, their places (two a token: the word, the pair it ends) and their segments."""
-        grams, wanted = np.zeros((len(tokens), 2), np.uint64), np.zeros((len(tokens), 2), bool)
-        grams[:, 0], grams[1:, 1] = mix(tokens), _pairs(tokens[:-1], tokens[1:])
-        wanted[:, 0], wanted[:, 1] = (exact < 0) & (tokens != START), tokens != START
-        at = np.flatnonzero(wanted)
-        keys = grams.ravel()[at] >> np.uint64(64 - self.bucket_bits - _KEY_BITS)
-        return keys, at, (keys >> np.uint64(_KEY_BITS)).astype(np.int64) // self.segment_buckets
-
     def exact(self, words: np.ndarray) -> np.ndarray:
         """Training count of frequent words, -1 for others."""
         if not len(self.frequent):
@@ -190,71 +181,79 @@ class Totals:
         return np.where(self.frequent[at] == words, self.frequent_counts[at], -1)
 
 
-def _probe(model, segment, number: int):
-    """Levels of each text's n-grams that lie in one segment, in the order of the text."""
+class Lookup:
+    """A slice of texts and the count levels of its n-grams, two a token: the word and the pair that it ends."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Totals = model.value
-        for part in slices(batches):
-            tokens, first = _token_stream(part.column("text"))
-            keys, at, where = held.sought(tokens, held.exact(tokens))
-            keys, at = keys[where == number], at[where == number]
-            offsets = np.searchsorted(at, 2 * first).astype(np.int32)
-            levels = pa.Array.from_buffers(
-                pa.binary(), len(part), [None, pa.py_buffer(offsets), pa.py_buffer(segment.value.levels(keys))]
-            )
-            numbers = pa.array(np.full(len(part), number))
-            yield pa.RecordBatch.from_arrays([part.column("text_key"), numbers, levels], names=["text_key", "segment", "levels"])
+    def __init__(self, part: pa.RecordBatch, totals: Totals) -> None:
+        self.part = part
+        self.tokens, self.first = _token_stream(part.column("text"))
+        self.exact = totals.exact(self.tokens)
+        grams, wanted = np.zeros((len(self.tokens), 2), np.uint64), np.zeros((len(self.tokens), 2), bool)
+        grams[:, 0], grams[1:, 1] = mix(self.tokens), _pairs(self.tokens[:-1], self.tokens[1:])
+        wanted[:, 0], wanted[:, 1] = (self.exact < 0) & (self.tokens != START), self.tokens != START
+        self.at = np.flatnonzero(wanted)
+        self.keys = grams.ravel()[self.at] >> np.uint64(64 - totals.bucket_bits - _KEY_BITS)
+        self.levels = np.zeros(2 * len(self.tokens), np.uint8)
+
+    def search(self, segment: Segment, buckets: int) -> None:
+        """Fill in the levels of the n-grams that lie in the ``buckets`` buckets of ``segment``."""
+        bucket = (self.keys >> np.uint64(_KEY_BITS)).astype(np.int64) - segment.first_bucket
+        here = (bucket >= 0) & (bucket < buckets)
+        self.levels[self.at[here]] = segment.levels(self.keys[here])
 
-    return run
 
+def _forget(segment) -> None:
+    """Free a broadcast's value in this worker; its next use reads the worker's local copy again."""
+    if hasattr(segment, "_path"):
+        vars(segment).pop("_value", None)
 
-def _score(model, segment=None):
-    """Scores from the only segment, or from the column ``levels`` with what each segment's pass found."""
 
+def _score(model, segments: list):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: Totals = model.value
         rng = np.random.default_rng()
-        for part in slices(batches):
-            tokens, first = _token_stream(part.column("text"))
-            exact = held.exact(tokens)
-            known = exact >= 0
-            rare = ~known & (tokens != START)
-            keys, at, where = held.sought(tokens, exact)
-            levels = np.zeros(2 * len(tokens), np.int64)
-            if segment is not None:
-                levels[at] = segment.value.levels(keys)
-            else:
-                for number, found in enumerate(zip(*part.column("levels").to_pylist(), strict=True)):
-                    levels[at[where == number]] = np.frombuffer(b"".join(found), np.uint8)
-            level, pair = levels[0::2], levels[1::2]
-            low = np.where(known, exact, np.where(level > 0, 1 << np.maximum(level - 1, 0), 0))
-            high = np.where(known, exact, 1 << level)
-            high[tokens == START] = max(1, held.exact(np.array([END]))[0])
-            total = held.tokens + held.distinct + 1
-            single = (low + 1) / total
-            share = np.zeros(len(tokens))
-            share[1:] = np.minimum(1.0, np.where(pair > 0, 1 << np.maximum(pair - 1, 0), 0)[1:] / high[:-1])
-            logs = np.log10(PAIR_WEIGHT * share + (1 - PAIR_WEIGHT) * single)
-            logs[tokens == START] = 0
-            base = np.where(known, np.log10(np.maximum(exact, 0) + 1.0), 0.0)
-            count = np.diff(first) - 1
-            rare_counts = np.add.reduceat(rare.astype(np.int64), first[:-1])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(rng.integers(-(1 << 63), 1 << 63, len(count), dtype=np.int64)),
-                    part.column("doc_id"),
-                    part.column("held_out"),
-                    pa.array(count),
-                    pa.array(count - rare_counts),
-                    pa.array(np.add.reduceat(base, first[:-1]) - count * math.log10(total)),
-                    pa.array(np.add.reduceat(logs, first[:-1])),
-                    pa.ListArray.from_arrays(
-                        pa.array(np.concatenate([[0], np.cumsum(rare_counts)]).astype(np.int32)), pa.array(tokens[rare].view(np.int64))
-                    ),
-                ],
-                names=["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"],
-            )
+        parts = slices(batches)
+        while group := [Lookup(part, held) for part in islice(parts, HELD_SLICES)]:
+            for segment in segments:
+                for lookup in group:
+                    lookup.search(segment.value, held.segment_buckets)
+                _forget(segment)
+            while group:
+                yield scores(group.pop(0), held, rng)
+
+    def scores(lookup: Lookup, held: Totals, rng: np.random.Generator) -> pa.RecordBatch:
+        part, tokens, first, exact = lookup.part, lookup.tokens, lookup.first, lookup.exact
+        known = exact >= 0
+        rare = ~known & (tokens != START)
+        levels = lookup.levels.astype(np.int64)
+        level, pair = levels[0::2], levels[1::2]
+        low = np.where(known, exact, np.where(level > 0, 1 << np.maximum(level - 1, 0), 0))
+        high = np.where(known, exact, 1 << level)
+        high[tokens == START] = max(1, held.exact(np.array([END]))[0])
+        total = held.tokens + held.distinct + 1
+        single = (low + 1) / total
+        share = np.zeros(len(tokens))
+        share[1:] = np.minimum(1.0, np.where(pair > 0, 1 << np.maximum(pair - 1, 0), 0)[1:] / high[:-1])
+        logs = np.log10(PAIR_WEIGHT * share + (1 - PAIR_WEIGHT) * single)
+        logs[tokens == START] = 0
+        base = np.where(known, np.log10(np.maximum(exact, 0) + 1.0), 0.0)
+        count = np.diff(first) - 1
+        rare_counts = np.add.reduceat(rare.astype(np.int64), first[:-1])
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(rng.integers(-(1 << 63), 1 << 63, len(count), dtype=np.int64)),
+                part.column("doc_id"),
+                part.column("held_out"),
+                pa.array(count),
+                pa.array(count - rare_counts),
+                pa.array(np.add.reduceat(base, first[:-1]) - count * math.log10(total)),
+                pa.array(np.add.reduceat(logs, first[:-1])),
+                pa.ListArray.from_arrays(
+                    pa.array(np.concatenate([[0], np.cumsum(rare_counts)]).astype(np.int32)), pa.array(tokens[rare].view(np.int64))
+                ),
+            ],
+            names=["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"],
+        )
 
     return run
 
@@ -301,21 +300,7 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", segment_bytes: int
             bits[at : at + size // 8] = np.frombuffer(row.bits, np.uint8)
         return spark.sparkContext.broadcast(Segment(bits, number * each, size))
 
-    segments = math.ceil((1 << bucket_bits) / each)
-    if segments == 1:
-        score = _score(model, segment(0))
-    else:
-        score = _score(model)
-        docs = docs.withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
-        passes = []
-        for number in range(segments):
-            held = segment(number)
-            found = docs.select("text_key", "text").mapInArrow(_probe(model, held, number), "text_key bigint, segment bigint, levels binary")
-            passes.append(stored(found.dropDuplicates(["text_key"]), "segment_levels"))
-            held.destroy()
-        levels = reduce(DataFrame.union, passes).groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("segment", "levels"))).alias("found"))
-        docs = docs.join(levels.select("text_key", F.col("found.levels").alias("levels")), "text_key").drop("text_key")
-
+    score = _score(model, [segment(number) for number in range(math.ceil((1 << bucket_bits) / each))])
     kind = dict(docs.dtypes)["doc_id"]
     scored = stored(
         docs.mapInArrow(

@@ -43,6 +43,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def pack_low_bytes(keys: np.ndarray) -> np.ndarray:
+    """The low five bytes of each 64-bit integer, a row per integer."""
+    return keys.view(np.uint8).reshape(-1, 8)[:, :5]
+
+
+def unpack_low_bytes(packed: bytes) -> np.ndarray:
+    """The integers below 2**40 whose low five bytes follow each other in ``packed``."""
+    rows = np.frombuffer(packed, np.uint8).reshape(-1, 5)
+    keys = np.zeros((len(rows), 8), np.uint8)
+    keys[:, :5] = rows
+    return keys.view(np.uint64).ravel()
+
+
 @dataclass
 class Words:
     """Words of several texts: byte spans in ``data``; text i holds words ``first[i]:first[i + 1]``."""
