@@ -28,10 +28,13 @@ from reelhouse.operators import (
     audit,
     browse,
     catalog,
+    complete,
     consolidate,
     enrich,
+    genres,
     merge,
     pending,
+    people,
     probes,
     similarity,
     textmodel,
@@ -566,6 +569,36 @@ def consolidate_catalog(spark, tables_dir, run_dir=None):
     return storage.read_version(spark, out, "films")
 
 
+def complete_catalog(spark, tables_dir, run_dir=None):
+    """What provider details filled in for each movies row, after writing the completed catalog."""
+    storage.shared_dir(spark)
+    out = run_dir or storage.job_dir(spark, "complete_catalog")
+    found = complete.complete_catalog(
+        *[_t(spark, tables_dir, name) for name in (*CATALOG_TABLES, "detail_responses", "credit_responses")]
+    )
+    storage.write_version(spark, out, vars(found), _inputs(tables_dir, (*CATALOG_TABLES, "detail_responses", "credit_responses")))
+    return storage.read_version(spark, out, "report")
+
+
+def unify_genres(spark, tables_dir, run_dir=None):
+    """Each movies row's genres under one name per genre, after writing the movies table with them."""
+    out = run_dir or storage.job_dir(spark, "unify_genres")
+    movies = _t(spark, tables_dir, "movies")
+    unified = genres.unify_genres(movies, _t(spark, tables_dir, "genre_aliases"))
+    tables = {"movies": genres.with_unified_genres(movies, unified)}
+    storage.write_version(spark, out, tables, _inputs(tables_dir, ("movies", "genre_aliases")))
+    written = storage.read_version(spark, out, "movies")
+    return written.select("row_ord", "id", nested.decode_list(F.col("genres"), "genres").alias("genres"))
+
+
+def people_pages(spark, tables_dir, run_dir=None):
+    """A page for every actor and director, written as a table and read back."""
+    out = run_dir or storage.job_dir(spark, "people_pages")
+    pages = people.people_pages(_t(spark, tables_dir, "movies"), _t(spark, tables_dir, "credits"))
+    storage.write_version(spark, out, {"people": pages}, _inputs(tables_dir, CATALOG_TABLES))
+    return storage.read_version(spark, out, "people")
+
+
 def publish_site(spark, tables_dir, run_dir=None):
     """The entries of every document that a catalog website asks for, after writing the documents."""
     posters = resolve_assets(spark, tables_dir)

@@ -192,7 +192,7 @@ def unseen_candidates(candidates: DataFrame, movies: DataFrame) -> DataFrame:
 
 def _requested(log: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of a response log whose request_id is a candidate id."""
-    return log.join(F.broadcast(ids.select(F.col("id").alias("request_id")).distinct()), "request_id", "left_semi")
+    return log.join(ids.select(F.col("id").alias("request_id")).distinct(), "request_id", "left_semi")
 
 
 def candidate_details(details_log: DataFrame, candidates: DataFrame) -> DataFrame:
