@@ -32,6 +32,8 @@ from reelhouse.llm.words import UNSPACED, mix, pack_low_bytes, shingles, slices,
 BLOCK_SETS = 2048
 #: Parts that one task of the neighbourhood search sorts at a time.
 BUCKET_PARTS = 1 << 20
+#: Most bits of the broadcast that marks sets with neighbours.
+MARK_BITS = 1 << 29
 #: Weight of a list's length in the choice between merging and probing it.
 LONG_LIST_WEIGHT = 0.4
 _LIMIT = 1 << 31
@@ -146,19 +148,35 @@ def _agreeing(table: pa.Table) -> pa.Table:
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
-def _shingle_sets(n: int):
-    """The shingles of each wanted set (set_key), once a slice; other texts of the same id are left out."""
+def _marks(wanted: DataFrame) -> np.ndarray:
+    """Bits that are set for every ``set_key`` of ``wanted`` and for few others.
+
+    Beyond MARK_BITS more of the others pass, which costs time but no result.
+    """
+    size = min(MARK_BITS, max(1 << 15, 1 << math.ceil(math.log2(8 * wanted.count() + 1))))
+    place = F.col("set_key").bitwiseAND(F.lit(size - 1).cast("bigint")) + 1
+    rows = wanted.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+    marks = np.zeros((size >> 15, 1 << 12), np.uint8)
+    for row in rows.collect():
+        marks[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
+    return marks.ravel()
+
+
+def _shingle_sets(n: int, marks):
+    """Rows (set_key, shingles) of the marked sets, each once a slice."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = marks.value
         for rows in slices(batches):
             hashes, offsets = shingles(split_words(rows.column("text"), UNSPACED), n)
             keys = _set_keys(hashes, offsets)
-            wanted = np.flatnonzero(keys == rows.column("set_key").to_numpy())
-            kept = wanted[np.unique(keys[wanted], return_index=True)[1]]
+            place = keys & (8 * len(bits) - 1)
+            marked = np.flatnonzero(bits[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+            kept = marked[np.unique(keys[marked], return_index=True)[1]]
             sets = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(hashes.view(np.int64)))
-            columns = [rows.column("component"), rows.column("blocks"), rows.column("set_key"), sets]
-            found = pa.RecordBatch.from_arrays(columns, names=["component", "blocks", "set_key", "shingles"])
-            yield found.take(pa.array(kept))
+            yield pa.RecordBatch.from_arrays([pa.array(keys), sets], names=["set_key", "shingles"]).take(pa.array(kept))
 
     return run
 
@@ -215,8 +233,8 @@ def divide_skip_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, i
 
 def _search(percent: int):
     def run(table: pa.Table) -> pa.Table:
-        keys, once = np.unique(table.column("set_key").to_numpy(), return_index=True)
-        sets = [np.asarray(x) for x in table.column("shingles").take(pa.array(once)).combine_chunks().to_numpy(zero_copy_only=False)]
+        keys = table.column("set_key").to_numpy()
+        sets = [np.asarray(x) for x in table.column("shingles").combine_chunks().to_numpy(zero_copy_only=False)]
         links = np.array(divide_skip_links(sets, percent), np.int64).reshape(-1, 2)
         return pa.table({"a": keys[links[:, 0]], "b": keys[links[:, 1]]})
 
@@ -247,13 +265,16 @@ def jaccard_groups(
     parts = docs.select("text").mapInArrow(_parts(shingle_words, percent, bucket_bits), "bucket bigint, parts binary, nodes binary")
     hoods = connected_components(parts.groupBy("bucket").applyInArrow(_agreeing, "a bigint, b bigint"))
 
-    # One text for each set that has neighbours.
-    near = firsts.join(hoods, F.shiftrightunsigned("set_key", 64 - NODE_BITS) == F.col("node")).drop("node")
-    wanted = stored(near, "neighbourhoods")
+    # The shingles of each set that has neighbours; the marks keep other texts from being shuffled.
+    near = firsts.join(hoods, F.shiftrightunsigned("set_key", 64 - NODE_BITS) == F.col("node"))
+    wanted = stored(near.select("set_key", "component"), "neighbourhoods")
     blocks = wanted.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_sets)).alias("blocks"))
-    places = wanted.join(blocks, "component").select(F.col("first_id").alias("doc_id"), "component", "blocks", "set_key")
-    members = docs.join(places, "doc_id").mapInArrow(
-        _shingle_sets(shingle_words), "component bigint, blocks bigint, set_key bigint, shingles array<bigint>"
+    marks = docs.sparkSession.sparkContext.broadcast(_marks(wanted))
+    members = (
+        docs.select("text")
+        .mapInArrow(_shingle_sets(shingle_words, marks), "set_key bigint, shingles array<bigint>")
+        .dropDuplicates(["set_key"])
+        .join(wanted.join(blocks, "component"), "set_key")
     )
     own = F.pmod(F.xxhash64("set_key"), F.col("blocks"))
     tasks = (

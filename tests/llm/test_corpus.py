@@ -73,9 +73,9 @@ def test_jaccard_groups_match_all_pairs(docs, size, percent):
 
 def test_near_copies_under_a_repeated_id_are_found(spark):
     a, b = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
-    rows = [(5, a), (5, b), (5, a), (5, None), (7, a + " more"), (8, b + " more"), (None, b), (9, "a0 b0")]
+    rows = [(5, a), (5, b), (5, a), (5, None), (7, a + " more"), (8, b + " more"), (None, b), (9, "a0 b0"), (None, a + " more words"), (10, a + " more words here")]
     found = {r.doc_id: r.component_id for r in jaccard_groups(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()}
-    assert (found[7], found[8], found[9]) == (5, 5, 9)
+    assert (found[7], found[8], found[9], found[10]) == (5, 5, 9, 5)
 
 
 def test_model_base_scores_are_exact_and_probabilities_add_up(docs):
