@@ -58,5 +58,11 @@ def test_collocations_match_plain_counting(spark, monkeypatch, least, first, per
     assert found == _expected(rows, least, first, percent)
 
 
+def test_words_that_spell_a_language_code(spark):
+    rows = [("en de x de en y", "en"), ("en de x en", "de"), ("de en y und de", None), ("en de z", "de")] * 6
+    docs = spark.createDataFrame([(1, t, lang, 1, "w", "k") for t, lang in rows], SCHEMA)
+    assert sorted(tuple(r) for r in collocations(docs, 2, 50, 101).collect()) == _expected(rows, 2, 50, 101)
+
+
 def test_an_empty_table_has_no_phrases(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
