@@ -6,6 +6,8 @@ Five items with tags 'rocket rocket moon', 'rocket mars', 'moon garden',
 
 import math
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,3 +131,52 @@ def test_approx_neighbors_recall_and_exact_scores(spark, data_dir):
     for r in got[:200]:
         a, b = w[key(r)[:2]], w[key(r)[2:]]
         assert r["score"] == pytest.approx(sum(v * b.get(t, 0.0) for t, v in a.items()), abs=1e-6)
+
+
+def _made_up_vectors(spark, n: int):
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(n):
+        terms = sorted({f"t{int(t)}" for t in rng.zipf(1.3, rng.integers(0, 12)) if t < 400})
+        rows.append((i // 2, i % 2, i // 3, terms, [len(terms) ** -0.5 for _ in terms]))
+    return rows, spark.createDataFrame(rows, "row_ord long, credits_row_ord long, id long, terms array<string>, weights array<double>")
+
+
+@pytest.mark.parametrize(("n_sources", "block_size"), [(1500, None), (1500, 700), (90, None)])
+def test_top_k_over_several_tiles(spark, n_sources, block_size):
+    rows, vectors = _made_up_vectors(spark, 1500)
+    names = {t: i for i, t in enumerate(sorted({t for r in rows for t in r[3]}))}
+    dense = np.zeros((len(rows), len(names)))
+    for i, r in enumerate(rows):
+        dense[i, [names[t] for t in r[3]]] = r[4]
+    scores = np.round(dense[:n_sources] @ dense.T, 9)
+    ids = np.array([r[2] for r in rows])
+    scores[ids[:n_sources, None] == ids[None, :]] = -np.inf
+    expected = {
+        (*rows[i][:2], rank + 1, *rows[j][:2])
+        for i, order in enumerate(np.argsort(-scores, axis=1, kind="stable")[:, :4])
+        for rank, j in enumerate(order)
+    }
+    sources = vectors if n_sources == len(rows) else vectors.where(f"2 * row_ord + credits_row_ord < {n_sources}")
+    got = similarity.top_k_similar(sources, vectors, 4, block_size=block_size)
+    keys = got.select("src_row_ord", "src_credits_row_ord", "rank", "dst_row_ord", "dst_credits_row_ord").collect()
+    assert {tuple(r) for r in keys} == expected
+    assert len(keys) == len(expected)
+
+
+def test_an_item_is_copied_to_few_blocks_however_large_the_catalog(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "LEAST_BLOCK_SIZE", 10)
+    _, vectors = _made_up_vectors(spark, 1500)
+    partial = []
+
+    def count(symmetric):
+        def task(key, left, right):
+            return pa.table([[0], [0], [0], [0], [left.num_rows + right.num_rows], [0.0]], names=names)
+
+        return task
+
+    names = ["src_row_ord", "src_credits_row_ord", "dst_row_ord", "dst_credits_row_ord", "dst_id", "score"]
+    for n in (300, 1500):
+        some = vectors.where(f"row_ord < {n // 2}")
+        partial.append(similarity._cogroup(some, some, count, None).agg({"dst_id": "sum"}).collect()[0][0] / n)
+    assert partial[0] == partial[1] <= 8
