@@ -180,3 +180,11 @@ def test_an_item_is_copied_to_few_blocks_however_large_the_catalog(spark, monkey
         some = vectors.where(f"row_ord < {n // 2}")
         partial.append(similarity._cogroup(some, some, count, None).agg({"dst_id": "sum"}).collect()[0][0] / n)
     assert partial[0] == partial[1] <= 8
+
+
+def test_compared_blocks_shuffle_no_items(spark):
+    _, vectors = _made_up_vectors(spark, 60)
+    sources = vectors.where("row_ord < 10")
+    for left, block_size in ((vectors, 7), (sources, 7)):
+        pairs = similarity._cogroup(left, vectors, lambda symmetric: similarity._top_k_task(2, True, symmetric), block_size)
+        assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
