@@ -188,3 +188,12 @@ def test_compared_blocks_shuffle_no_items(spark):
     for left, block_size in ((vectors, 7), (sources, 7)):
         pairs = similarity._cogroup(left, vectors, lambda symmetric: similarity._top_k_task(2, True, symmetric), block_size)
         assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_terms_are_counted_with_one_shuffle_by_item(spark):
+    # The same item twice, as after a repeated load: its counts add up.
+    rows = [(0, 0, "cat dog cat"), (0, 0, "dog"), (1, 0, None)]
+    counts = textmodel.term_counts(spark.createDataFrame(rows, "row_ord long, credits_row_ord long, tags string"))
+    vectors = counts.groupBy("row_ord", "credits_row_ord").agg({"count": "sum"})
+    assert vectors._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert {(r["term"], r["count"]) for r in counts.collect()} == {("cat", 2), ("dog", 2)}
