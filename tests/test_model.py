@@ -197,3 +197,14 @@ def test_terms_are_counted_with_one_shuffle_by_item(spark):
     vectors = counts.groupBy("row_ord", "credits_row_ord").agg({"count": "sum"})
     assert vectors._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
     assert {(r["term"], r["count"]) for r in counts.collect()} == {("cat", 2), ("dog", 2)}
+
+
+def test_approx_neighbors_send_each_vector_once_a_band(spark):
+    from reelhouse.operators import approx
+
+    _, vectors = _made_up_vectors(spark, 300)
+    weights = vectors.selectExpr("row_ord", "credits_row_ord", "inline(arrays_zip(terms, weights))").toDF("row_ord", "credits_row_ord", "term", "weight")
+    few, many = (approx.approx_neighbors(vectors, weights, k=3, block_size=size) for size in (None, 7))
+    assert many._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 1
+    found = [{(*r[:4], round(r["score"], 9)) for r in df.collect()} for df in (few, many)]
+    assert found[0] and found[0] == found[1]
