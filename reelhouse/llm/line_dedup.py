@@ -4,12 +4,13 @@ Lines are reduced to their lower-case words.  Equal ones fall into one class.
 Two classes are near when editing a fifth of the longer one's words, or fewer,
 turns one into the other.
 
-An edit touches one word and at most two pairs of neighbouring words, so most
-words and pairs of a line also stand in any near one.  Lines of which too few
-stand in two places have no near line and are left out.  The others are joined
-on blocks of their SimHashes, where very similar lines agree, and on their
-rarest pairs: with all pairs in one fixed order, near lines agree on one of the
-first few.  That finds every near line.
+An edit changes one word and at most three runs of three words, so near lines
+share many runs; where a line is too short for that, they share pairs or words.
+With all runs in one fixed order, rare ones first, near lines agree on one of
+the first few.  Runs that stand in one place only come before all others, so
+they are counted but never sent, and a line with enough of them has no near
+line.  The lines left are joined on the rest of their first runs, which finds
+every near line, and on blocks of their SimHashes, where very similar lines agree.
 Candidates are verified by their edit distance, and of every connected group of
 lines the first occurrence stays.
 """
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,20 +28,24 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.components import connected_components
 from reelhouse.llm.stored import stored
-from reelhouse.llm.words import ALPHANUMERIC, mix, slices, split_words, text_bytes, word_hashes
+from reelhouse.llm.words import ALPHANUMERIC, mix, ngram_hashes, slices, split_words, text_bytes, word_hashes
 
 LEAST_WORDS = 5
 #: Words of a hundred that near lines have in common at least.
 PERCENT = 80
-#: Counters that all words share when their frequency is estimated.
-_COUNTER_BITS = 18
-#: Words and word pairs are told apart by 32 bits: so many of them name a shard, and so many fall on one bit of the filter.
+#: Words in the runs that lines are joined on; shorter runs serve lines that may be near without sharing a longer one.
+_RUN_LENGTHS = 3, 2, 1
+#: Runs that stand in so many places are of the next level; rarer ones come first.
+_LEVELS = 2, 4, 32
+#: Hashes are counted by their upper 34 bits, of which the first ones name a shard.
 _SHARD_BITS = 10
-_FOLDED_BITS = 5
-#: Tasks that gather the shards; each holds a byte for every pair its shards can name.
-_GATHERING_TASKS = 64
-#: Word pairs that a task sorts at a time.
-_HELD_PAIRS = 1 << 21
+_REST_BITS = 24
+#: Most slots of a table of levels, as a power of two; four slots take a byte.
+_MOST_SLOT_BITS = 30
+#: Hashes that a task sorts at a time.
+_HELD_HASHES = 1 << 21
+#: Lines that share a join key are all held against each other if they are at most so many.
+_MOST_COMPARED = 64
 #: A SimHash has 128 bits and agrees on one of four blocks when at most three bits differ.
 _BLOCKS = 4
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -115,35 +121,17 @@ def _own_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _lines(least_words: int):
-    """One row per line of enough words: its text's key, its number and its class."""
+    """One row per line of enough words: its text's key, its number, its class and its number of words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             if lines := _split_lines(part.column("text"), least_words):
-                columns = [part.column("key").take(pa.array(lines.owner)), pa.array(lines.number), pa.array(lines.key)]
-                yield pa.RecordBatch.from_arrays(columns, names=["key", "line", "line_key"])
+                columns = [part.column("key").take(pa.array(lines.owner)), *map(pa.array, (lines.number, lines.key, lines.size))]
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "line", "line_key", "size"])
 
     return run
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1 << _COUNTER_BITS, np.int64)
-    for part in slices(batches):
-        hashes = word_hashes(split_words(part.column("text"), ALPHANUMERIC))
-        total += np.bincount((hashes >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64), minlength=len(total))
-    seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["counter", "n"])
-
-
-def word_weights(docs: DataFrame) -> np.ndarray:
-    """Logarithm of how often the words of each counter occur; it only orders pairs, so an estimate will do."""
-    rows = docs.select("text").mapInArrow(_count_words, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n"))
-    counts = rows.toPandas()
-    weights = np.zeros(1 << _COUNTER_BITS, np.uint8)
-    weights[counts["counter"].to_numpy(np.int64)] = np.minimum(127, 4 * np.log2(counts["n"].to_numpy(float) + 1))
-    return weights
-
-
 def _allowed(size, percent: int):
     """Edits that lines may differ in when the longer one has ``size`` words."""
     return size * (100 - percent) // 100
@@ -157,68 +145,109 @@ def _rank(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.arange(len(last)) - np.repeat(start, np.diff(np.append(start, len(last))))
 
 
-def _pairs(lines: Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The place, line and hash of each pair of neighbouring words."""
+@lru_cache(maxsize=None)
+def _first_runs(size: int, percent: int) -> dict[int, int]:
+    """For each length of runs on which a line of ``size`` words may meet a near one, how many of its first runs are enough.
+
+    They are one more than the edits can change: ``length`` runs an edit, but
+    one less where a word is put in, as happens at least once for each word
+    that the other line has more.
+    """
+    enough: dict[int, int] = {}
+    for longer in range(size, size * 100 // percent + 1):
+        edits = _allowed(longer, percent)
+        if longer - size <= edits:
+            length = next(n for n in _RUN_LENGTHS if longer - n + 1 > n * edits)
+            enough[length] = max(enough.get(length, 0), length * edits - (longer - size) + 1)
+    return enough
+
+
+def _runs(lines: Lines, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length of runs: the line and hash of each run, and how many first runs of each line are enough."""
+    sizes, which = np.unique(lines.size, return_inverse=True)
+    enough = [_first_runs(int(size), percent) for size in sizes]
     line = np.repeat(np.arange(len(lines.size)), lines.size)
-    at = np.flatnonzero(line[1:] == line[:-1])
-    return at, line[at], mix(lines.hashes[at] * _STEP + lines.hashes[at + 1])
+    for length in _RUN_LENGTHS:
+        first = np.array([runs.get(length, 0) for runs in enough])[which]
+        if first.any():
+            start = line[: max(0, len(line) - length + 1)]
+            at = np.flatnonzero((start == line[length - 1 :]) & (first[start] > 0))
+            yield line[at], mix(ngram_hashes(lines.hashes, length)[at] + np.uint64(length)), first
+
+
+def _packed(hashes: np.ndarray) -> pa.RecordBatch:
+    """The upper bits of ``hashes`` by shard, in order, with their counts up to 255, as planes of bytes that compress well."""
+    names = np.sort(hashes >> np.uint64(64 - _SHARD_BITS - _REST_BITS)).astype(np.int64)
+    first = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
+    counts = np.diff(np.append(first, len(names)))
+    names = names[first]
+    bounds = np.searchsorted(names, np.arange((1 << _SHARD_BITS) + 1) << _REST_BITS)
+    planes = names.astype("<u4").view(np.uint8).reshape(-1, 4)
+    planes[:, 3] = np.minimum(counts, 255)
+    shards = [(i, planes[a:b].T.tobytes()) for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b > a]
+    return pa.RecordBatch.from_arrays([pa.array([i for i, _ in shards], pa.int32()), pa.array([x for _, x in shards], pa.binary())], names=["shard", "packed"])
 
 
-def _named(hashes: np.ndarray) -> np.ndarray:
-    """The 32 bits by which the filter knows words and pairs."""
-    return (hashes >> np.uint64(32)).astype(np.int64)
+def _levels(rows: DataFrame, hashes_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], slots: int, least: tuple[int, ...]) -> np.ndarray:
+    """A table with the level, 0 to 3, of every hash that ``hashes_of`` finds in ``rows``: how many counts of ``least`` it reaches.
 
+    It has about ``slots`` slots.  Hashes that share one get the highest level among them, never a lower one than their own.
+    """
+    bits = min(max(slots.bit_length(), _SHARD_BITS + 2), _MOST_SLOT_BITS) - _SHARD_BITS
 
-def _packed(pairs: np.ndarray) -> pa.RecordBatch:
-    """``pairs`` by shard, in order, each twice at most, as planes of bytes that compress well."""
-    pairs, counts = np.unique(pairs, return_counts=True)
-    pairs = np.repeat(pairs, np.minimum(counts, 2))
-    rest = 32 - _SHARD_BITS
-    bounds = np.searchsorted(pairs, np.arange((1 << _SHARD_BITS) + 1) << rest)
-    planes = (pairs & ((1 << rest) - 1)).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
-    shards = [(i, planes[a:b].T.tobytes()) for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b > a]
-    return pa.RecordBatch.from_arrays([pa.array([i for i, _ in shards], pa.int32()), pa.array([x for _, x in shards], pa.binary())], names=["shard", "pairs"])
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for hashes in hashes_of(batches):
+            held.append(hashes)
+            if sum(map(len, held)) > _HELD_HASHES:
+                yield _packed(np.concatenate(held))
+                held = []
+        if sum(map(len, held)):
+            yield _packed(np.concatenate(held))
+
+    def count(shard: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(packed.as_buffer(), np.uint8).reshape(4, -1) for packed in shard["packed"]]
+        low, middle, high, counts = np.concatenate(parts, axis=1).astype(np.int64)
+        counted = np.sort((low | middle << 8 | high << 16) << 8 | counts)
+        names = counted >> 8
+        first = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
+        level = np.searchsorted(least, np.add.reduceat(counted & 255, first), side="right").astype(np.uint8)
+        table = np.zeros(1 << bits, np.uint8)
+        np.maximum.at(table, names[first] >> (_REST_BITS - bits), level)
+        table = np.bitwise_or.reduce(table.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8), axis=1)
+        return pa.table({"shard": shard["shard"][:1], "levels": pa.array([table.tobytes()], pa.binary())})
+
+    found = rows.mapInArrow(pack, "shard int, packed binary").groupBy("shard").applyInArrow(count, "shard int, levels binary").toArrow()
+    out = np.zeros((1 << _SHARD_BITS, 1 << (bits - 2)), np.uint8)
+    for shard, levels in zip(found["shard"].to_pylist(), found["levels"], strict=True):
+        out[shard] = np.frombuffer(levels.as_buffer(), np.uint8)
+    return out.reshape(-1)
 
 
-def _list_pairs(least_words: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, np.int64)]
-        for part in slices(batches):
-            if lines := _split_lines(part.column("text"), least_words):
-                held += [_named(_pairs(lines)[2]), _named(lines.hashes)]
-            if sum(map(len, held)) > _HELD_PAIRS:
-                yield _packed(np.concatenate(held))
-                held = held[:1]
-        yield _packed(np.concatenate(held))
+def _level(levels: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slot = hashes >> np.uint64(64 - 1 - len(levels).bit_length())
+    return (levels[slot >> np.uint64(2)] >> ((slot & np.uint64(3)) << np.uint64(1)).astype(np.uint8)) & np.uint8(3)
 
-    return run
+
+def _places(text: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """A hash of each line's place: its text's hash and its number there."""
+    return mix(text.view(np.uint64) + (line.astype(np.uint64) + np.uint64(1)) * _STEP)
 
 
-def _gather_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each shard, the bits of the filter on which a pair with two places falls."""
-    seen: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-    named = 1 << (32 - _SHARD_BITS)
+def _first_places(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
-        for shard, packed in zip(batch.column("shard").to_pylist(), batch.column("pairs").to_pylist(), strict=True):
-            low, middle, high = np.frombuffer(packed, np.uint8).reshape(3, -1).astype(np.int64)
-            pairs, counts = np.unique(low | middle << 8 | high << 16, return_counts=True)
-            if shard not in seen:
-                seen[shard] = np.zeros(named, bool), np.zeros(named >> _FOLDED_BITS, bool)
-            once, twice = seen[shard]
-            twice[pairs[once[pairs] | (counts > 1)] >> _FOLDED_BITS] = True
-            once[pairs] = True
-    bits = [np.packbits(twice).tobytes() for _, twice in seen.values()]
-    yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.int32()), pa.array(bits, pa.binary())], names=["shard", "bits"])
-
-
-def repeated_pairs(docs: DataFrame, least_words: int) -> np.ndarray:
-    """A bit set of fixed size with every word and pair that stands in two places; some others share their bits."""
-    packed = docs.select("text").mapInArrow(_list_pairs(least_words), "shard int, pairs binary")
-    rows = packed.repartition(_GATHERING_TASKS, "shard").mapInArrow(_gather_pairs, "shard int, bits binary").toArrow()
-    out = np.zeros((1 << _SHARD_BITS, 1 << (32 - _SHARD_BITS - _FOLDED_BITS - 3)), np.uint8)
-    for shard, bits in zip(rows.column("shard").to_pylist(), rows.column("bits").to_pylist(), strict=True):
-        out[shard] = np.frombuffer(bits, np.uint8)
-    return out.reshape(-1)
+        yield _places(*(batch.column(name).to_numpy() for name in ("hash", "line")))
+
+
+def _distinct_lines(batches: Iterator[pa.RecordBatch], least_words: int, places: np.ndarray) -> Iterator[Lines]:
+    """The lines that stand at one of ``places``, so that copies of a line are passed over; a few may come again."""
+    for part in slices(batches):
+        if lines := _split_lines(part.column("text"), least_words):
+            own = _level(places, _places(part.column("hash").to_numpy()[lines.owner], lines.number)) > 0
+            if own.any():
+                size = lines.size[own]
+                hashes = lines.hashes[np.repeat(own, lines.size)]
+                yield Lines(lines.owner[own], lines.number[own], size, np.cumsum(size) - size, hashes, lines.key[own])
 
 
 def _simhash_blocks(hashes: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -231,58 +260,118 @@ def _simhash_blocks(hashes: np.ndarray, first: np.ndarray, size: np.ndarray) ->
     return mix(blocks + (np.arange(_BLOCKS, dtype=np.uint64)[:, None] + np.uint64(1)) * _STEP)
 
 
-def _join_keys(least_words: int, percent: int, known):
-    """The join keys of each distinct line that may have a near one: its rarest pairs and the blocks of its SimHash.
+def _join_keys(least_words: int, percent: int, places, known):
+    """The join keys of each distinct line that may have a near one: its first runs that stand elsewhere too, and the blocks of its SimHash.
 
     ``high`` and ``low`` hold 128 bits, each the parity of how many of the
     line's words fall on it; an edit flips two of them at most.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, repeated = known.value
-        for part in slices(batches):
-            lines = _split_lines(part.column("text"), least_words)
-            if lines is None:
-                continue
-            def stand_twice(hashes: np.ndarray) -> np.ndarray:
-                place = _named(hashes) >> _FOLDED_BITS
-                return (repeated[place >> 3] >> (7 - (place & 7))) & 1
-
-            at, line, pair = _pairs(lines)
-            pair_stands = stand_twice(pair)
-            pairs_left = np.bincount(line, pair_stands, len(lines.size))
-            words_left = np.add.reduceat(stand_twice(lines.hashes).astype(np.int64), lines.first)
-            edits = _allowed(lines.size, percent)
-            # A line with one word more may allow one edit more.
-            more = 2 * _allowed(lines.size + 1, percent)
-            chosen = np.zeros(len(lines.key), bool)
-            chosen[np.unique(lines.key, return_index=True)[1]] = True
-            chosen &= (words_left >= lines.size - edits) & (pairs_left >= np.minimum(lines.size - 1 - 2 * edits, lines.size - more))
-            if not chosen.any():
+        for lines in _distinct_lines(batches, least_words, places.value):
+            owners, keys = [], []
+            for line, hashes, enough in _runs(lines, percent):
+                level = _level(known.value, hashes)
+                left = enough - np.bincount(line[level == 0], minlength=len(enough))
+                kept = np.flatnonzero((level > 0) & (left[line] > 0))
+                line, hashes, level = line[kept], hashes[kept], level[kept]
+                # A run's second occurrence in a line counts as another run.
+                order, again = _rank(mix(hashes + line.astype(np.uint64) * _STEP))
+                hashes[order] = mix(hashes[order] + again.astype(np.uint64))
+                order, place = _rank(hashes, level, line)
+                order = order[place < left[line[order]]]
+                owners.append(line[order])
+                keys.append(hashes[order])
+            chosen, line = np.unique(np.concatenate(owners), return_inverse=True)
+            if not len(chosen):
                 continue
-            bit = np.uint64(1) << (lines.hashes & np.uint64(63))
-            upper = (lines.hashes & np.uint64(64)) > 0
-            high, low = (np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), lines.first) for half in (upper, ~upper))
-            weight = weights[(lines.hashes >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)].astype(np.int64)
-            kept = np.flatnonzero(chosen[line])
-            at, line, pair, pair_stands = at[kept], line[kept], pair[kept], pair_stands[kept]
-            weight = weight[at] + weight[at + 1]
-            # A pair's second occurrence in a line counts as another pair.
-            order, again = _rank(mix(pair + line.astype(np.uint64) * _STEP))
-            pair[order] = mix(pair[order] + again.astype(np.uint64))
-            order, place = _rank(pair, weight, line)
-            order = order[(place < np.maximum(2 * edits + 1, more)[line[order]]) & (pair_stands[order] > 0)]
-            chosen = np.flatnonzero(chosen)
             size = lines.size[chosen]
-            hashes = lines.hashes[np.repeat(lines.first[chosen] - np.cumsum(size) + size, size) + np.arange(size.sum())]
-            blocks = _simhash_blocks(hashes, np.cumsum(size) - size, size)
-            join_key, line = np.concatenate([pair[order], blocks.reshape(-1)]), np.concatenate([line[order], np.tile(chosen, _BLOCKS)])
-            columns = [join_key.view(np.int64), lines.key[line], lines.size[line], high[line].view(np.int64), low[line].view(np.int64)]
+            first = np.cumsum(size) - size
+            hashes = lines.hashes[np.repeat(lines.first[chosen] - first, size) + np.arange(size.sum())]
+            bit = np.uint64(1) << (hashes & np.uint64(63))
+            upper = (hashes & np.uint64(64)) > 0
+            high, low = (np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), first) for half in (upper, ~upper))
+            join_key = np.concatenate([*keys, _simhash_blocks(hashes, first, size).reshape(-1)])
+            line = np.concatenate([line, np.tile(np.arange(len(chosen)), _BLOCKS)])
+            columns = [join_key.view(np.int64), lines.key[chosen][line], size[line], high[line].view(np.int64), low[line].view(np.int64)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["join_key", "line_key", "size", "high", "low"])
 
     return run
 
 
+def join_keys(docs: DataFrame, lines: DataFrame, first_places: DataFrame, least_words: int, percent: int) -> DataFrame:
+    """The keys on which near lines of ``docs`` (hash, text) meet.
+
+    ``lines`` has the ``size`` of each line, and ``first_places`` (hash, line) where each distinct line stands first.
+    """
+    context = docs.sparkSession.sparkContext
+    n_lines, n_words = lines.agg(F.count("size"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    places = context.broadcast(_levels(first_places, _first_places, 16 * n_lines, (1,)))
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for distinct in _distinct_lines(batches, least_words, places.value):
+            yield from (hashes for _, hashes, _ in _runs(distinct, percent))
+
+    known = context.broadcast(_levels(docs, runs, n_words, _LEVELS))
+    return docs.mapInArrow(
+        _join_keys(least_words, percent, places, known), "join_key bigint, line_key bigint, size bigint, high bigint, low bigint"
+    )
+
+
+def _near_rows(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """:func:`_may_be_near` for rows of join_key, line_key, size, high and low, but not for a line and itself."""
+    allowed = _allowed(np.maximum(a[:, 2], b[:, 2]), percent)
+    flipped = np.bitwise_count((a[:, 3:] ^ b[:, 3:]).view(np.uint64)).sum(axis=1, dtype=np.int64)
+    return (a[:, 1] != b[:, 1]) & (np.abs(a[:, 2] - b[:, 2]) <= allowed) & (flipped <= 2 * allowed)
+
+
+def _meet(rows: np.ndarray, begun: np.ndarray | None, percent: int) -> pa.RecordBatch:
+    """Those of ``rows``, in order, that may be near another line with their join key, and the first such line where it may be near.
+
+    ``begun`` is the first row of a long run whose earlier part has gone on.  Rows of long runs all stay.
+    """
+    rows = rows[np.concatenate([[True], (rows[1:, :2] != rows[:-1, :2]).any(axis=1)])]
+    key = rows[:, 0]
+    _, start, size = np.unique(key, return_index=True, return_counts=True)
+    stays = np.repeat(size > _MOST_COMPARED, size)
+    if begun is not None:
+        stays |= key == begun[0]
+    at, further = np.flatnonzero(~stays), 1
+    while len(at := at[at + further < len(key)]) and len(at := at[key[at] == key[at + further]]):
+        near = at[_near_rows(rows[at], rows[at + further], percent)]
+        stays[near] = stays[near + further] = True
+        further += 1
+    rows = rows[stays]
+    _, start, run = np.unique(rows[:, 0], return_index=True, return_inverse=True)
+    first = rows[start[run]]
+    if begun is not None:
+        first[rows[:, 0] == begun[0]] = begun
+    columns = [*map(pa.array, np.ascontiguousarray(rows.T)), pa.array(first[:, 1], mask=~_near_rows(rows, first, percent))]
+    return pa.RecordBatch.from_arrays(columns, names=["join_key", "line_key", "size", "high", "low", "first"])
+
+
+def _meetings(percent: int):
+    """:func:`_meet` over rows sorted by join_key and line_key, however they are cut into batches."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, begun = np.zeros((0, 5), np.int64), None
+        for batch in batches:
+            if not len(batch):
+                continue
+            held = np.concatenate([held, np.column_stack([column.to_numpy() for column in batch.columns])])
+            last = np.searchsorted(held[:, 0], held[-1, 0])
+            end = len(held) if len(held) - last > _MOST_COMPARED else last
+            if end:
+                yield _meet(held[:end], begun, percent)
+            if end > last and (begun is None or begun[0] != held[last, 0]):
+                begun = held[last]
+            held = held[end:]
+        if len(held):
+            yield _meet(held, begun, percent)
+
+    return run
+
+
 def _may_be_near(a: str, b: str, percent: int) -> Column:
     """Whether lengths and parities leave lines ``a`` and ``b`` a chance to be near; it never rejects near ones."""
     allowed = F.expr(f"greatest({a}.size, {b}.size) * {100 - percent} div 100")
@@ -303,36 +392,32 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return close(stored(close(pairs, "wording"), "close_wordings").select("a", "b"), "text", _own_signs)
 
 
-def near_lines(docs: DataFrame, texts_of: Callable[[DataFrame], DataFrame], least_words: int, percent: int) -> DataFrame:
-    """Links (a, b) that join all near lines of ``docs`` (text) into groups.
+def near_lines(dealt: DataFrame, texts_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Links (a, b) that join all near lines into groups.
 
-    ``texts_of`` gives the texts of a table of line keys.  Lines that share
+    ``dealt`` comes from :func:`join_keys`, and ``texts_of`` gives the texts of a table of line keys.  Lines that share
     a join key are first held against one of them; only lines that this leaves
     in different groups are then held against each other, so a group of n near
     lines costs about n comparisons rather than n squared.
     """
-    known = docs.sparkSession.sparkContext.broadcast((word_weights(docs), repeated_pairs(docs, least_words)))
-    dealt = docs.select("text").mapInArrow(
-        _join_keys(least_words, percent, known), "join_key bigint, line_key bigint, size bigint, high bigint, low bigint"
-    )
-    line = F.struct("line_key", "size", "high", "low")
-    sharing = Window.partitionBy("join_key")
+    sorted_keys = dealt.repartition("join_key").sortWithinPartitions("join_key", "line_key")
     shared = stored(
-        dealt.select("join_key", line.alias("a"), F.min(line).over(sharing).alias("b"), F.max("line_key").over(sharing).alias("last"))
-        .where("b.line_key != last").drop("last"),
+        sorted_keys.mapInArrow(_meetings(percent), "join_key bigint, line_key bigint, size bigint, high bigint, low bigint, first bigint"),
         "shared_keys",
     )
-    ends = F.col("a.line_key").alias("a"), F.col("b.line_key").alias("b")
-    to_first = stored(shared.where("a.line_key != b.line_key").where(_may_be_near("a", "b", percent)).select(*ends).distinct(), "near_first")
+    to_first = stored(shared.where("first is not null").select(F.col("line_key").alias("a"), F.col("first").alias("b")).distinct(), "near_first")
     links = stored(_verified(to_first, texts_of(to_first), percent), "near_links")
 
-    grouped = shared.select("join_key", "a").distinct().withColumn("node", F.col("a.line_key")).join(connected_components(links), "node", "left")
-    grouped = grouped.select("join_key", "a", F.coalesce("component", "node").alias("component"))
+    sharing = Window.partitionBy("join_key")
+    line = F.struct("line_key", "size", "high", "low")
+    grouped = shared.join(connected_components(links).withColumnRenamed("node", "line_key"), "line_key", "left")
+    grouped = grouped.select("join_key", line.alias("a"), F.coalesce("component", "line_key").alias("component"))
     apart = grouped.withColumn("low", F.min("component").over(sharing)).withColumn("high", F.max("component").over(sharing))
     apart = stored(apart.where("low != high").select("join_key", "a", "component"), "lines_apart")
     other = apart.select("join_key", F.col("a").alias("b"), F.col("component").alias("other"))
     rest = apart.join(other, (apart["join_key"] == other["join_key"]) & (F.col("component") < F.col("other")) & _may_be_near("a", "b", percent))
-    rest = stored(rest.select(*ends).distinct(), "near_rest")
+    ends = F.greatest("a.line_key", "b.line_key").alias("a"), F.least("a.line_key", "b.line_key").alias("b")
+    rest = stored(rest.select(*ends).distinct().join(to_first, ["a", "b"], "left_anti"), "near_rest")
     return links.union(_verified(rest, texts_of(rest), percent))
 
 
@@ -348,7 +433,7 @@ def drop_repeated_lines(
     """
     rows = docs.select(F.struct("*").alias("row"), "text", F.struct("doc_id", F.xxhash64("doc_id", "text").alias("hash")).alias("key"))
     key = rows.schema["key"].dataType.simpleString()
-    lines = stored(rows.select("key", "text").mapInArrow(_lines(least_words), f"key {key}, line bigint, line_key bigint"), "lines")
+    lines = stored(rows.select("key", "text").mapInArrow(_lines(least_words), f"key {key}, line bigint, line_key bigint, size bigint"), "lines")
     place = F.struct("key", "line")
     classes = stored(lines.groupBy("line_key").agg(F.min(place).alias("first"), F.max(place).alias("last")), "line_classes")
 
@@ -363,7 +448,8 @@ def drop_repeated_lines(
             "line_texts",
         )
 
-    linked = connected_components(near_lines(docs, texts_of, least_words, percent)).withColumnRenamed("node", "line_key")
+    dealt = join_keys(rows.select("key.hash", "text"), lines, classes.select("first.key.hash", "first.line"), least_words, percent)
+    linked = connected_components(near_lines(dealt, texts_of, percent)).withColumnRenamed("node", "line_key")
 
     # Only classes that occur more than once or have near ones lose lines.
     grouped = classes.join(linked, "line_key", "left").where("component is not null or first != last")

@@ -311,6 +311,31 @@ def test_lines_that_share_common_words_all_stay(spark):
     assert left.where("text != '' and dropped_lines = 0").count() == len(rows)
 
 
+def test_lines_of_common_words_without_a_near_one_have_no_join_keys(spark):
+    # Made-up lines: their pairs of words all stand in many places, their longer runs in few.
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(60)], k=40)) for _ in range(500)]
+    rows = [(i, text, 0, 40) for i, text in enumerate([*texts, f"{texts[0]} again"])]
+    places = spark.createDataFrame(rows, "hash bigint, text string, line bigint, size bigint")
+    keys = line_dedup.join_keys(places, places, places, 5, 80)
+    assert keys.select("line_key").distinct().count() == 2
+    assert keys.groupBy("join_key").count().where("count > 1").count() > 0
+
+
+def test_lines_that_share_a_key_meet_across_batches():
+    def row(key, line, parity):
+        return key, line, 10, parity, 0
+
+    far = (1 << 40) - 1
+    long = [row(3, i, 0) for i in range(200)]
+    rows = [row(1, 1, 0), row(1, 2, far), row(2, 1, 0), row(2, 2, far), row(2, 3, 1), *long, row(4, 7, 0)]
+    names = ["join_key", "line_key", "size", "high", "low"]
+    for step in (1, 2, 70, len(rows)):
+        batches = [pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in rows[i : i + step]]) for i in range(0, len(rows), step)]
+        found = [(r["join_key"], r["line_key"], r["first"]) for batch in line_dedup._meetings(80)(iter(batches)) for r in batch.to_pylist()]
+        assert found == [(2, 1, None), (2, 3, 1), (3, 0, None), *((3, i, 0) for i in range(1, 200))]
+
+
 def test_very_similar_lines_agree_on_a_block_of_their_simhashes():
     rng = np.random.default_rng(1)
     line = rng.integers(0, 1 << 63, 400).astype(np.uint64)
