@@ -44,6 +44,8 @@ _REST_BITS = 24
 _MOST_SLOT_BITS = 30
 #: Hashes that a task sorts at a time.
 _HELD_HASHES = 1 << 21
+#: Pairs of lines whose words a task counts at a time.
+_HELD_PAIRS = 1 << 10
 #: Lines that share a join key are all held against each other if they are at most so many.
 _MOST_COMPARED = 64
 #: A SimHash has 128 bits and agrees on one of four blocks when at most three bits differ.
@@ -120,6 +122,28 @@ def _own_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *wordings], names=["a", "b", "a_text", "b_text"])
 
 
+def _alike(percent: int):
+    """Pairs of lines, each word written as one character, without those whose words differ too much in any order."""
+
+    def bags(wordings: pa.Array) -> np.ndarray:
+        """How many words of each line fall on each of 256 bins; all signs take three bytes."""
+        raw, offsets = text_bytes(wordings)
+        signs = raw.reshape(-1, 3).astype(np.int64)
+        line = np.repeat(np.arange(len(wordings)), np.diff(offsets) // 3)
+        return np.bincount(line << 8 | (signs[:, 1] & 3) << 6 | signs[:, 2] & 63, minlength=len(wordings) << 8).reshape(-1, 256)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _HELD_PAIRS):
+                part = batch.slice(start, _HELD_PAIRS)
+                a, b = bags(part.column("a_text")), bags(part.column("b_text"))
+                # An edit takes a word away, puts one in, or both.
+                allowed = 2 * _allowed(np.maximum(a.sum(axis=1), b.sum(axis=1)), percent)
+                yield part.filter(pa.array(np.abs(a - b).sum(axis=1) <= allowed))
+
+    return run
+
+
 def _lines(least_words: int):
     """One row per line of enough words: its text's key, its number, its class and its number of words."""
 
@@ -229,6 +253,25 @@ def _level(levels: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (levels[slot >> np.uint64(2)] >> ((slot & np.uint64(3)) << np.uint64(1)).astype(np.uint8)) & np.uint8(3)
 
 
+def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        yield batch.column("hash").to_numpy().view(np.uint64)
+
+
+def _may_be_among(rows: DataFrame) -> Callable[[str], Column]:
+    """Tells of a column of hashes which may be a ``key.hash`` of ``rows``; it never leaves one out.
+
+    Documents that are not among them need no shuffle to find that out.
+    """
+    table = rows.sparkSession.sparkContext.broadcast(_levels(rows.select("key.hash"), _hashes, 16 * rows.count(), (1,)))
+
+    @F.arrow_udf("boolean")
+    def among(hashes: pa.Array) -> pa.Array:
+        return pa.array(_level(table.value, hashes.to_numpy(zero_copy_only=False).view(np.uint64)) > 0)
+
+    return among
+
+
 def _places(text: np.ndarray, line: np.ndarray) -> np.ndarray:
     """A hash of each line's place: its text's hash and its number there."""
     return mix(text.view(np.uint64) + (line.astype(np.uint64) + np.uint64(1)) * _STEP)
@@ -383,13 +426,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose lines are near."""
     allowed = F.expr(f"cast(greatest(length(a_text), length(b_text)) * {100 - percent} div 100 as int)")
 
-    def close(pairs: DataFrame, column: str, recode=None) -> DataFrame:
+    def close(pairs: DataFrame, column: str, prepare: Callable) -> DataFrame:
         for side in "ab":
             pairs = pairs.join(texts.select(F.col("line_key").alias(side), F.col(column).alias(f"{side}_text")), side)
-        pairs = pairs.mapInArrow(recode, "a bigint, b bigint, a_text string, b_text string") if recode else pairs
+        pairs = pairs.select("a", "b", "a_text", "b_text").mapInArrow(prepare, "a bigint, b bigint, a_text string, b_text string")
         return pairs.withColumn("allowed", allowed).where(F.expr("levenshtein(a_text, b_text, allowed) >= 0")).select("a", "b")
 
-    return close(stored(close(pairs, "wording"), "close_wordings").select("a", "b"), "text", _own_signs)
+    return close(stored(close(pairs, "wording", _alike(percent)), "close_wordings").select("a", "b"), "text", _own_signs)
 
 
 def near_lines(dealt: DataFrame, texts_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
@@ -431,24 +474,25 @@ def drop_repeated_lines(
     smallest line number.  Null and empty texts pass unchanged; rows that
     repeat an earlier row in id and text keep the same lines as that row.
     """
-    rows = docs.select(F.struct("*").alias("row"), "text", F.struct("doc_id", F.xxhash64("doc_id", "text").alias("hash")).alias("key"))
+    rows = docs.select(F.struct("*").alias("row"), F.struct("doc_id", F.xxhash64("doc_id", "text").alias("hash")).alias("key"))
     key = rows.schema["key"].dataType.simpleString()
-    lines = stored(rows.select("key", "text").mapInArrow(_lines(least_words), f"key {key}, line bigint, line_key bigint, size bigint"), "lines")
+    lines = stored(rows.select("key", "row.text").mapInArrow(_lines(least_words), f"key {key}, line bigint, line_key bigint, size bigint"), "lines")
     place = F.struct("key", "line")
     classes = stored(lines.groupBy("line_key").agg(F.min(place).alias("first"), F.max(place).alias("last")), "line_classes")
 
     def texts_of(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
         where = classes.join(wanted, "line_key").groupBy("first.key").agg(F.collect_list(F.struct("line_key", "first.line")).alias("at"))
+        where = stored(where, "line_places")
         line = F.get(F.split("text", "\n"), F.col("at.line").cast("int"))
         return stored(
-            rows.select("key", "text").join(where, "key").dropDuplicates(["key"])
+            rows.select("key", "row.text").where(_may_be_among(where)("key.hash")).join(where, "key").dropDuplicates(["key"])
             .select("text", F.explode("at").alias("at")).select("at.line_key", line.alias("text"))
             .mapInArrow(_one_sign_a_word, "line_key bigint, wording string, text string"),
             "line_texts",
         )
 
-    dealt = join_keys(rows.select("key.hash", "text"), lines, classes.select("first.key.hash", "first.line"), least_words, percent)
+    dealt = join_keys(rows.select("key.hash", "row.text"), lines, classes.select("first.key.hash", "first.line"), least_words, percent)
     linked = connected_components(near_lines(dealt, texts_of, percent)).withColumnRenamed("node", "line_key")
 
     # Only classes that occur more than once or have near ones lose lines.
@@ -456,15 +500,19 @@ def drop_repeated_lines(
     grouped = grouped.withColumn("component", F.coalesce("component", "line_key"))
     stays = grouped.groupBy("component").agg(F.min("first").alias("stays"))
     repeated = grouped.join(stays, "component").select("line_key", "stays")
-    dropped = (
+    dropped = stored(
         lines.join(repeated, "line_key")
         .where(F.struct("key", "line") != F.col("stays"))
-        .groupBy("key").agg(F.collect_set(F.col("line").cast("int")).alias("dropped"))
+        .groupBy("key").agg(F.collect_set(F.col("line").cast("int")).alias("dropped")),
+        "dropped_lines",
     )
-    left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("dropped", i))
-    kept = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    # Only documents that may lose lines are shuffled.
+    loses = _may_be_among(dropped)("key.hash")
+    left = F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("dropped", i))
+    kept = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(F.array_join(left, "\n"))
+    changed = rows.where(loses).join(dropped, "key", "left")
+    changed = changed.select(F.col("row").withField("text", kept).alias("row"), F.coalesce(F.size("dropped"), F.lit(0)).alias("n"))
     return (
-        rows.join(dropped, "key", "left")
-        .select(F.col("row").withField("text", kept).alias("row"), F.coalesce(F.size("dropped"), F.lit(0)).alias("n"))
+        rows.where(~loses).select("row", F.lit(0).alias("n")).union(changed)
         .select(*[F.col("row")[c].alias(c) for c in docs.columns if c != count_as], F.col("n").alias(count_as))
     )

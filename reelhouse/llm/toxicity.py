@@ -40,6 +40,8 @@ DISGUISED = re.compile(
     r"|(?<![a-z])(?=[a-z]*?([a-z])\1\1)[a-z]+"
 )
 _LETTERS = 27
+#: Bytes of text whose letters a task counts at a time.
+_HELD_BYTES = 1 << 18
 _SEPARATORS = np.frombuffer(b" ._*-", np.uint8)
 
 
@@ -54,8 +56,10 @@ def _count_characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     classes, total = _character_classes(), np.zeros(_LETTERS**3, np.int64)
     for part in slices(batches):
         raw, _ = text_bytes(part.column("text"))
-        c = classes[raw]
-        total += np.bincount((c[:-2] * _LETTERS + c[1:-1]) * _LETTERS + c[2:], minlength=len(total))
+        # Each byte becomes several numbers, so only a stretch of them is held at a time.
+        for start in range(0, len(raw) - 2, _HELD_BYTES):
+            c = classes[raw[start : start + _HELD_BYTES + 2]]
+            total += np.bincount((c[:-2] * _LETTERS + c[1:-1]) * _LETTERS + c[2:], minlength=len(total))
     seen = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["triple", "n"])
 

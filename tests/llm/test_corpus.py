@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from zlib import crc32
 
@@ -336,6 +337,42 @@ def test_lines_that_share_a_key_meet_across_batches():
         assert found == [(2, 1, None), (2, 3, 1), (3, 0, None), *((3, i, 0) for i in range(1, 200))]
 
 
+def test_only_lines_of_other_words_are_told_apart_before_edits_are_counted():
+    # Made-up lines: the second words are edited copies of the first, the third ones all differ.
+    rng = random.Random(8)
+    pairs = []
+    for size in (5, 20, 300):
+        line = [f"w{rng.randrange(5_000)}" for _ in range(size)]
+        near = list(line)
+        for _ in range(size // 5):
+            near[rng.randrange(size)] = f"x{rng.randrange(5_000)}"
+        pairs += [(line, near), (line, [f"y{i}" for i in range(size)])]
+    sides = [pa.RecordBatch.from_pydict({"line_key": range(len(pairs)), "text": [" ".join(p[i]) for p in pairs]}) for i in (0, 1)]
+    a, b = (next(line_dedup._one_sign_a_word(iter([side]))) for side in sides)
+    batch = pa.RecordBatch.from_arrays([a["line_key"], b["line_key"], a["wording"], b["wording"]], names=["a", "b", "a_text", "b_text"])
+    assert [x for left in line_dedup._alike(80)(iter([batch])) for x in left["a"].to_pylist()] == [0, 2, 4]
+
+
+def test_documents_that_keep_all_lines_are_not_shuffled(spark):
+    docs = spark.createDataFrame([(i, f"line number {i} of its own {i}") for i in range(50)], "doc_id bigint, text string")
+    plan = line_dedup.drop_repeated_lines(docs)._jdf.queryExecution().optimizedPlan().toString()
+    _, *first_branch = plan[plan.index("Union") :].split("\n")[:4]
+    assert "Join" not in "".join(first_branch)
+
+
+def test_letters_are_counted_in_little_memory():
+    text = "".join(random.Random(2).choices("abc é", k=1_500_000))
+    batch = pa.RecordBatch.from_pydict({"text": [text]})
+    tracemalloc.start()
+    found = next(toxicity._count_characters(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30_000_000
+    letters = [c - 96 if 97 <= c <= 122 else 0 for c in text.encode()]
+    counts = Counter(zip(letters, letters[1:], letters[2:]))
+    assert dict(zip(found["triple"].to_pylist(), found["n"].to_pylist())) == {(x * 27 + y) * 27 + z: n for (x, y, z), n in counts.items()}
+
+
 def test_very_similar_lines_agree_on_a_block_of_their_simhashes():
     rng = np.random.default_rng(1)
     line = rng.integers(0, 1 << 63, 400).astype(np.uint64)
